@@ -66,8 +66,9 @@ def feature_table(dense: DataFrame, macro: DataFrame, model: str = "return",
     else:
         raise ValueError("model is 'return' or 'level'")
     feats = lags + [F.col("interest"), F.col("inflation")] + moves
+    passthrough = [c for c in ("isin",) if c in dense.columns]
     out = df.select(
-        *key, "date", "bar_date", "close",
+        *key, "date", "bar_date", "close", *passthrough,
         F.lag("close", 1).over(w).alias("prev_close"),
         label.alias("label"),
         F.array(*feats).alias("features"),

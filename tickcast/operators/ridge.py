@@ -1,14 +1,9 @@
-"""Ridge regression per series and as-of date, from running sums of cross-products.
+"""Ridge regression from sums of cross-products.
 
 For ``z = [1, x_1 .. x_p, y]`` the sums of ``z_i * z_j`` (``i <= j``) over a
-set of rows are sufficient statistics for a ridge fit on those rows. They are
-accumulated once per series with a running window sum, so the sums for the
-training rows of any as-of date ``T`` (rows ``F_T + 15 .. T - 1``) are the
-difference of two running totals. A backtest over many dates costs one pass
-over the series, not one pass per date.
-
-The only Python is a vectorised pandas UDF that solves the small ``p x p``
-systems of a whole Arrow batch at once and runs the recursive forecast.
+set of rows are sufficient statistics for a ridge fit on those rows and for
+its squared error on them. Spark aggregates them (partially, before the
+shuffle) per group of rows; a vectorised pandas UDF solves the small systems.
 """
 
 from __future__ import annotations
@@ -17,12 +12,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickcast.operators.features import MOVEMENT_DEPTH, N_RETURN_FEATURES, RETURN_LAGS, HOLD_DAYS
-from tickcast.operators.timeseries import SERIES_KEY
+from tickcast.operators.features import N_RETURN_FEATURES
 
 
 def _pairs(n: int) -> list[tuple[int, int]]:
@@ -37,32 +31,6 @@ def product_columns(n_features: int = N_RETURN_FEATURES) -> list[Column]:
             for k, (i, j) in enumerate(_pairs(n_features + 2))]
 
 
-def running_sums(features: DataFrame, key: Sequence[str] = SERIES_KEY,
-                 n_features: int = N_RETURN_FEATURES) -> DataFrame:
-    """Per series and day, running totals of the cross-products up to and including the day."""
-    w = Window.partitionBy(*key).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    prods = features.select(*key, "date", *product_columns(n_features))
-    names = [f"_s{k}" for k in range(len(_pairs(n_features + 2)))]
-    return prods.select(*key, "date", F.array(*[F.sum(c).over(w) for c in names]).alias("cum"))
-
-
-def window_sums(cum: DataFrame, extents: DataFrame, key: Sequence[str] = SERIES_KEY,
-                min_lag: int = RETURN_LAGS + 1) -> DataFrame:
-    """Sums over rows ``first_bar + min_lag .. as_of - 1`` for each (series, as_of) of ``extents``."""
-    hi = cum.select(*key, F.col("date").alias("_hi"), F.col("cum").alias("_cum_hi"))
-    lo = cum.select(*key, F.col("date").alias("_lo"), F.col("cum").alias("_cum_lo"))
-    ex = extents.select("*", F.date_sub("as_of", 1).alias("_hi"),
-                        F.date_add("first_bar", min_lag - 1).alias("_lo"))
-    joined = ex.join(hi, [*key, "_hi"], "left").join(lo, [*key, "_lo"], "left")
-    diff = F.when(
-        F.col("_hi") > F.col("_lo"),
-        F.zip_with("_cum_hi", F.coalesce(F.col("_cum_lo"), F.array_repeat(F.lit(0.0), F.size("_cum_hi"))),
-                   lambda a, b: a - b),
-    )
-    keep = [c for c in extents.columns]
-    return joined.select(*keep, diff.alias("sums"))
-
-
 def _unpack(sums: np.ndarray, p: int):
     """Batch of packed upper-triangle sums -> (n, Sx, Sy, Sxx, Sxy)."""
     m = p + 2
@@ -101,60 +69,6 @@ def solve_ridge(sums: np.ndarray, alpha: float, p: int) -> tuple[np.ndarray, np.
     return coef, intercept, ok
 
 
-def recurse_returns(coef: np.ndarray, intercept: np.ndarray, x_T: np.ndarray, horizon: int) -> np.ndarray:
-    """Recursive one-day-ahead log-return forecasts for steps 0..horizon, for a batch.
-
-    Step 0 predicts r(T) from the features of day T. Each later step shifts the
-    previous prediction into the return lags; interest and inflation stay at
-    their as-of values; movement lag i on step s is m(T - max(i - s, 0)) for
-    s <= 5 and 0 afterwards.
-    """
-    b = x_T.shape[0]
-    lags = x_T[:, :RETURN_LAGS].copy()
-    macro = x_T[:, RETURN_LAGS:RETURN_LAGS + 2]
-    moves = x_T[:, RETURN_LAGS + 2:RETURN_LAGS + 2 + MOVEMENT_DEPTH]
-    out = np.empty((b, horizon + 1))
-    for s in range(horizon + 1):
-        if s <= HOLD_DAYS:
-            idx = [max(i - s, 0) for i in range(MOVEMENT_DEPTH)]
-            mv = moves[:, idx]
-        else:
-            mv = np.zeros_like(moves)
-        x = np.concatenate([lags, macro, mv], axis=1)
-        pred = intercept + np.einsum("bp,bp->b", x, coef)
-        out[:, s] = pred
-        lags = np.concatenate([pred[:, None], lags[:, :-1]], axis=1)
-    return out
-
-
-def ridge_path_udf(alpha: float, horizon: int, p: int = N_RETURN_FEATURES):
-    """Pandas UDF: (packed sums, features of day T) -> predicted log returns for steps 0..horizon.
-
-    Null when the training set is empty, the inputs are incomplete or any
-    prediction is not finite.
-    """
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def ridge_path(sums: pd.Series, x_t: pd.Series) -> pd.Series:
-        result = [None] * len(sums)
-        usable = [i for i in range(len(sums))
-                  if sums.iat[i] is not None and x_t.iat[i] is not None
-                  and not any(v is None for v in x_t.iat[i])]
-        if usable:
-            s = np.stack([np.asarray(sums.iat[i], dtype=float) for i in usable])
-            x = np.stack([np.asarray(x_t.iat[i], dtype=float) for i in usable])
-            coef, icpt, ok = solve_ridge(s, alpha, p)
-            with np.errstate(all="ignore"):
-                path = recurse_returns(coef, icpt, x, horizon)
-            good = ok & np.isfinite(path).all(axis=1)
-            for k, i in enumerate(usable):
-                if good[k]:
-                    result[i] = path[k].tolist()
-        return pd.Series(result, dtype=object)
-
-    return ridge_path
-
-
 def cv_errors_udf(penalties: list[float], p: int = N_RETURN_FEATURES):
     """Pandas UDF: per-fold cross-product sums -> mean validation MSE for each penalty.
 

@@ -23,7 +23,7 @@ from tickcast.config import RunSettings
 from tickcast.functions.dates import date_lit, period_label
 from tickcast.operators.features import feature_table
 from tickcast.operators.macro import macro_daily
-from tickcast.operators.ridge import ridge_path_udf, running_sums, window_sums
+from tickcast.operators.grouped import RidgeModel, forecast_paths
 from tickcast.operators.timeseries import (SERIES_KEY, fill_calendar, index_series,
                                            security_series, window_extents, with_bar_markers)
 from tickcast.sources.schemas import SCORE_ROWS
@@ -65,25 +65,35 @@ class RunInputs:
         return feature_table(self.dense, self.macro, model)
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used after model fitting: the per-series results are small, are read by
+    several later branches, and should not be recomputed (or lost with an
+    executor) once fitted.
+    """
+    from tickcast.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _sum_slice(arr: str, start: int, length: int):
     return F.aggregate(F.slice(F.col(arr), start, length), F.lit(0.0), lambda a, b: a + b)
 
 
-def ridge_paths(inputs: RunInputs, alpha: float = RIDGE_ALPHA) -> DataFrame:
+def model_paths(inputs: RunInputs, estimator, level: bool = False) -> DataFrame:
     """Per series and as-of date: the predicted log-return path (steps 0..H), or null on failure.
 
-    Columns: kind, exchange, series_id, as_of, first_bar, isin, prev_close, path.
+    Columns: kind, exchange, series_id, as_of, first_bar, isin, prev_close, n_train, path.
     """
     s = inputs.settings
-    feats = inputs.features("return")
-    sums = window_sums(running_sums(feats), inputs.extents())
-    at_T = feats.select(*SERIES_KEY, F.col("date").alias("as_of"),
-                        F.col("features").alias("x_T"), "prev_close")
-    isin = inputs.dense.select(*SERIES_KEY, F.col("date").alias("first_bar"), "isin")
-    joined = sums.join(at_T, [*SERIES_KEY, "as_of"], "left").join(isin, [*SERIES_KEY, "first_bar"], "left")
-    udf = ridge_path_udf(alpha, s.max_horizon)
-    return joined.select(*SERIES_KEY, "as_of", "first_bar", "isin", "prev_close",
-                         udf(F.col("sums"), F.col("x_T")).alias("path"))
+    feats = inputs.features("level" if level else "return")
+    return forecast_paths(feats, days_of(s), s.window_days, s.max_horizon, estimator, level=level)
+
+
+def ridge_paths(inputs: RunInputs, alpha: float = RIDGE_ALPHA) -> DataFrame:
+    return model_paths(inputs, lambda: RidgeModel(alpha))
 
 
 def _returns(path_col: str, horizons) -> list:
@@ -137,7 +147,7 @@ def score_paths(paths: DataFrame, inputs: RunInputs, model: str) -> DataFrame:
 def ridge_scores(tables: Tables, settings: RunSettings, alpha: float = RIDGE_ALPHA) -> DataFrame:
     """Scored rows of every active security, as-of date and horizon of the run, with the ridge model."""
     inputs = RunInputs(tables, settings)
-    out = score_paths(ridge_paths(inputs, alpha), inputs, "ridge")
+    out = score_paths(materialise(ridge_paths(inputs, alpha)), inputs, "ridge")
     return out.select(*[f.name for f in SCORE_ROWS.fields])
 
 
@@ -148,7 +158,7 @@ def ridge_return_path(tables: Tables, settings: RunSettings, alpha: float = RIDG
     without a training row, or with a non-finite path, have no rows.
     """
     inputs = RunInputs(tables, settings, all_codes=True)
-    paths = ridge_paths(inputs, alpha).filter(F.col("path").isNotNull())
+    paths = materialise(ridge_paths(inputs, alpha)).filter(F.col("path").isNotNull())
     steps = paths.select(*SERIES_KEY, "as_of", "prev_close", "path",
                          F.posexplode("path").alias("step", "predicted_log_return"))
     value = F.col("prev_close") * F.exp(
