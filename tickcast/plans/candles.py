@@ -73,3 +73,35 @@ def _pattern_col(rules: str):
     from tickcast.functions.patterns import pattern_name
 
     return pattern_name(rules)
+
+
+# Reference SQL (DuckDB dialect) stating what the candle jobs return.
+
+_CLEAN_BARS = """
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY exchange, code, date ORDER BY row_id) AS rn
+    FROM security_prices
+    WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+      AND open > 0 AND high > 0 AND low > 0 AND close > 0
+  ) WHERE rn = 1
+"""
+
+CANDLE_SHAPES_SQL = f"""
+SELECT exchange, code, date,
+  CASE WHEN close >= open THEN 'G' ELSE 'R' END AS colour,
+  abs(close - open) AS body,
+  high - greatest(open, close) AS upper_wick,
+  least(open, close) - low AS lower_wick,
+  close / open - 1 AS movement,
+  close / open AS close_open,
+  high / low AS high_low
+FROM ({_CLEAN_BARS})
+"""
+
+COLOUR_COUNTS_SQL = f"""
+SELECT exchange, code, date,
+  coalesce(sum(CASE WHEN close < open THEN 1 ELSE 0 END) OVER w, 0)::INTEGER AS reds,
+  coalesce(sum(CASE WHEN close >= open THEN 1 ELSE 0 END) OVER w, 0)::INTEGER AS greens
+FROM ({_CLEAN_BARS})
+WINDOW w AS (PARTITION BY exchange, code ORDER BY date ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)
+"""

@@ -138,3 +138,20 @@ def ridge_alpha_grid_search(spark: SparkSession, base_dir: str, as_of=standard.A
     return scored.select(*OUT_KEY, "penalty", "mean_mse", (F.row_number().over(w) == 1).alias("chosen"))
 
 
+
+
+# Reference SQL (DuckDB dialect) stating what the window job returns.
+
+ROLLING_TRAINING_WINDOWS_SQL = """
+WITH bars AS (
+  SELECT DISTINCT code, date FROM security_prices
+  WHERE exchange = 'ZQX' AND open > 0 AND high > 0 AND low > 0 AND close > 0
+), d AS (SELECT unnest(generate_series(DATE '2020-06-01', DATE '2020-06-30', INTERVAL 1 DAY))::DATE AS as_of),
+w AS (
+  SELECT b.code, d.as_of, min(b.date) AS first_bar, max(b.date) AS last_bar, count(*) AS bars
+  FROM bars b JOIN d ON b.date BETWEEN d.as_of - 372 AND d.as_of GROUP BY ALL
+)
+SELECT code, as_of, first_bar, last_bar, bars, (as_of - first_bar + 1)::INTEGER AS filled_days,
+       greatest(as_of - first_bar + 1 - 16, 0)::INTEGER AS training_rows
+FROM w
+"""

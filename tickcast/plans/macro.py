@@ -62,3 +62,69 @@ def macro_regressor_path(spark: SparkSession, base_dir: str, as_of=standard.AS_O
     daily = mo.macro_daily(t.interest_rates, t.inflation_rates, institution, interest_type,
                            inflation_type, start, as_of)
     return mo.hold_after(daily, as_of, horizon, start).select("date", "interest", "inflation")
+
+
+# Reference SQL (DuckDB dialect) stating what the daily rate jobs return.
+
+_RATE_OBS = """
+  SELECT d AS date, rate FROM (
+    SELECT try_strptime(date, '{fmt}')::DATE AS d, rate,
+           row_number() OVER (PARTITION BY try_strptime(date, '{fmt}')::DATE ORDER BY row_id) AS rn
+    FROM {table} WHERE institution = 'Reserve Authority of Veldia' AND rate_type = '{rate_type}'
+      AND rate IS NOT NULL AND try_strptime(date, '{fmt}') IS NOT NULL
+  ) WHERE rn = 1
+"""
+
+DAILY_INTEREST_RATES_SQL = f"""
+WITH obs AS ({_RATE_OBS.format(fmt='%d-%m-%Y', table='interest_rates', rate_type='repo')}),
+days AS (SELECT unnest(generate_series((SELECT min(date) FROM obs), (SELECT max(date) FROM obs),
+                                       INTERVAL 1 DAY))::DATE AS date)
+SELECT d.date, (SELECT o.rate FROM obs o WHERE o.date <= d.date ORDER BY o.date DESC LIMIT 1) AS rate
+FROM days d
+"""
+
+DAILY_INFLATION_RATES_SQL = f"""
+WITH obs AS ({_RATE_OBS.format(fmt='%Y-%m-%d', table='inflation_rates', rate_type='CPI - YoY - General')}),
+days AS (SELECT unnest(generate_series((SELECT min(date) FROM obs), (SELECT max(date) FROM obs),
+                                       INTERVAL 1 DAY))::DATE AS date)
+SELECT d.date, (SELECT o.rate FROM obs o WHERE o.date >= d.date ORDER BY o.date LIMIT 1) AS rate
+FROM days d
+"""
+
+MACRO_REGRESSOR_PATH_SQL = f"""
+WITH i AS ({_RATE_OBS.format(fmt='%d-%m-%Y', table='interest_rates', rate_type='repo')}),
+f AS ({_RATE_OBS.format(fmt='%Y-%m-%d', table='inflation_rates', rate_type='CPI - YoY - General')}),
+days AS (SELECT unnest(generate_series(DATE '2020-06-30' - 372, DATE '2020-06-30' + 30,
+                                       INTERVAL 1 DAY))::DATE AS date),
+e AS (SELECT date, least(date, DATE '2020-06-30') AS e FROM days)
+SELECT e.date,
+  (SELECT i.rate FROM i WHERE i.date <= e.e ORDER BY i.date DESC LIMIT 1) / 100 AS interest,
+  coalesce((SELECT f.rate FROM f WHERE f.date >= e.e ORDER BY f.date LIMIT 1),
+           (SELECT f.rate FROM f ORDER BY f.date DESC LIMIT 1)) / 100 AS inflation
+FROM e
+"""
+
+INGEST_MACRO_RATES_SQL = """
+WITH raw AS (
+  SELECT 'interest' AS kind, row_id, institution, rate_type, try_strptime(date, '%d-%m-%Y')::DATE AS d, rate
+  FROM interest_rates
+  UNION ALL
+  SELECT 'inflation', row_id, institution, rate_type, try_strptime(date, '%Y-%m-%d')::DATE, rate
+  FROM inflation_rates
+), obs AS (
+  SELECT kind, institution, rate_type, d, rate FROM (
+    SELECT *, row_number() OVER (PARTITION BY kind, institution, rate_type, d ORDER BY row_id) AS rn
+    FROM raw WHERE rate IS NOT NULL AND d IS NOT NULL) WHERE rn = 1
+), bounds AS (
+  SELECT kind, institution, rate_type, min(d) AS lo, max(d) AS hi FROM obs GROUP BY ALL
+), days AS (
+  SELECT kind, institution, rate_type, unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS date FROM bounds
+)
+SELECT x.kind, x.institution, x.rate_type, x.date,
+  CASE WHEN x.kind = 'interest'
+       THEN (SELECT o.rate FROM obs o WHERE o.kind = x.kind AND o.institution = x.institution
+             AND o.rate_type = x.rate_type AND o.d <= x.date ORDER BY o.d DESC LIMIT 1)
+       ELSE (SELECT o.rate FROM obs o WHERE o.kind = x.kind AND o.institution = x.institution
+             AND o.rate_type = x.rate_type AND o.d >= x.date ORDER BY o.d LIMIT 1) END AS rate
+FROM days x
+"""

@@ -104,3 +104,78 @@ def stale_series_report(spark: SparkSession, base_dir: str, as_of=dt.date(2020,
         .groupBy(*SECURITY_KEY).agg(F.max("date").alias("last_bar"))
     return universe.join(last, list(SECURITY_KEY), "left").select(
         *SECURITY_KEY, "last_bar", F.datediff(date_lit(as_of), F.col("last_bar")).cast("int").alias("days_stale"))
+
+
+# Reference SQL (DuckDB dialect) stating what the validation jobs return.
+
+_GOOD_BAR = """open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+  AND open > 0 AND high > 0 AND low > 0 AND close > 0"""
+
+INGEST_SECURITY_PRICES_SQL = f"""
+SELECT row_id, exchange, code, isin, date, open, high, low, close, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY exchange, code, date ORDER BY row_id) AS rn
+  FROM security_prices WHERE {_GOOD_BAR} AND high >= low
+) WHERE rn = 1
+"""
+
+INGEST_INDEX_LEVELS_SQL = f"""
+SELECT row_id, exchange, index_name, date, open, high, low, close FROM (
+  SELECT *, row_number() OVER (PARTITION BY exchange, index_name, date ORDER BY row_id) AS rn
+  FROM index_levels WHERE {_GOOD_BAR} AND high >= low
+) WHERE rn = 1
+"""
+
+BAD_PRICE_ROWS_SQL = """
+SELECT row_id, exchange, code, date,
+  CASE WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL THEN 'null_price'
+       WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'nonpositive_price'
+       ELSE 'high_below_low' END AS reason
+FROM security_prices
+WHERE open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL
+   OR open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 OR high < low
+"""
+
+ONE_BAR_PER_DATE_SQL = """
+SELECT exchange, code, date, row_id, open, high, low, close, copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY exchange, code, date ORDER BY row_id) AS rn,
+         count(*) OVER (PARTITION BY exchange, code, date) AS copies
+  FROM security_prices
+) WHERE rn = 1
+"""
+
+SERIES_DATE_BOUNDS_SQL = f"""
+SELECT exchange, code, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS bar_dates
+FROM security_prices WHERE {_GOOD_BAR} GROUP BY exchange, code
+"""
+
+PRICE_QUALITY_REPORT_SQL = """
+WITH per_date AS (
+  SELECT exchange, code, date, count(*) AS n,
+         count(DISTINCT (coalesce(open::VARCHAR, 'N'), coalesce(high::VARCHAR, 'N'),
+                         coalesce(low::VARCHAR, 'N'), coalesce(close::VARCHAR, 'N'))) AS versions
+  FROM security_prices GROUP BY exchange, code, date
+), per_code AS (
+  SELECT exchange, code, sum(n) AS row_count, sum(n) - count(*) AS repeat_rows,
+         count(*) FILTER (WHERE versions > 1) AS restated_dates
+  FROM per_date GROUP BY exchange, code
+), flags AS (
+  SELECT exchange, code,
+    count(*) FILTER (WHERE open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL) AS null_rows,
+    count(*) FILTER (WHERE open <= 0 OR high <= 0 OR low <= 0 OR close <= 0) AS nonpositive_rows,
+    count(*) FILTER (WHERE high < low) AS inverted_rows,
+    count(*) FILTER (WHERE ingested_at >= (date + 2)::TIMESTAMP AT TIME ZONE 'UTC') AS late_rows,
+    count(*) FILTER (WHERE isodow(date) >= 6) AS weekend_rows
+  FROM security_prices GROUP BY exchange, code
+)
+SELECT p.exchange, p.code, row_count, repeat_rows, restated_dates, null_rows, nonpositive_rows,
+       inverted_rows, late_rows, weekend_rows
+FROM per_code p JOIN flags f ON p.exchange = f.exchange AND p.code = f.code
+"""
+
+STALE_SERIES_REPORT_SQL = f"""
+WITH u AS (SELECT DISTINCT exchange, code FROM securities WHERE status = 'Active'),
+last AS (SELECT exchange, code, max(date) AS last_bar FROM security_prices
+         WHERE {_GOOD_BAR} AND date <= DATE '2020-12-31' GROUP BY exchange, code)
+SELECT u.exchange, u.code, last.last_bar, (DATE '2020-12-31' - last.last_bar)::INTEGER AS days_stale
+FROM u LEFT JOIN last ON u.exchange = last.exchange AND u.code = last.code
+"""

@@ -32,7 +32,7 @@ def active_listings(securities: DataFrame, exchange: str, code: str | None = Non
 
 def restrict_to(df: DataFrame, universe: DataFrame, column: str = "code") -> DataFrame:
     """Semi join on a small universe of codes (broadcast; duplicates in it never multiply rows)."""
-    return df.join(F.broadcast(universe.select(column).distinct()), column, "left_semi")
+    return df.join(F.broadcast(universe.select(column).distinct()), column, "left_semi").select(*df.columns)
 
 
 def between(df: DataFrame, column: str, start, end) -> DataFrame:
@@ -167,3 +167,60 @@ def load_run_inputs(spark: SparkSession, base_dir: str, settings: RunSettings |
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("input", F.col("row_count").cast("long").alias("row_count"), "first_date", "last_date")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the read jobs return with their default parameters; tests compare them.
+
+ACTIVE_SECURITIES_SQL = """
+SELECT row_id, exchange, code, isin, name, status, listed_on
+FROM securities WHERE exchange = 'ZQX' AND status = 'Active'
+"""
+
+SECURITY_PRICE_WINDOW_SQL = """
+SELECT p.* FROM security_prices p
+WHERE p.exchange = 'ZQX' AND p.date BETWEEN DATE '2019-06-01' AND DATE '2020-06-30'
+  AND p.code IN (SELECT code FROM securities WHERE exchange = 'ZQX' AND status = 'Active')
+"""
+
+INDEX_LEVEL_WINDOW_SQL = """
+SELECT * FROM index_levels
+WHERE exchange = 'ZQX' AND index_name = 'ZQX COMPOSITE'
+  AND date BETWEEN DATE '2019-06-01' AND DATE '2020-06-30'
+"""
+
+REALISED_SCORE_WINDOW_SQL = """
+SELECT r.* FROM realised_scores r
+WHERE r.as_of BETWEEN DATE '2020-03-01' AND DATE '2020-09-30'
+  AND r.code IN (SELECT code FROM securities WHERE exchange = 'ZQX' AND status = 'Active')
+"""
+
+STORED_FORECAST_LOOKUP_SQL = """
+SELECT * FROM forecast_scores
+WHERE model = 'ridge' AND as_of BETWEEN DATE '2020-11-01' AND DATE '2020-11-30'
+"""
+
+SECURITY_DETAILS_SQL = """
+SELECT code, exchange, name, status FROM (
+  SELECT s.*, row_number() OVER (PARTITION BY code ORDER BY row_id) AS rn FROM securities s
+) WHERE rn = 1 AND code IN (SELECT code FROM forecast_scores)
+"""
+
+LOAD_RUN_INPUTS_SQL = """
+WITH u AS (SELECT DISTINCT code FROM securities WHERE exchange = 'ZQX' AND status = 'Active')
+SELECT 'universe' AS input, count(*) AS row_count, NULL::DATE AS first_date, NULL::DATE AS last_date FROM u
+UNION ALL
+SELECT 'prices', count(*), min(date), max(date) FROM security_prices
+ WHERE exchange = 'ZQX' AND date BETWEEN DATE '2020-06-01' - 372 AND DATE '2020-06-30'
+   AND code IN (SELECT code FROM u)
+UNION ALL
+SELECT 'index', count(*), min(date), max(date) FROM index_levels
+ WHERE exchange = 'ZQX' AND index_name = 'ZQX COMPOSITE'
+   AND date BETWEEN DATE '2020-06-01' - 372 AND DATE '2020-06-30'
+UNION ALL
+SELECT 'interest', count(*), min(try_strptime(date, '%d-%m-%Y')::DATE), max(try_strptime(date, '%d-%m-%Y')::DATE)
+ FROM interest_rates WHERE institution = 'Reserve Authority of Veldia' AND rate_type = 'repo'
+UNION ALL
+SELECT 'inflation', count(*), min(try_strptime(date, '%Y-%m-%d')::DATE), max(try_strptime(date, '%Y-%m-%d')::DATE)
+ FROM inflation_rates WHERE institution = 'Reserve Authority of Veldia' AND rate_type = 'CPI - YoY - General'
+"""

@@ -112,3 +112,41 @@ def _read_store(spark: SparkSession, path: str) -> DataFrame | None:
 def merged_store(store: DataFrame, batch: DataFrame) -> DataFrame:
     """The store after merging ``batch`` into it, as a DataFrame (no write)."""
     return merge_by_key(store.select(*STORE_COLUMNS), batch.select(*STORE_COLUMNS), FORECAST_KEY)
+
+
+# Reference SQL (DuckDB dialect) stating what the store jobs return.
+
+FLATTEN_STORED_SCORES_SQL = """
+SELECT exchange, index_name, code, isin, as_of, model, updated_at,
+       e.key AS period, e.value.target_date AS target_date, e.value.index_return AS index_return,
+       e.value.security_return AS security_return, e.value.score AS score
+FROM (SELECT *, unnest(map_entries(periods)) AS e FROM forecast_scores)
+"""
+
+COMPACT_FORECAST_STORE_SQL = """
+SELECT DISTINCT ON (exchange, index_name, code, isin, as_of, model) *
+FROM forecast_scores
+ORDER BY exchange, index_name, code, isin, as_of, model, updated_at DESC
+"""
+
+TOP_FORECAST_SCORES_SQL = """
+WITH latest AS (
+  SELECT exchange, index_name, code, as_of, periods['10D'].score AS score,
+         row_number() OVER (PARTITION BY exchange, index_name, code, as_of
+                            ORDER BY updated_at DESC, periods['10D'].score DESC NULLS LAST) AS rn
+  FROM forecast_scores WHERE model = 'ridge'
+), ranked AS (
+  SELECT exchange, index_name, as_of, code, score,
+         row_number() OVER (PARTITION BY exchange, index_name, as_of ORDER BY score DESC, code) AS rank
+  FROM latest WHERE rn = 1 AND score IS NOT NULL
+)
+SELECT exchange, index_name, as_of, rank::INTEGER AS rank, code, score FROM ranked WHERE rank <= 10
+"""
+
+MISSING_FORECASTS_SQL = """
+WITH u AS (SELECT DISTINCT code FROM securities WHERE exchange = 'ZQX' AND status = 'Active'),
+d AS (SELECT unnest(generate_series(DATE '2020-11-01', DATE '2020-11-30', INTERVAL 1 DAY))::DATE AS as_of)
+SELECT u.code, d.as_of FROM u, d
+WHERE NOT EXISTS (SELECT 1 FROM forecast_scores f WHERE f.exchange = 'ZQX' AND f.model = 'ridge'
+                  AND f.code = u.code AND f.as_of = d.as_of)
+"""
