@@ -63,7 +63,8 @@ def missing_forecasts(spark: SparkSession, base_dir: str, exchange: str = standa
     return grid.join(stored, ["code", "as_of"], "left_anti")
 
 
-def upsert_scores(spark: SparkSession, batch: DataFrame, store_path: str, staging_root: str | None = None) -> None:
+def upsert_scores(spark: SparkSession, batch: DataFrame, store_path: str, staging_root: str | None = None,
+                  replace_slices: bool = False) -> None:
     """Merge ``batch`` (one row per key) into the Parquet store at ``store_path``.
 
     Only the store partitions (as-of dates) the batch touches are read and
@@ -82,6 +83,9 @@ def upsert_scores(spark: SparkSession, batch: DataFrame, store_path: str, stagin
         # column lets dynamic partition pruning skip the others at scan time.
         touched = batch.select(STORE_PARTITION).distinct()
         old = old.join(F.broadcast(touched), STORE_PARTITION, "left_semi")
+        if replace_slices:
+            slices = batch.select("model", STORE_PARTITION).distinct()
+            old = old.join(F.broadcast(slices), ["model", STORE_PARTITION], "left_anti").select(*STORE_COLUMNS)
         merged = merge_by_key(old, batch)
     else:
         merged = batch
@@ -124,9 +128,11 @@ FROM (SELECT *, unnest(map_entries(periods)) AS e FROM forecast_scores)
 """
 
 COMPACT_FORECAST_STORE_SQL = """
-SELECT DISTINCT ON (exchange, index_name, code, isin, as_of, model) *
-FROM forecast_scores
-ORDER BY exchange, index_name, code, isin, as_of, model, updated_at DESC
+SELECT exchange, index_name, code, isin, as_of, model, updated_at, periods FROM (
+  SELECT *, row_number() OVER (PARTITION BY exchange, index_name, code, isin, as_of, model
+                               ORDER BY updated_at DESC) AS rn
+  FROM forecast_scores
+) WHERE rn = 1
 """
 
 TOP_FORECAST_SCORES_SQL = """
