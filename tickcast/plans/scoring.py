@@ -41,16 +41,22 @@ def active_universe(securities: DataFrame, exchange: str, code: str | None = Non
 
 
 class RunInputs:
-    """The shared, lazily built inputs of a run: filled series, features and windows."""
+    """The shared, lazily built inputs of a run: filled series, features and windows.
+
+    ``universe`` (a DataFrame of codes) overrides the active listings;
+    ``prices`` overrides the stored bars (for example a clean bar table kept
+    current by a stream).
+    """
 
     def __init__(self, tables: Tables, settings: RunSettings, universe: DataFrame | None = None,
-                 all_codes: bool = False):
+                 all_codes: bool = False, prices: DataFrame | None = None):
         self.settings = s = settings
         self.tables = tables
         self.universe = None if all_codes else (
             universe if universe is not None else active_universe(tables.securities, s.exchange, s.code))
         lo, hi = s.window_start, s.end
-        sec = security_series(tables.security_prices, s.exchange, self.universe, lo, hi)
+        bars_in = prices if prices is not None else tables.security_prices
+        sec = security_series(bars_in, s.exchange, self.universe, lo, hi)
         idx = index_series(tables.index_levels, s.exchange, s.index_name, lo, hi)
         self.bars = idx.unionByName(sec)
         self.dense = fill_calendar(self.bars, hi, carry=("open", "close", "isin"))
@@ -144,9 +150,10 @@ def score_paths(paths: DataFrame, inputs: RunInputs, model: str) -> DataFrame:
     )
 
 
-def ridge_scores(tables: Tables, settings: RunSettings, alpha: float = RIDGE_ALPHA) -> DataFrame:
+def ridge_scores(tables: Tables, settings: RunSettings, alpha: float = RIDGE_ALPHA,
+                 universe: DataFrame | None = None, prices: DataFrame | None = None) -> DataFrame:
     """Scored rows of every active security, as-of date and horizon of the run, with the ridge model."""
-    inputs = RunInputs(tables, settings)
+    inputs = RunInputs(tables, settings, universe=universe, prices=prices)
     out = score_paths(materialise(ridge_paths(inputs, alpha)), inputs, "ridge")
     return out.select(*[f.name for f in SCORE_ROWS.fields])
 
