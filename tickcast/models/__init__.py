@@ -1,0 +1,7 @@
+"""Forecast models.
+
+Per-series models (ridge, polynomial ridge, the network, ARIMA and any
+user-supplied estimator) run inside the grouped forecaster
+(:mod:`tickcast.operators.grouped`), one Python call per series. Tree models
+are pooled MLlib fits per as-of date (:mod:`tickcast.models.pooled`).
+"""

@@ -96,6 +96,24 @@ def _as_matrix(col: pd.Series) -> np.ndarray:
     return np.array([np.asarray(v, dtype=float) for v in col], dtype=float)
 
 
+def _seed(kind: str, series_id: str) -> int:
+    """A stable seed from the series key, so refits and reruns repeat exactly."""
+    import zlib
+
+    return zlib.crc32(f"{kind}|{series_id}".encode()) & 0x7FFFFFFF
+
+
+def _make(estimator: Callable, seed: int):
+    """Call the factory, passing the series seed when it takes an argument."""
+    import inspect
+
+    try:
+        params = inspect.signature(estimator).parameters
+    except (TypeError, ValueError):
+        params = {}
+    return estimator(seed) if len(params) >= 1 else estimator()
+
+
 def series_forecaster(as_of_dates: Sequence[dt.date], window_days: int, horizon: int,
                       estimator: Callable[[], object], min_lag: int = RETURN_LAGS + 1,
                       level: bool = False, train_through_as_of: bool = False):
@@ -130,7 +148,8 @@ def series_forecaster(as_of_dates: Sequence[dt.date], window_days: int, horizon:
             if n > 0 and np.isfinite(x_T).all():
                 try:
                     with np.errstate(all="ignore"):
-                        model = estimator().fit(feats[sel], label[sel])
+                        seed = _seed(str(pdf["kind"].iat[0]), str(pdf["series_id"].iat[0]))
+                        model = _make(estimator, seed).fit(feats[sel], label[sel])
                         p = recurse(model, x_T, horizon, n_lags, level)
                     if np.isfinite(p).all():
                         path = p.tolist()
