@@ -1,0 +1,92 @@
+"""Pooled MLlib models: one distributed fit per as-of date over every series' training rows.
+
+MLlib has no grouped fit, so tree models are fitted on the pooled training
+rows of the index and all securities of a run (a deliberate difference from a
+per-series fit; the two agree for a one-security run). The recursive forecast
+then advances one state row per series through ``model.transform`` for steps
+0..H, shifting each prediction into the return lags. The state is tiny (one
+row per series), and its lineage is cut every few steps.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickcast.functions.dates import date_lit
+from tickcast.operators.features import HOLD_DAYS, MOVEMENT_DEPTH, RETURN_LAGS
+from tickcast.operators.timeseries import SERIES_KEY
+
+CUT_EVERY = 8  # steps between lineage cuts of the recursion state
+
+
+def pooled_training_rows(features: DataFrame, as_of: dt.date) -> DataFrame:
+    """Complete training rows before the as-of date, with a ``vec`` feature vector and a ``fold``.
+
+    ``fold`` splits each series' rows into five contiguous blocks in date order
+    (for cross-validation that never shuffles time).
+    """
+    train = features.filter(F.col("complete") & (F.col("date") < date_lit(as_of)))
+    w = Window.partitionBy(*SERIES_KEY).orderBy("date")
+    return train.select(*SERIES_KEY, "date", "label", array_to_vector("features").alias("vec"),
+                        (F.ntile(5).over(w) - 1).alias("fold"))
+
+
+def _step_moves(moves: Column, step: int) -> Column:
+    if step > HOLD_DAYS:
+        return F.array_repeat(F.lit(0.0), MOVEMENT_DEPTH)
+    return F.array(*[moves[max(i - step, 0)] for i in range(MOVEMENT_DEPTH)])
+
+
+def recurse_with(model, state: DataFrame, horizon: int, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Advance ``state`` (``_lags``, ``_macro``, ``_moves``) through steps 0..horizon with ``model``.
+
+    Returns ``state`` with ``path``: the predicted log returns of every step.
+    """
+    cur = state.withColumn("path", F.array().cast("array<double>"))
+    for s in range(horizon + 1):
+        x = F.concat(F.col("_lags"), F.col("_macro"), _step_moves(F.col("_moves"), s))
+        scored = model.transform(cur.withColumn("vec", array_to_vector(x)))
+        pred = F.col("prediction")
+        cur = scored.select(
+            *[c for c in cur.columns if c not in ("_lags", "path")],
+            F.concat(F.array(pred), F.slice("_lags", 1, RETURN_LAGS - 1)).alias("_lags"),
+            F.concat("path", F.array(pred)).alias("path"),
+        )
+        if (s + 1) % CUT_EVERY == 0:
+            cur = cut(cur)
+    return cur
+
+
+def pooled_paths(features: DataFrame, as_of: dt.date, horizon: int, estimator, first_bars: DataFrame,
+                 cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Fit ``estimator`` (an MLlib regressor with ``featuresCol='vec'``) on pooled rows; forecast each series.
+
+    ``first_bars`` gives each series' ``first_bar`` and ``isin`` for the as-of date.
+    Series with no training row get a null path.
+    """
+    train = pooled_training_rows(features, as_of)
+    model = estimator.fit(train)
+    at_T = features.filter(F.col("date") == date_lit(as_of)).select(
+        *SERIES_KEY, "prev_close", "features", "complete")
+    trained = train.select(*SERIES_KEY).distinct().withColumn("_has_rows", F.lit(True))
+    state = at_T.join(trained, list(SERIES_KEY), "left").filter(
+        F.col("_has_rows") & F.forall("features", lambda v: v.isNotNull()))
+    state = state.select(
+        *SERIES_KEY, "prev_close",
+        F.slice("features", 1, RETURN_LAGS).alias("_lags"),
+        F.slice("features", RETURN_LAGS + 1, 2).alias("_macro"),
+        F.slice("features", RETURN_LAGS + 3, MOVEMENT_DEPTH).alias("_moves"),
+    )
+    done = recurse_with(model, state, horizon, cut).select(*SERIES_KEY, "path")
+    n_train = train.groupBy(*SERIES_KEY).agg(F.count(F.lit(1)).cast("int").alias("n_train"))
+    out = first_bars.join(at_T.select(*SERIES_KEY, "prev_close"), list(SERIES_KEY), "left") \
+        .join(n_train, list(SERIES_KEY), "left").join(done, list(SERIES_KEY), "left")
+    finite = F.forall("path", lambda v: ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
+    return out.select(*SERIES_KEY, date_lit(as_of).alias("as_of"), "first_bar", "isin", "prev_close",
+                      F.coalesce("n_train", F.lit(0)).alias("n_train"),
+                      F.when(finite, F.col("path")).alias("path"))

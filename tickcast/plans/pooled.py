@@ -1,0 +1,85 @@
+"""Scoring runs with pooled MLlib tree models (one fit per as-of date over all series)."""
+
+from __future__ import annotations
+
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickcast.config import RunSettings
+from tickcast.models.pooled import pooled_paths
+from tickcast.operators.timeseries import SERIES_KEY
+from tickcast.plans import standard
+from tickcast.plans.scoring import RunInputs, materialise, score_paths
+from tickcast.sources.schemas import SCORE_ROWS
+from tickcast.sources.tables import Tables
+
+SEED = 21
+MAX_DEPTH = 30  # MLlib's depth limit; deeper requests are capped here
+SCORE_COLUMNS = [f.name for f in SCORE_ROWS.fields]
+
+
+def _depth(d: int) -> int:
+    return min(int(d), MAX_DEPTH)
+
+
+def pooled_scores(tables: Tables, settings: RunSettings, estimator, model: str) -> DataFrame:
+    """Score every as-of date of the run with one pooled fit per date."""
+    inputs = RunInputs(tables, settings)
+    feats = inputs.features("return")
+    ext = inputs.extents()
+    isin = inputs.dense.select(*SERIES_KEY, F.col("date").alias("first_bar"), "isin")
+    parts = []
+    for d in _days(settings):
+        first = ext.filter(F.col("as_of") == F.lit(d)).select(*SERIES_KEY, "first_bar") \
+            .join(isin, [*SERIES_KEY, "first_bar"], "left")
+        parts.append(pooled_paths(feats, d, settings.max_horizon, estimator, first, materialise))
+    paths = parts[0]
+    for p in parts[1:]:
+        paths = paths.unionByName(p)
+    return score_paths(materialise(paths), inputs, model).select(*SCORE_COLUMNS)
+
+
+def _days(settings: RunSettings):
+    import datetime as dt
+
+    return [settings.start + dt.timedelta(days=i) for i in range((settings.end - settings.start).days + 1)]
+
+
+def _one_day(model: str, as_of=None) -> RunSettings:
+    d = as_of or standard.AS_OF
+    return standard.settings(start=d, end=d, model=model)
+
+
+def decision_tree_forecast(spark: SparkSession, base_dir: str, as_of=None, max_depth: int = 21) -> DataFrame:
+    """A regression tree of depth 21 fitted per as-of date on all series' rows."""
+    est = DecisionTreeRegressor(featuresCol="vec", labelCol="label", maxDepth=_depth(max_depth), seed=SEED)
+    return pooled_scores(Tables(spark, base_dir), _one_day("decision_tree", as_of), est, "decision_tree")
+
+
+def random_forest_estimator(trees=(100, 200), min_gain=(1e-7, 1e-8, 1e-9), depths=(10, 21, 42),
+                            parallelism: int = 4):
+    """A forest chosen by five-fold contiguous cross-validation over trees, impurity threshold and depth."""
+    rf = RandomForestRegressor(featuresCol="vec", labelCol="label", featureSubsetStrategy="all", seed=SEED)
+    grid = (ParamGridBuilder().addGrid(rf.numTrees, list(trees)).addGrid(rf.minInfoGain, list(min_gain))
+            .addGrid(rf.maxDepth, sorted({_depth(d) for d in depths})).build())
+    return CrossValidator(estimator=rf, estimatorParamMaps=grid, foldCol="fold", seed=SEED,
+                          evaluator=RegressionEvaluator(labelCol="label", metricName="mse"),
+                          parallelism=parallelism)
+
+
+def random_forest_forecast(spark: SparkSession, base_dir: str, as_of=None, trees=(100, 200),
+                           min_gain=(1e-7, 1e-8, 1e-9), depths=(10, 21, 42)) -> DataFrame:
+    """A random forest per as-of date, chosen by five-fold grid search, seed 21."""
+    est = random_forest_estimator(trees, min_gain, depths)
+    return pooled_scores(Tables(spark, base_dir), _one_day("random_forest", as_of), est, "random_forest")
+
+
+def gradient_boost_forecast(spark: SparkSession, base_dir: str, as_of=None, rounds: int = 200,
+                            rate: float = 0.5, max_depth: int = 21) -> DataFrame:
+    """Squared-loss gradient boosting (200 rounds, rate 0.5, depth 21) per as-of date."""
+    est = GBTRegressor(featuresCol="vec", labelCol="label", maxIter=rounds, stepSize=rate,
+                       maxDepth=_depth(max_depth), minInfoGain=5e-6, seed=SEED, lossType="squared")
+    return pooled_scores(Tables(spark, base_dir), _one_day("gradient_boost", as_of), est, "gradient_boost")
