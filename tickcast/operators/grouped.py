@@ -116,8 +116,13 @@ def _make(estimator: Callable, seed: int):
 
 def series_forecaster(as_of_dates: Sequence[dt.date], window_days: int, horizon: int,
                       estimator: Callable[[], object], min_lag: int = RETURN_LAGS + 1,
-                      level: bool = False, train_through_as_of: bool = False):
-    """Build the grouped function: one series' day rows -> one forecast path per as-of date."""
+                      level: bool = False, train_through_as_of: bool = False, warm_start: bool = False):
+    """Build the grouped function: one series' day rows -> one forecast path per as-of date.
+
+    With ``warm_start`` the series' model is fitted on the first as-of date that
+    has training rows and, on later dates, only updated (``partial_fit``) with
+    the rows dated after the last row it has seen; dates are visited in order.
+    """
     dates = sorted(as_of_dates)
     n_lags = LEVEL_LAGS if level else RETURN_LAGS
 
@@ -130,6 +135,8 @@ def series_forecaster(as_of_dates: Sequence[dt.date], window_days: int, horizon:
         label = pdf["label"].to_numpy(dtype=float)
         pos = {d: i for i, d in enumerate(day)}
         rows = []
+        warm = None
+        seen_through = None
         for T_ in dates:
             if T_ not in pos:
                 continue
@@ -145,11 +152,26 @@ def series_forecaster(as_of_dates: Sequence[dt.date], window_days: int, horizon:
             n = int(sel.sum())
             path = None
             x_T = feats[t_idx]
+            if warm_start and n > 0:
+                seed = _seed(str(pdf["kind"].iat[0]), str(pdf["series_id"].iat[0]))
+                dates_sel = pdf["date"].to_numpy()[sel]
+                with np.errstate(all="ignore"):
+                    if warm is None:
+                        warm = _make(estimator, seed).fit(feats[sel], label[sel])
+                        seen_through = max(dates_sel)
+                    else:
+                        new = sel & (pdf["date"] > seen_through).to_numpy()
+                        if new.any():
+                            warm.partial_fit(feats[new], label[new])
+                            seen_through = max(pdf["date"].to_numpy()[new])
             if n > 0 and np.isfinite(x_T).all():
                 try:
                     with np.errstate(all="ignore"):
-                        seed = _seed(str(pdf["kind"].iat[0]), str(pdf["series_id"].iat[0]))
-                        model = _make(estimator, seed).fit(feats[sel], label[sel])
+                        if warm_start:
+                            model = warm
+                        else:
+                            seed = _seed(str(pdf["kind"].iat[0]), str(pdf["series_id"].iat[0]))
+                            model = _make(estimator, seed).fit(feats[sel], label[sel])
                         p = recurse(model, x_T, horizon, n_lags, level)
                     if np.isfinite(p).all():
                         path = p.tolist()
@@ -165,7 +187,8 @@ def series_forecaster(as_of_dates: Sequence[dt.date], window_days: int, horizon:
 
 def forecast_paths(features: DataFrame, as_of_dates: Sequence[dt.date], window_days: int, horizon: int,
                    estimator: Callable[[], object], level: bool = False,
-                   train_through_as_of: bool = False, key: Sequence[str] = SERIES_KEY) -> DataFrame:
+                   train_through_as_of: bool = False, key: Sequence[str] = SERIES_KEY,
+                   warm_start: bool = False) -> DataFrame:
     """Per series and as-of date, the forecast path (log returns for steps 0..horizon) of ``estimator``.
 
     ``features`` is a feature table (see :func:`tickcast.operators.features.feature_table`)
@@ -174,5 +197,5 @@ def forecast_paths(features: DataFrame, as_of_dates: Sequence[dt.date], window_d
     """
     fn = series_forecaster(as_of_dates, window_days, horizon, estimator,
                            min_lag=(LEVEL_LAGS if level else RETURN_LAGS) + 1, level=level,
-                           train_through_as_of=train_through_as_of)
+                           train_through_as_of=train_through_as_of, warm_start=warm_start)
     return features.select(*GROUP_COLUMNS).groupBy(*key).applyInPandas(fn, PATH_SCHEMA)

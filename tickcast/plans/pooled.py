@@ -65,7 +65,7 @@ def random_forest_estimator(trees=(100, 200), min_gain=(1e-7, 1e-8, 1e-9), depth
     rf = RandomForestRegressor(featuresCol="vec", labelCol="label", featureSubsetStrategy="all", seed=SEED)
     grid = (ParamGridBuilder().addGrid(rf.numTrees, list(trees)).addGrid(rf.minInfoGain, list(min_gain))
             .addGrid(rf.maxDepth, sorted({_depth(d) for d in depths})).build())
-    return CrossValidator(estimator=rf, estimatorParamMaps=grid, foldCol="fold", seed=SEED,
+    return CrossValidator(estimator=rf, estimatorParamMaps=grid, foldCol="fold", numFolds=5, seed=SEED,
                           evaluator=RegressionEvaluator(labelCol="label", metricName="mse"),
                           parallelism=parallelism)
 

@@ -88,14 +88,15 @@ def _sum_slice(arr: str, start: int, length: int):
     return F.aggregate(F.slice(F.col(arr), start, length), F.lit(0.0), lambda a, b: a + b)
 
 
-def model_paths(inputs: RunInputs, estimator, level: bool = False) -> DataFrame:
+def model_paths(inputs: RunInputs, estimator, level: bool = False, warm_start: bool = False) -> DataFrame:
     """Per series and as-of date: the predicted log-return path (steps 0..H), or null on failure.
 
     Columns: kind, exchange, series_id, as_of, first_bar, isin, prev_close, n_train, path.
     """
     s = inputs.settings
     feats = inputs.features("level" if level else "return")
-    return forecast_paths(feats, days_of(s), s.window_days, s.max_horizon, estimator, level=level)
+    return forecast_paths(feats, days_of(s), s.window_days, s.max_horizon, estimator, level=level,
+                          warm_start=warm_start)
 
 
 def ridge_paths(inputs: RunInputs, alpha: float = RIDGE_ALPHA) -> DataFrame:
