@@ -127,3 +127,53 @@ def custom_series_forecast(spark: SparkSession, base_dir: str, fn: Callable | No
     return forecast_series(inputs.dense, regs, s.start, horizons, fn or drift_series)
 
 
+
+
+def arima_paths(dense: DataFrame, regressors: DataFrame, as_of: dt.date, horizon: int) -> DataFrame:
+    """Per series: ARIMA on the filled closes through the as-of date, with the seven regressors.
+
+    Forecasts each day T+1..T+H directly from the fitted model; the path is the
+    daily log returns of those levels from the close at T (step 0 is 0).
+    """
+    from tickcast.models.arima import ArimaModel
+    from tickcast.operators.grouped import PATH_SCHEMA
+
+    key = ["kind", "exchange", "series_id"]
+    rows = regressors.join(dense.select(*key, "date", "bar_date", "isin", "close"), [*key, "date"], "left")
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date").reset_index(drop=True)
+        hist = pdf[pdf["date"] <= as_of]
+        fut = pdf[pdf["date"] > as_of]
+        regs = np.array([np.asarray(v, dtype=float) for v in pdf["regressors"]])
+        path = None
+        n = len(hist)
+        try:
+            if n >= 30 and np.isfinite(regs[:n]).all() and np.isfinite(regs[n:]).all():
+                with np.errstate(all="ignore"):
+                    m = ArimaModel(max_order=min(5, horizon)).fit(hist["close"].to_numpy(float), regs[:n])
+                    levels = m.forecast(len(fut), regs[n:])
+                    base = float(hist["close"].iloc[-1])
+                    allv = np.concatenate([[base], levels])
+                    p = np.concatenate([[0.0], np.diff(np.log(allv))])
+                if np.isfinite(p).all():
+                    path = p.tolist()
+        except (np.linalg.LinAlgError, ValueError):
+            path = None
+        cols = [f.name for f in PATH_SCHEMA.fields]
+        if n == 0:
+            return pd.DataFrame([], columns=cols)
+        prev = float(hist["close"].iloc[-2]) if n > 1 else None
+        return pd.DataFrame([(pdf["kind"].iat[0], pdf["exchange"].iat[0], pdf["series_id"].iat[0], as_of,
+                              hist["bar_date"].iat[0], hist["isin"].iat[0], prev, n, path)], columns=cols)
+
+    return rows.groupBy(*key).applyInPandas(run, PATH_SCHEMA)
+
+
+def arima_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Auto-ARIMA per series on daily closes through the as-of date, with the seven regressors."""
+    s = _one_day("arima", as_of)
+    inputs = RunInputs(Tables(spark, base_dir), s)
+    regs = regressor_table(inputs.dense, inputs.macro, s.start, s.max_horizon)
+    paths = materialise(arima_paths(inputs.dense, regs, s.start, s.max_horizon))
+    return score_paths(paths, inputs, "arima").select(*SCORE_COLUMNS)
