@@ -30,7 +30,7 @@ def security_series(prices: DataFrame, exchange: str, codes: DataFrame | None =
     """Clean security bars of one exchange as a long series table.
 
     ``codes`` (a DataFrame with a ``code`` column) restricts the securities by a
-    semi join; a universe is a small list of listings, so it is broadcast.
+    semi join; adaptive execution broadcasts it when its measured size allows.
     Date bounds are applied before de-duplication so they reach the scan.
     """
     df = prices.filter(F.col("exchange") == F.lit(exchange))
@@ -39,7 +39,7 @@ def security_series(prices: DataFrame, exchange: str, codes: DataFrame | None =
     if end is not None:
         df = df.filter(F.col("date") <= date_lit(end))
     if codes is not None:
-        df = df.join(F.broadcast(codes.select("code").distinct()), "code", "left_semi")
+        df = df.join(codes.select("code").distinct(), "code", "left_semi")
     bars = clean_security_bars(df.select("row_id", "exchange", "code", "isin", "date",
                                          "open", "high", "low", "close"))
     return bars.select(

@@ -2,7 +2,8 @@
 
 Every filter is a column predicate on a lazily read table, so Catalyst pushes
 equality and range predicates into the Parquet scan and prunes columns.
-Universes of listed codes are small and are applied as broadcast semi joins.
+Universes of listed codes are applied as semi joins; adaptive execution broadcasts
+them when their measured size allows, and shuffles them otherwise.
 """
 
 from __future__ import annotations
@@ -31,8 +32,12 @@ def active_listings(securities: DataFrame, exchange: str, code: str | None = Non
 
 
 def restrict_to(df: DataFrame, universe: DataFrame, column: str = "code") -> DataFrame:
-    """Semi join on a small universe of codes (broadcast; duplicates in it never multiply rows)."""
-    return df.join(F.broadcast(universe.select(column).distinct()), column, "left_semi").select(*df.columns)
+    """Semi join on a universe of codes (duplicates in it never multiply rows).
+
+    No broadcast hint: the listing table grows with the market, so adaptive
+    execution decides from the measured size whether to broadcast it.
+    """
+    return df.join(universe.select(column).distinct(), column, "left_semi").select(*df.columns)
 
 
 def between(df: DataFrame, column: str, start, end) -> DataFrame:
