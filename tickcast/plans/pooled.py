@@ -62,7 +62,8 @@ def decision_tree_forecast(spark: SparkSession, base_dir: str, as_of=None, max_d
 def random_forest_estimator(trees=(100, 200), min_gain=(1e-7, 1e-8, 1e-9), depths=(10, 21, 42),
                             parallelism: int = 4):
     """A forest chosen by five-fold contiguous cross-validation over trees, impurity threshold and depth."""
-    rf = RandomForestRegressor(featuresCol="vec", labelCol="label", featureSubsetStrategy="all", seed=SEED)
+    rf = RandomForestRegressor(featuresCol="vec", labelCol="label", featureSubsetStrategy="all", seed=SEED,
+                               maxMemoryInMB=1024, cacheNodeIds=True)
     grid = (ParamGridBuilder().addGrid(rf.numTrees, list(trees)).addGrid(rf.minInfoGain, list(min_gain))
             .addGrid(rf.maxDepth, sorted({_depth(d) for d in depths})).build())
     return CrossValidator(estimator=rf, estimatorParamMaps=grid, foldCol="fold", numFolds=5, seed=SEED,
@@ -81,5 +82,79 @@ def gradient_boost_forecast(spark: SparkSession, base_dir: str, as_of=None, roun
                             rate: float = 0.5, max_depth: int = 21) -> DataFrame:
     """Squared-loss gradient boosting (200 rounds, rate 0.5, depth 21) per as-of date."""
     est = GBTRegressor(featuresCol="vec", labelCol="label", maxIter=rounds, stepSize=rate,
-                       maxDepth=_depth(max_depth), minInfoGain=5e-6, seed=SEED, lossType="squared")
+                       maxDepth=_depth(max_depth), minInfoGain=5e-6, seed=SEED, lossType="squared",
+                       cacheNodeIds=True)
     return pooled_scores(Tables(spark, base_dir), _one_day("gradient_boost", as_of), est, "gradient_boost")
+
+
+def _count_training(tables: Tables, settings: RunSettings) -> int:
+    from tickcast.models.pooled import pooled_training_rows
+
+    inputs = RunInputs(tables, settings)
+    return pooled_training_rows(inputs.features("return"), settings.start).count()
+
+
+def voting_forecast(spark: SparkSession, base_dir: str, as_of=None, weights=(1, 8, 1, 4),
+                    ridge_alphas=(0.001, 0.01, 0.1), forest_trees: int = 500, boost_rounds: int = 500) -> DataFrame:
+    """A 1:8:1:4 weighted mean of ridge, forest, unpenalised linear and boosted models at every step.
+
+    The ridge member's penalty is chosen by five-fold contiguous cross-validation.
+    """
+    from pyspark.ml.regression import LinearRegression
+
+    from tickcast.models.ensembles import Voting, ridge_regression
+
+    tables = Tables(spark, base_dir)
+    s = _one_day("voting", as_of)
+    n = _count_training(tables, s)
+    ridge = ridge_regression(ridge_alphas[0], n)
+    grid = ParamGridBuilder().addGrid(ridge.regParam, [a / max(n, 1) for a in ridge_alphas]).build()
+    ridge_cv = CrossValidator(estimator=ridge, estimatorParamMaps=grid, foldCol="fold", numFolds=5, seed=SEED,
+                              evaluator=RegressionEvaluator(labelCol="label", metricName="mse"))
+    forest = RandomForestRegressor(featuresCol="vec", labelCol="label", numTrees=forest_trees, minInfoGain=1e-7,
+                                   maxDepth=MAX_DEPTH, featureSubsetStrategy="all", seed=SEED,
+                                   maxMemoryInMB=1024, cacheNodeIds=True)
+    linear = LinearRegression(featuresCol="vec", labelCol="label", regParam=0.0, standardization=False)
+    boost = GBTRegressor(featuresCol="vec", labelCol="label", maxIter=boost_rounds, stepSize=0.1, maxDepth=6,
+                         seed=SEED, cacheNodeIds=True)
+    est = Voting([ridge_cv, forest, linear, boost], list(weights))
+    return pooled_scores(tables, s, est, "voting")
+
+
+def stacking_forecast(spark: SparkSession, base_dir: str, as_of=None, forest_trees: int = 200,
+                      boost_rounds: int = 200, final_alphas=(0.01, 0.1)) -> DataFrame:
+    """A ridge fitted on out-of-fold predictions of a forest and a boosted model (no pass-through)."""
+    from tickcast.models.ensembles import Stacking, ridge_regression
+
+    tables = Tables(spark, base_dir)
+    s = _one_day("stacking", as_of)
+    n = _count_training(tables, s)
+    forest = RandomForestRegressor(featuresCol="vec", labelCol="label", numTrees=forest_trees, minInfoGain=1e-8,
+                                   maxDepth=MAX_DEPTH, featureSubsetStrategy="all", seed=SEED,
+                                   maxMemoryInMB=1024, cacheNodeIds=True)
+    boost = GBTRegressor(featuresCol="vec", labelCol="label", maxIter=boost_rounds, stepSize=0.001, maxDepth=6,
+                         seed=SEED, cacheNodeIds=True)
+    final = ridge_regression(final_alphas[0], n)
+    final_grid = ParamGridBuilder().addGrid(final.regParam, [a / max(n, 1) for a in final_alphas]).build()
+    final_cv = CrossValidator(estimator=final, estimatorParamMaps=final_grid, numFolds=5, seed=SEED,
+                              evaluator=RegressionEvaluator(labelCol="label", metricName="mse"))
+    return pooled_scores(tables, s, Stacking([forest, boost], final_cv), "stacking")
+
+
+def adaboost_forecast(spark: SparkSession, base_dir: str, as_of=None, rounds: int = 200, rate: float = 0.5,
+                      max_depth: int = 21) -> DataFrame:
+    """AdaBoost.R2: boosted regression trees (rate 0.5, depth 21) combined by weighted median."""
+    from tickcast.models.ensembles import AdaBoostR2
+
+    est = _WithCut(AdaBoostR2(rounds=rounds, learning_rate=rate, max_depth=max_depth))
+    return pooled_scores(Tables(spark, base_dir), _one_day("adaboost", as_of), est, "adaboost")
+
+
+class _WithCut:
+    """Passes the lineage cut to an iterative estimator."""
+
+    def __init__(self, est):
+        self.est = est
+
+    def fit(self, df):
+        return self.est.fit(df, cut=materialise)
