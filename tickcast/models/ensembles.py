@@ -31,6 +31,7 @@ def ridge_regression(alpha: float, n_rows: int) -> LinearRegression:
 class VotingModel:
     def __init__(self, members, weights):
         self.members, self.weights = members, weights
+        self.members_per_step = len(members)
 
     def transform(self, df: DataFrame) -> DataFrame:
         cur = df
@@ -56,6 +57,7 @@ class Voting:
 class StackingModel:
     def __init__(self, members, meta):
         self.members, self.meta = members, meta
+        self.members_per_step = len(members) + 1
 
     def transform(self, df: DataFrame) -> DataFrame:
         cur = df
@@ -99,6 +101,7 @@ class Stacking:
 class AdaBoostModel:
     def __init__(self, trees, log_inv_beta):
         self.trees, self.w = trees, log_inv_beta
+        self.members_per_step = len(trees)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Weighted median of the trees' predictions (weights ``log(1 / beta)``)."""
@@ -131,36 +134,36 @@ class AdaBoostR2:
         self.max_depth, self.min_info_gain, self.seed = max_depth, min_info_gain, seed
 
     def fit(self, df: DataFrame, cut=None) -> AdaBoostModel:
+        """One tree fit and one aggregation per round; the weighted rows are cut from lineage each round."""
         import math
 
-        n = df.count()
-        cur = df.select("vec", "label", F.lit(1.0 / max(n, 1)).alias("w"))
+        cur = df.select("vec", "label", F.lit(1.0).alias("w"))
         trees, weights = [], []
         for r in range(self.rounds):
             tree = DecisionTreeRegressor(featuresCol="vec", labelCol="label", weightCol="w",
                                          maxDepth=min(self.max_depth, 30), minInfoGain=self.min_info_gain,
-                                         seed=self.seed + r).fit(cur)
+                                         seed=self.seed + r, cacheNodeIds=True).fit(cur)
             scored = tree.transform(cur).withColumn("_err", F.abs(F.col("prediction") - F.col("label")))
-            top = scored.agg(F.max("_err")).first()[0] or 0.0
-            if top <= 0:
+            stats = scored.agg(F.max("_err").alias("top"), F.sum(F.col("w") * F.col("_err")).alias("we"),
+                               F.sum("w").alias("w")).first()
+            top, total = stats.top or 0.0, stats.w or 0.0
+            if top <= 0 or total <= 0:
                 trees.append(tree)
                 weights.append(1.0)
                 break
-            loss = scored.select("w", (F.col("_err") / top).alias("_l"))
-            avg = loss.agg(F.sum(F.col("w") * F.col("_l")) / F.sum("w")).first()[0]
+            avg = stats.we / (top * total)
             if avg >= 0.5:
                 if not trees:
                     trees.append(tree)
                     weights.append(1.0)
                 break
             beta = avg / (1 - avg)
-            w_t = self.rate * math.log(1 / max(beta, 1e-300))
             trees.append(tree)
-            weights.append(w_t)
-            nxt = scored.select("vec", "label", (F.col("w") * F.pow(F.lit(beta), (1 - F.col("_err") / top)
-                                                                    * self.rate)).alias("w"))
-            total = nxt.agg(F.sum("w")).first()[0]
-            cur = nxt.withColumn("w", F.col("w") / F.lit(total))
-            if cut is not None and (r + 1) % 10 == 0:
+            weights.append(self.rate * math.log(1 / max(beta, 1e-300)))
+            # New weights, rescaled by the old total so they stay near one in sum.
+            cur = scored.select("vec", "label", (F.col("w") / F.lit(total)
+                                                 * F.pow(F.lit(beta), (1 - F.col("_err") / top) * self.rate))
+                                .alias("w"))
+            if cut is not None:
                 cur = cut(cur)
         return AdaBoostModel(trees, weights)

@@ -4,8 +4,10 @@ MLlib has no grouped fit, so tree models are fitted on the pooled training
 rows of the index and all securities of a run (a deliberate difference from a
 per-series fit; the two agree for a one-security run). The recursive forecast
 then advances one state row per series through ``model.transform`` for steps
-0..H, shifting each prediction into the return lags. The state is tiny (one
-row per series), and its lineage is cut every few steps.
+0..H, shifting each prediction into the return lags. The state is one row per
+series; its lineage is cut whenever the stacked member predictions of the
+steps since the last cut reach a budget, which keeps plans small for large
+ensembles.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from tickcast.functions.dates import date_lit
 from tickcast.operators.features import HOLD_DAYS, MOVEMENT_DEPTH, RETURN_LAGS
 from tickcast.operators.timeseries import SERIES_KEY
 
-CUT_EVERY = 8  # steps between lineage cuts of the recursion state
+PLAN_BUDGET = 64  # member predictions stacked in one plan before the recursion state is cut
 
 
 def pooled_training_rows(features: DataFrame, as_of: dt.date) -> DataFrame:
@@ -48,6 +50,7 @@ def recurse_with(model, state: DataFrame, horizon: int, cut: Callable[[DataFrame
     Returns ``state`` with ``path``: the predicted log returns of every step.
     """
     cur = state.withColumn("path", F.array().cast("array<double>"))
+    every = max(1, PLAN_BUDGET // max(1, int(getattr(model, "members_per_step", 1))))
     for s in range(horizon + 1):
         x = F.concat(F.col("_lags"), F.col("_macro"), _step_moves(F.col("_moves"), s))
         scored = model.transform(cur.withColumn("vec", array_to_vector(x)))
@@ -57,7 +60,7 @@ def recurse_with(model, state: DataFrame, horizon: int, cut: Callable[[DataFrame
             F.concat(F.array(pred), F.slice("_lags", 1, RETURN_LAGS - 1)).alias("_lags"),
             F.concat("path", F.array(pred)).alias("path"),
         )
-        if (s + 1) % CUT_EVERY == 0:
+        if (s + 1) % every == 0:
             cur = cut(cur)
     return cur
 
