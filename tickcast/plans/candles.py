@@ -75,7 +75,7 @@ def _pattern_col(rules: str):
     return pattern_name(rules)
 
 
-# Reference SQL (DuckDB dialect) stating what the candle jobs return.
+# Expected-result SQL (DuckDB dialect) stating what the candle jobs return.
 
 _CLEAN_BARS = """
   SELECT * FROM (

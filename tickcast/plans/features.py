@@ -140,7 +140,7 @@ def ridge_alpha_grid_search(spark: SparkSession, base_dir: str, as_of=standard.A
 
 
 
-# Reference SQL (DuckDB dialect) stating what the window job returns.
+# Expected-result SQL (DuckDB dialect) stating what the window job returns.
 
 ROLLING_TRAINING_WINDOWS_SQL = """
 WITH bars AS (

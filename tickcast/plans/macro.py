@@ -64,7 +64,7 @@ def macro_regressor_path(spark: SparkSession, base_dir: str, as_of=standard.AS_O
     return mo.hold_after(daily, as_of, horizon, start).select("date", "interest", "inflation")
 
 
-# Reference SQL (DuckDB dialect) stating what the daily rate jobs return.
+# Expected-result SQL (DuckDB dialect) stating what the daily rate jobs return.
 
 _RATE_OBS = """
   SELECT d AS date, rate FROM (

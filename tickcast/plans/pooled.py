@@ -59,8 +59,8 @@ def decision_tree_forecast(spark: SparkSession, base_dir: str, as_of=None, max_d
     return pooled_scores(Tables(spark, base_dir), _one_day("decision_tree", as_of), est, "decision_tree")
 
 
-# The reference tuning grid: 18 candidates, each fitted on five folds and refitted (91 forest fits).
-REFERENCE_FOREST_GRID = {"trees": (100, 200), "min_gain": (1e-7, 1e-8, 1e-9), "depths": (10, 21, 42)}
+# The full tuning grid: 18 candidates, each fitted on five folds and refitted (91 forest fits).
+FULL_FOREST_GRID = {"trees": (100, 200), "min_gain": (1e-7, 1e-8, 1e-9), "depths": (10, 21, 42)}
 # The default grid keeps the same three dimensions at a size a level-wise MLlib build fits in minutes.
 FOREST_GRID = {"trees": (20, 50), "min_gain": (1e-7, 1e-9), "depths": (10, 21)}
 
@@ -81,7 +81,7 @@ def random_forest_forecast(spark: SparkSession, base_dir: str, as_of=None, trees
                            min_gain=FOREST_GRID["min_gain"], depths=FOREST_GRID["depths"]) -> DataFrame:
     """A random forest per as-of date, chosen by five-fold contiguous grid search, seed 21.
 
-    Pass ``**REFERENCE_FOREST_GRID`` for the full reference grid.
+    Pass ``**FULL_FOREST_GRID`` for the full 18-candidate grid.
     """
     est = random_forest_estimator(trees, min_gain, depths)
     return pooled_scores(Tables(spark, base_dir), _one_day("random_forest", as_of), est, "random_forest")
@@ -134,8 +134,8 @@ def stacking_forecast(spark: SparkSession, base_dir: str, as_of=None, forest_tre
                       boost_rounds: int = 50, final_alphas=(0.01, 0.1)) -> DataFrame:
     """A ridge fitted on out-of-fold predictions of a forest and a boosted model (no pass-through).
 
-    Each member is fitted six times (five folds and a refit); the reference
-    sizes are 200 trees and 200 rounds.
+    Each member is fitted six times (five folds and a refit); the full sizes
+    are 200 trees and 200 rounds.
     """
     from tickcast.models.ensembles import Stacking, ridge_regression
 

@@ -106,7 +106,7 @@ def stale_series_report(spark: SparkSession, base_dir: str, as_of=dt.date(2020,
         *SECURITY_KEY, "last_bar", F.datediff(date_lit(as_of), F.col("last_bar")).cast("int").alias("days_stale"))
 
 
-# Reference SQL (DuckDB dialect) stating what the validation jobs return.
+# Expected-result SQL (DuckDB dialect) stating what the validation jobs return.
 
 _GOOD_BAR = """open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
   AND open > 0 AND high > 0 AND low > 0 AND close > 0"""

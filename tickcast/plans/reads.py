@@ -174,7 +174,7 @@ def load_run_inputs(spark: SparkSession, base_dir: str, settings: RunSettings |
     return out.select("input", F.col("row_count").cast("long").alias("row_count"), "first_date", "last_date")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# Expected-result SQL (DuckDB dialect, tables as views under their names) stating
 # what the read jobs return with their default parameters; tests compare them.
 
 ACTIVE_SECURITIES_SQL = """

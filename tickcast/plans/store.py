@@ -118,7 +118,7 @@ def merged_store(store: DataFrame, batch: DataFrame) -> DataFrame:
     return merge_by_key(store.select(*STORE_COLUMNS), batch.select(*STORE_COLUMNS), FORECAST_KEY)
 
 
-# Reference SQL (DuckDB dialect) stating what the store jobs return.
+# Expected-result SQL (DuckDB dialect) stating what the store jobs return.
 
 FLATTEN_STORED_SCORES_SQL = """
 SELECT exchange, index_name, code, isin, as_of, model, updated_at,
