@@ -98,6 +98,9 @@ class Stacking:
         return StackingModel([m.fit(df) for m in self.members], meta)
 
 
+CUT_ROUNDS = 10  # boosting rounds between lineage cuts of the weighted rows
+
+
 class AdaBoostModel:
     def __init__(self, trees, log_inv_beta):
         self.trees, self.w = trees, log_inv_beta
@@ -138,7 +141,7 @@ class AdaBoostR2:
         import math
 
         cur = df.select("vec", "label", F.lit(1.0).alias("w"))
-        trees, weights = [], []
+        trees, weights, held = [], [], []
         for r in range(self.rounds):
             tree = DecisionTreeRegressor(featuresCol="vec", labelCol="label", weightCol="w",
                                          maxDepth=min(self.max_depth, 30), minInfoGain=self.min_info_gain,
@@ -164,6 +167,15 @@ class AdaBoostR2:
             cur = scored.select("vec", "label", (F.col("w") / F.lit(total)
                                                  * F.pow(F.lit(beta), (1 - F.col("_err") / top) * self.rate))
                                 .alias("w"))
-            if cut is not None:
+            # Keep each round's weights in memory and cut the lineage every few rounds.
+            if cut is not None and (r + 1) % CUT_ROUNDS == 0:
                 cur = cut(cur)
+                for old in held:
+                    old.unpersist()
+                held = []
+            else:
+                cur = cur.persist()
+                held.append(cur)
+        for old in held:
+            old.unpersist()
         return AdaBoostModel(trees, weights)

@@ -8,8 +8,6 @@ shuffle) per group of rows; a vectorised pandas UDF solves the small systems.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column

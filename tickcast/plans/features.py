@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickcast.functions.dates import date_lit
 from tickcast.operators.features import (N_RETURN_FEATURES, movement_lags as movement_lag_table,
                                          regressor_table as regressor_rows, standardise, training_rows)
 from tickcast.operators.timeseries import SERIES_KEY, fill_calendar, security_series, window_extents, \

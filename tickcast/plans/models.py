@@ -21,7 +21,7 @@ from tickcast.models.linear import PolyRidgeModel
 from tickcast.models.network import MLPRegressor
 from tickcast.operators.features import regressor_table
 from tickcast.plans import standard
-from tickcast.plans.scoring import RunInputs, days_of, materialise, model_paths, score_paths
+from tickcast.plans.scoring import RunInputs, materialise, model_paths, score_paths
 from tickcast.sources.schemas import SCORE_ROWS
 from tickcast.sources.tables import Tables
 
