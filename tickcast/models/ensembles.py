@@ -105,23 +105,31 @@ class AdaBoostModel:
     def __init__(self, trees, log_inv_beta):
         self.trees, self.w = trees, log_inv_beta
         self.members_per_step = len(trees)
+        self.needs_row_id = True
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Weighted median of the trees' predictions (weights ``log(1 / beta)``)."""
-        cur = df
-        names = []
-        for i, t in enumerate(self.trees):
-            names.append(f"_ab{i}")
-            cur = _predict_as(t, cur, names[-1])
-        pairs = F.array_sort(F.array(*[F.struct(F.col(n).alias("p"), F.lit(float(w)).alias("w"))
-                                       for n, w in zip(names, self.w)]))
+        """Weighted median of the trees' predictions (weights ``log(1 / beta)``).
+
+        Each tree scores the rows in its own flat branch; the branches are
+        stacked into one long table (row, tree, prediction) and the median is
+        taken per row by one grouping. Rows are identified by ``_rid``.
+        """
+        from functools import reduce
+
+        base = df.select("_rid", "vec")
+        parts = [t.transform(base).select("_rid", F.lit(float(w)).alias("w"), F.col("prediction").alias("p"))
+                 for t, w in zip(self.trees, self.w)]
+        long = reduce(lambda a, b: a.unionByName(b), parts)
         half = 0.5 * float(sum(self.w))
-        cum = F.aggregate(pairs, F.struct(F.lit(0.0).alias("acc"), F.lit(None).cast("double").alias("med")),
-                          lambda s, x: F.struct(
-                              (s["acc"] + x["w"]).alias("acc"),
-                              F.when(s["med"].isNull() & (s["acc"] + x["w"] >= F.lit(half)), x["p"])
-                              .otherwise(s["med"]).alias("med")))
-        return cur.select(*df.columns, cum["med"].alias("prediction"))
+        pairs = F.array_sort(F.collect_list(F.struct("p", "w")))
+        med = long.groupBy("_rid").agg(pairs.alias("_pw")).select(
+            "_rid",
+            F.aggregate("_pw", F.struct(F.lit(0.0).alias("acc"), F.lit(None).cast("double").alias("med")),
+                        lambda s, x: F.struct(
+                            (s["acc"] + x["w"]).alias("acc"),
+                            F.when(s["med"].isNull() & (s["acc"] + x["w"] >= F.lit(half)), x["p"])
+                            .otherwise(s["med"]).alias("med")))["med"].alias("prediction"))
+        return df.drop("prediction").join(med, "_rid")
 
 
 class AdaBoostR2:

@@ -50,7 +50,12 @@ def recurse_with(model, state: DataFrame, horizon: int, cut: Callable[[DataFrame
     Returns ``state`` with ``path``: the predicted log returns of every step.
     """
     cur = state.withColumn("path", F.array().cast("array<double>"))
+    if getattr(model, "needs_row_id", False):
+        keys = [c for c in (*SERIES_KEY, "as_of") if c in state.columns]
+        cur = cur.withColumn("_rid", F.struct(*keys))
     every = max(1, PLAN_BUDGET // max(1, int(getattr(model, "members_per_step", 1))))
+    if getattr(model, "needs_row_id", False):
+        every = 1  # the state is read by every member branch: cut each step so plans do not multiply
     for s in range(horizon + 1):
         x = F.concat(F.col("_lags"), F.col("_macro"), _step_moves(F.col("_moves"), s))
         scored = model.transform(cur.withColumn("vec", array_to_vector(x)))
