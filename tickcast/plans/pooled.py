@@ -154,9 +154,16 @@ def stacking_forecast(spark: SparkSession, base_dir: str, as_of=None, forest_tre
     return pooled_scores(tables, s, Stacking([forest, boost], final_cv), "stacking")
 
 
-def adaboost_forecast(spark: SparkSession, base_dir: str, as_of=None, rounds: int = 200, rate: float = 0.5,
-                      max_depth: int = 21) -> DataFrame:
-    """AdaBoost.R2: boosted regression trees (rate 0.5, depth 21) combined by weighted median."""
+ADABOOST_ROUNDS = 25  # default rounds of the job; AdaBoostR2 itself defaults to the full 200
+
+
+def adaboost_forecast(spark: SparkSession, base_dir: str, as_of=None, rounds: int = ADABOOST_ROUNDS,
+                      rate: float = 0.5, max_depth: int = 21) -> DataFrame:
+    """AdaBoost.R2: boosted regression trees (rate 0.5, depth 21) combined by weighted median.
+
+    Every recursion step applies every tree, so the cost grows with rounds x
+    horizon; pass ``rounds=200`` for the full ensemble.
+    """
     from tickcast.models.ensembles import AdaBoostR2
 
     est = _WithCut(AdaBoostR2(rounds=rounds, learning_rate=rate, max_depth=max_depth))
