@@ -67,3 +67,14 @@ def test_network_learns_a_linear_map():
     net.fit(X, y)
     after = np.mean((net.predict(X) - y) ** 2)
     assert after < before * 0.2
+
+
+def test_with_steps_runs_transforms_in_order(spark):
+    from pyspark.sql import functions as F
+
+    from tickcast.operators.grouped import with_steps
+
+    df = spark.range(3).withColumn("x", F.col("id") * 2)
+    out = with_steps(df, lambda t: t.withColumn("y", F.col("x") + 1),
+                     before=[lambda t: t.filter("id > 0")], after=[lambda t: t.select("id", "y")])
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 3), (2, 5)]

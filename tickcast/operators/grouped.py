@@ -199,3 +199,19 @@ def forecast_paths(features: DataFrame, as_of_dates: Sequence[dt.date], window_d
                            min_lag=(LEVEL_LAGS if level else RETURN_LAGS) + 1, level=level,
                            train_through_as_of=train_through_as_of, warm_start=warm_start)
     return features.select(*GROUP_COLUMNS).groupBy(*key).applyInPandas(fn, PATH_SCHEMA)
+
+
+def with_steps(table: DataFrame, forecast: Callable[[DataFrame], DataFrame],
+               before: Sequence[Callable[[DataFrame], DataFrame]] = (),
+               after: Sequence[Callable[[DataFrame], DataFrame]] = ()) -> DataFrame:
+    """Run table transforms around a forecast: ``before`` shape its input, ``after`` its output.
+
+    Each step is a function from DataFrame to DataFrame (``DataFrame.transform``),
+    so hooks stay declarative and Catalyst optimises them with the forecast.
+    """
+    for step in before:
+        table = table.transform(step)
+    out = forecast(table)
+    for step in after:
+        out = out.transform(step)
+    return out
