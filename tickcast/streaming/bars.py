@@ -25,7 +25,10 @@ from tickcast.streaming.tables import read_or_none, upsert_keyed, write_epoch
 
 CLEAN_COLUMNS = ["row_id", "exchange", "code", "isin", "date", "open", "high", "low", "close", "volume"]
 BAR_KEY = [*SECURITY_KEY, "date"]
-PARTITIONS = ["exchange", "month"]
+# Tables are partitioned by exchange, bar month and a hash bucket of the code, so a
+# batch of late bars rewrites only the few (month, bucket) slices it touches.
+PARTITIONS = ["exchange", "month", "bucket"]
+BUCKETS = 64
 
 
 def bar_feed(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -52,8 +55,13 @@ class StreamPaths:
         return os.path.join(self.root, "_staging")
 
 
+def code_bucket(col: str = "code"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+
+
 def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("month", F.date_trunc("month", F.col("date")).cast("date"))
+    return df.withColumn("month", F.date_trunc("month", F.col("date")).cast("date")) \
+        .withColumn("bucket", code_bucket())
 
 
 def first_good_bars(feed: DataFrame, require_order: bool = True) -> DataFrame:
@@ -88,7 +96,7 @@ def clean_bars_stream(spark: SparkSession, feed: DataFrame, paths: StreamPaths,
         if not changed.isEmpty():
             upsert_keyed(spark, changed, bars_path, BAR_KEY, PARTITIONS, paths.staging)
             if on_batch is not None:
-                on_batch(changed.drop("month"), epoch_id, spark)
+                on_batch(changed.drop("month", "bucket"), epoch_id, spark)
         changed.unpersist()
 
     q1 = (quarantine.writeStream.foreachBatch(lambda b, e: write_epoch(b, quarantine_path, e))
@@ -110,7 +118,7 @@ def read_clean_bars(spark: SparkSession, paths: StreamPaths, require_order: bool
     from pyspark.sql import types as T
 
     schema = T.StructType([f for f in SECURITY_PRICES.fields if f.name in CLEAN_COLUMNS]
-                          + [T.StructField("month", T.DateType())])
+                          + [T.StructField("month", T.DateType()), T.StructField("bucket", T.IntegerType())])
     df = read_or_none(spark, paths.table(bar_table(require_order)), schema)
     return df.select(*CLEAN_COLUMNS) if df is not None else None
 
