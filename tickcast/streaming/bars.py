@@ -104,9 +104,11 @@ def clean_bars_stream(spark: SparkSession, feed: DataFrame, paths: StreamPaths,
     q2 = (first_good_bars(feed, require_order).writeStream.outputMode("update").foreachBatch(upsert)
           .option("checkpointLocation", os.path.join(paths.checkpoint, "clean")))
     if trigger_once:
+        # Drain what is available: quarantine first, then the clean table.
         q1, q2 = q1.trigger(availableNow=True), q2.trigger(availableNow=True)
-    first = q1.start()
-    first.awaitTermination()
+        q1.start().awaitTermination()
+        return q2.start()
+    q1.start()  # keeps running beside the clean-table query; both are listed in spark.streams
     return q2.start()
 
 
