@@ -1,0 +1,39 @@
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
+
+from tickcast.models.ensembles import AdaBoostR2
+from tickcast.plans import pooled
+
+
+def _synthetic(spark, n=200, seed=5):
+    rng = np.random.default_rng(seed)
+    X = rng.normal(size=(n, 3))
+    y = np.where(X[:, 0] > 0, 1.0, -1.0) + 0.1 * X[:, 1]
+    rows = [(i, X[i].tolist(), float(y[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "id long, x array<double>, label double")
+    return df.select(F.struct("id").alias("_rid"), array_to_vector("x").alias("vec"), "label")
+
+
+def test_adaboost_prediction_is_the_weighted_median_of_its_trees(spark):
+    df = _synthetic(spark)
+    model = AdaBoostR2(rounds=4, max_depth=3).fit(df)
+    got = {r["_rid"]["id"]: r.prediction for r in model.transform(df).collect()}
+    per_tree = []
+    for t in model.trees:
+        per_tree.append({r["_rid"]["id"]: r.prediction for r in t.transform(df).collect()})
+    w = np.array(model.w)
+    for rid, pred in got.items():
+        p = np.array([pt[rid] for pt in per_tree])
+        order = np.argsort(p, kind="stable")
+        cum = np.cumsum(w[order])
+        median = p[order][np.searchsorted(cum, 0.5 * w.sum())]
+        assert np.isclose(pred, median)
+
+
+def test_pooled_tree_scores_every_active_code(spark, sf001):
+    rows = pooled.decision_tree_forecast(spark, sf001).collect()
+    codes = {r.code for r in rows}
+    assert len(rows) == 3 * len(codes)
+    assert all(r.status in ("ok", "failed") for r in rows)
+    assert any(r.status == "ok" and np.isfinite(r.score) for r in rows)
