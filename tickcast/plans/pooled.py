@@ -104,10 +104,11 @@ def _count_training(tables: Tables, settings: RunSettings) -> int:
 
 
 def voting_forecast(spark: SparkSession, base_dir: str, as_of=None, weights=(1, 8, 1, 4),
-                    ridge_alphas=(0.001, 0.01, 0.1), forest_trees: int = 500, boost_rounds: int = 500) -> DataFrame:
+                    ridge_alphas=(0.001, 0.01, 0.1), forest_trees: int = 100, boost_rounds: int = 100) -> DataFrame:
     """A 1:8:1:4 weighted mean of ridge, forest, unpenalised linear and boosted models at every step.
 
     The ridge member's penalty is chosen by five-fold contiguous cross-validation.
+    The full member sizes are 500 trees and 500 boosting rounds.
     """
     from pyspark.ml.regression import LinearRegression
 
