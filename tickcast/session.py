@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tickcast") -> SparkSession:
@@ -27,22 +26,36 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The folder that the driver and every executor share, for intermediate tables and checkpoints.
 
-    Lineage is cut and intermediate tables are written here, never in a
-    machine-local folder. Only when the session names none (a local test run)
-    is a fresh temporary folder created and registered.
+    It is ``spark.checkpoint.dir`` where the session names one, and else a
+    folder under the session's warehouse. A cluster session with neither (its
+    warehouse is a ``file:`` path) is refused: each executor would write to its
+    own disk.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    base = conf_dir or sc_dir
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
-        base = tempfile.mkdtemp(prefix="tickcast-")
-    if not sc_dir:
-        spark.sparkContext.setCheckpointDir(base)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("file:", "/")) and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        base = os.path.join(warehouse, "_tickcast_work")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(base)
     return base
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the shared folder for one job's written tables."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Later steps start from the written files, so they neither repeat the work
+    before them nor depend on executors that may be gone by then.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
