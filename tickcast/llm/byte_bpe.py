@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickcast.llm.sending import sent
+
 #: Splits text into the pieces that are encoded separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words, and distinct pieces, whose ids a task remembers before it starts afresh.
@@ -151,23 +153,19 @@ class Codec:
         return character[first]
 
 
-def _sent_vocabulary(df: DataFrame, ranks_path: str):
-    return df.sparkSession.sparkContext.broadcast(Vocabulary.read(ranks_path))
-
-
 def encode_texts(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     """Every row of ``df`` with ``token_ids`` and ``token_starts`` (character offsets) appended.
 
     The whole text is encoded, without special tokens; a null or empty text has
     no ids. Columns of the same names are replaced.
     """
-    source = _sent_vocabulary(df, ranks_path)
+    received = sent(df, Vocabulary.read(ranks_path))
     kept = df.drop("token_ids", "token_starts")
     schema = kept.withColumn("token_ids", F.lit(None).cast("array<int>")) \
                  .withColumn("token_starts", F.lit(None).cast("array<int>")).schema
 
     def encode(batches):
-        codec = Codec(source.value)
+        codec = Codec(received())
         for batch in batches:
             texts = [t or "" for t in batch.column(text).to_pylist()]
             ids = [codec.encode(t) for t in texts]
@@ -182,12 +180,12 @@ def encode_texts(df: DataFrame, ranks_path: str, text: str = "text") -> DataFram
 
 def decode_ids(df: DataFrame, ranks_path: str, ids: str = "token_ids") -> DataFrame:
     """Every row of ``df`` with ``decoded``, the bytes that its ids stand for (null ids: none)."""
-    source = _sent_vocabulary(df, ranks_path)
+    received = sent(df, Vocabulary.read(ranks_path))
     kept = df.drop("decoded")
     schema = kept.withColumn("decoded", F.lit(None).cast("binary")).schema
 
     def decode(batches):
-        codec = Codec(source.value)
+        codec = Codec(received())
         for batch in batches:
             rows = batch.column(ids).to_pylist()
             decoded = [codec.decode(np.array(r or [], np.int64)) for r in rows]
@@ -206,10 +204,10 @@ def round_trip_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
     One row for each input row, repeated rows included. Null text counts as
     empty; columns other than ``doc_id`` and ``text`` are not read.
     """
-    source = _sent_vocabulary(documents, ranks_path)
+    received = sent(documents, Vocabulary.read(ranks_path))
 
     def digests(batches):
-        codec = Codec(source.value)
+        codec = Codec(received())
         sha = lambda data: hashlib.sha256(data).hexdigest()
         for batch in batches:
             rows = []
