@@ -110,5 +110,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format every plain conversation and return digests read back from the result, one row per ``conv_id``."""
+    """Format every plain conversation and return digests read back from the result, one row per ``conv_id``.
+
+    Turns without a ``conv_id`` belong to no conversation and are left out.
+    """
     return read_back(formatted_paths(stored(linear_replies(turns), "messages")))

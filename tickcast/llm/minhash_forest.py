@@ -231,6 +231,14 @@ def near_duplicate_groups(documents: DataFrame, shingle_size: int = 5, percent:
                       F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept"))
 
 
-def pair_shingle_groups(documents: DataFrame) -> DataFrame:
-    """Near-duplicate groups on shingles of two words."""
-    return near_duplicate_groups(documents, shingle_size=2)
+def first_of_groups(documents: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row left of each group of near duplicates, the one with the smallest id.
+
+    Rows without words all stay; so does one row where a whole row is repeated.
+    """
+    groups = near_duplicate_groups(documents, shingle_size, percent)
+    dropped = groups.filter("not kept").select("doc_id").distinct()
+    names = documents.columns
+    repeated = documents.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).dropDuplicates(["doc_id"])
+    wordless = documents.filter(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
+    return repeated.unionByName(wordless).join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in names])
