@@ -16,7 +16,8 @@ each suffix is rewritten a logarithmic number of times.
 
 **Exact verdicts.** Where all contexts of a repeated anchor are equal, all
 passages of its runs are repeated. Where contexts differ, which happens only
-around the ends of a match, the passages themselves are hashed and counted.
+around the ends of a match, each distinct context is looked into once: in
+stretches of passages first, and passage by passage where stretches differ too.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.llm.text_arrays import U64, SubstringHash, blocks
@@ -34,6 +35,8 @@ from tickcast.session import stored
 
 #: Bytes of the strings among which a passage's anchor is chosen.
 ANCHOR_BYTES = 48
+#: Passages that are compared at once around the ends of a match.
+STRETCH = 16
 LOW = U64((1 << 24) - 1)
 RUNS = ("doc_id long, text_key long, anchors array<long>, contexts array<long>, "
         "starts array<long>, counts array<int>")
@@ -105,7 +108,8 @@ def _keyed(documents: DataFrame) -> DataFrame:
 class SuffixFamily:
     """Suffix arrays of the batches seen so far, in levels of doubling size.
 
-    Each entry has an anchor and the number, smallest and largest of its contexts.
+    An entry has an anchor, the number of its occurrences, one context and
+    whether there are others.
     """
 
     def __init__(self):
@@ -116,21 +120,20 @@ class SuffixFamily:
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, last), (_, other) = self.levels.pop(), self.levels.pop()
             self.levels.append((2 * size, stored(merged(last.unionByName(other)), "suffix-level")))
-        entries = runs.select(F.explode(F.arrays_zip("anchors", "contexts")).alias("r")) \
-                      .select(F.col("r.anchors").alias("anchor"), F.lit(1).cast("long").alias("n"),
-                              F.col("r.contexts").alias("low"), F.col("r.contexts").alias("high"))
-        entries = stored(merged(entries), "suffix-level")
-        found = entries.filter("n > 1")
+        entries = stored(merged(runs.select(F.explode(F.arrays_zip("anchors", "contexts")).alias("r")).select(
+            F.col("r.anchors").alias("anchor"), F.lit(1).alias("n"), F.col("r.contexts").alias("context"),
+            F.lit(False).alias("mixed"))), "suffix-level")
+        scanned = entries.withColumn("new", F.lit(True))
         for _, level in self.levels:
-            found = found.unionByName(merged(entries.join(level.select("anchor"), "anchor", "left_semi")
-                                             .unionByName(level.join(entries.select("anchor"), "anchor", "left_semi"))))
+            scanned = scanned.unionByName(level.withColumn("new", F.lit(False)))
         self.levels.append((1, entries))
-        return found
+        return merged(scanned, F.max("new").alias("new")).filter("new and n > 1").drop("new")
 
 
-def merged(entries: DataFrame) -> DataFrame:
+def merged(entries: DataFrame, *more: Column) -> DataFrame:
     """One entry per anchor."""
-    return entries.groupBy("anchor").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+    mixed = F.max("mixed") | (F.min("context") != F.max("context"))
+    return entries.groupBy("anchor").agg(F.sum("n").cast("int").alias("n"), F.min("context").alias("context"), mixed.alias("mixed"), *more)
 
 
 def repeated_spans(documents: DataFrame, length: int = 400, batches: int = 4) -> DataFrame:
@@ -144,47 +147,90 @@ def repeated_spans(documents: DataFrame, length: int = 400, batches: int = 4) ->
     for k in range(batches):
         hits = family.add(runs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == k))
         found = hits if found is None else found.unionByName(hits)
-    repeated = stored(merged(found).select("anchor", (F.col("low") != F.col("high")).alias("mixed")), "repeated")
-    single = runs.select("doc_id", "text_key", F.explode(F.arrays_zip("anchors", "starts", "counts")).alias("r")) \
-                 .select("doc_id", "text_key", F.col("r.anchors").alias("anchor"), F.col("r.starts").alias("start"),
-                         F.col("r.counts").alias("count"))
-    marked = stored(single.join(repeated, "anchor").select("doc_id", "text_key", "start", "count", "mixed"), "marked")
-    whole = marked.filter("not mixed").select("doc_id", "text_key", F.struct(
-        "start", (F.col("start") + F.col("count") - 1 + length).alias("end")).alias("span"))
-    unsure = marked.filter("mixed").groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(
-        F.struct("start", "count"))).alias("runs"))
-    passages = stored(passage_hashes(documents, unsure, length), "passages")
-    each = passages.select("doc_id", "text_key", F.posexplode("hashes").alias("k", "hash"), "start", "copies")
-    again = each.groupBy("hash").agg(F.sum("copies").alias("n")).filter("n > 1").select("hash")
-    exact = each.join(again, "hash").select("doc_id", "text_key", F.struct(
-        (F.col("start") + F.col("k")).alias("start"), (F.col("start") + F.col("k") + length).alias("end")).alias("span"))
-    return whole.unionByName(exact).groupBy("doc_id", "text_key").agg(F.collect_set("span").alias("spans"))
-
-
-def passage_hashes(documents: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """Hashes of all passages of the given runs, one row per run; ``copies`` counts equal rows of the input."""
-    schema = "doc_id long, text_key long, start long, copies long, hashes array<long>"
+    repeated = merged(found).select("anchor", "mixed")
+    single = runs.select("doc_id", "text_key", F.explode(F.arrays_zip("anchors", "contexts", "starts", "counts")).alias("r")) \
+                 .select("doc_id", "text_key", *[F.col(f"r.{c}s").alias(c) for c in ("anchor", "context", "start", "count")])
+    marked = stored(single.join(repeated, "anchor"), "marked")
+    whole = marked.filter("not mixed").select("doc_id", "text_key", "start", (F.col("start") + F.col("count") - 1 + length).alias("end"))
+    inside = context_spans(documents, marked.filter("mixed"), length)
+    partly = marked.filter("mixed").select("doc_id", "text_key", "context", "start").join(inside, "context").select(
+        "doc_id", "text_key", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
+    return whole.unionByName(partly).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+
+
+def context_spans(documents: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """``context`` and the ranges ``from`` - ``to`` of its text that repeated passages cover, for runs whose contexts differ."""
+    distinct = runs.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "start", "count")).alias("at"))
+    wanted = distinct.select("at.doc_id", "at.text_key", F.struct("anchor", "context", "n", "at.start", "at.count").alias("run")) \
+                     .groupBy("doc_id", "text_key").agg(F.collect_list("run").alias("runs"))
+    contexts = stored(context_texts(documents, wanted, length), "contexts")
+    covered = F.struct(F.col("start").alias("from"), (F.col("start") + F.col("count") - 1 + length).alias("to"))
+    twice = contexts.filter("n > 1").select("context", F.lit(0).alias("start"), "count")
+    stretches = stored(passage_hashes(contexts.withColumn("parts", F.array(F.struct(F.lit(0).alias("start"), "count"))), length, STRETCH),
+                       "stretches")
+    groups = stretches.groupBy("anchor", "place").agg(F.sum("n").alias("total"), F.min("hash").alias("low"), F.max("hash").alias("high")) \
+                      .filter("total > 1").select("anchor", "place", (F.col("low") != F.col("high")).alias("differ"))
+    judged = stored(stretches.join(groups, ["anchor", "place"]).select("context", "start", "count", "differ"), "judged")
+    unsure = judged.filter("differ").groupBy("context").agg(F.collect_list(F.struct("start", "count")).alias("parts"))
+    single = stored(passage_hashes(contexts.join(unsure, "context"), length, 1).select("context", "start", "count", "n", "hash"), "passages")
+    again = single.groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1").select("hash")
+    return twice.unionByName(judged.filter("not differ").drop("differ")) \
+                .unionByName(single.join(again, "hash").select("context", "start", "count")).select("context", covered.alias("c")).select("context", "c.*")
+
+
+def context_texts(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """The text of each wanted context, as bytes."""
+    schema = "anchor long, context long, n long, count int, text binary"
+
+    def cut_out(batches):
+        for batch in batches:
+            rows = []
+            for text, runs in zip(batch.column("text"), batch.column("runs")):
+                data = text.as_py().encode()
+                rows += [(r["anchor"], r["context"], r["n"], r["count"], data[r["start"]:r["start"] + r["count"] - 1 + length])
+                         for r in runs.as_py()]
+            yield _batch(rows, anchor=pa.int64(), context=pa.int64(), n=pa.int64(), count=pa.int32(), text=pa.binary())
+
+    # A row that the input repeats brings its contexts once more.
+    return _with_runs(_keyed(documents), wanted, "inner").mapInArrow(cut_out, schema).dropDuplicates(["context"])
+
+
+def passage_hashes(contexts: DataFrame, length: int, stretch: int) -> DataFrame:
+    """Hashes of all stretches of ``stretch`` passages in the given ``parts`` of contexts.
+
+    ``place`` is the distance from the anchor in stretches, so equal passages lie in stretches of one place.
+    """
+    schema = "anchor long, context long, n long, place int, start int, count int, hash long"
 
     def scan(batches):
         hashes = SubstringHash()
         for batch in batches:
-            rows = []
-            for doc, key, copies, text, wanted in zip(*[batch.column(c) for c in ("doc_id", "text_key", "copies", "text", "runs")]):
-                data = np.frombuffer(text.as_py().encode(), np.uint8)
-                for run in wanted.as_py():
-                    part = data[run["start"]:run["start"] + run["count"] - 1 + length]
-                    at = np.arange(run["count"])
-                    rows.append((doc.as_py(), key.as_py(), run["start"], copies.as_py(),
-                                 hashes.of(hashes.sums(part), at, at + length).view(np.int64)))
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = [pa.int64()] * 4 + [pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             names=["doc_id", "text_key", "start", "copies", "hashes"])
-
-    texts = _with_runs(_keyed(documents), runs, "inner")
-    once = texts.groupBy("doc_id", "text_key").agg(F.count("*").alias("copies"), F.first("text").alias("text"),
-                                                   F.first("runs").alias("runs"))
-    return once.mapInArrow(scan, schema)
+            found = []
+            for anchor, context, n, text, parts in zip(*[batch.column(c) for c in ("anchor", "context", "n", "text", "parts")]):
+                data = np.frombuffer(text.as_buffer(), np.uint8)
+                sums = hashes.sums(data)
+                at = np.arange(len(data) - ANCHOR_BYTES + 1)
+                position = int(np.flatnonzero(hashes.of(sums, at, at + ANCHOR_BYTES).view(np.int64) == anchor.as_py())[0])
+                for part in parts.as_py():
+                    start = np.arange(part["start"], part["start"] + part["count"])
+                    place = (position - start) // stretch
+                    first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+                    count = np.diff(np.append(first, len(start)))
+                    begin = start[first]
+                    values = hashes.of(sums, begin, begin + count - 1 + length).view(np.int64)
+                    same = np.ones(len(first), np.int64)
+                    found.append((same * anchor.as_py(), same * context.as_py(), same * n.as_py(), place[first], begin, count, values))
+            columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 7
+            kinds = [pa.int64()] * 3 + [pa.int32()] * 3 + [pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c).cast(k) for c, k in zip(columns, kinds)],
+                                             names=["anchor", "context", "n", "place", "start", "count", "hash"])
+
+    return contexts.select("anchor", "context", "n", "text", "parts").mapInArrow(scan, schema)
+
+
+def _batch(rows: list[tuple], **kinds: pa.DataType) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], names=list(kinds))
 
 
 def _with_runs(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
