@@ -39,7 +39,7 @@ ANCHOR_BYTES = 48
 STRETCH = 16
 LOW = U64((1 << 24) - 1)
 RUNS = ("doc_id long, text_key long, anchors array<long>, contexts array<long>, "
-        "starts array<long>, counts array<int>")
+        "starts array<long>, counts array<int>, leads array<int>")
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -54,7 +54,8 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def passage_runs(data: np.ndarray, offsets: np.ndarray, length: int, hashes: SubstringHash):
-    """Runs of successive passages with one anchor: text number, anchor, context, first start, passage count.
+    """Runs of successive passages with one anchor: text number, anchor, context, first start, passage count, and
+    the distance from that start to the anchor.
 
     ``data`` may hold any number of texts. It is worked through in stretches, so
     a text of any length takes bounded memory; a run cut there counts as two.
@@ -77,7 +78,7 @@ def passage_runs(data: np.ndarray, offsets: np.ndarray, length: int, hashes: Sub
         ends = np.append(np.flatnonzero(new | ~inside), len(anchor))
         count = ends[np.searchsorted(ends, first, "right")] - first
         context = hashes.of(sums, first, first + count - 1 + length) + (anchor[first] - first).astype(U64)
-        yield text[first], short[anchor[first]], context, begin + first - offsets[text[first]], count
+        yield text[first], short[anchor[first]], context, begin + first - offsets[text[first]], count, anchor[first] - first
 
 
 def suffix_runs(documents: DataFrame, length: int) -> DataFrame:
@@ -85,7 +86,7 @@ def suffix_runs(documents: DataFrame, length: int) -> DataFrame:
     def scan(batches) -> Iterator[pa.RecordBatch]:
         hashes = SubstringHash()
         for batch in batches:
-            found = {k: [] for k in ("row", "anchors", "contexts", "starts", "counts")}
+            found = {k: [] for k in ("row", "anchors", "contexts", "starts", "counts", "leads")}
             for row, data, offsets in blocks(batch.column("text")):
                 for text, *values in passage_runs(data, offsets, length, hashes):
                     for name, column in zip(found, (text + row, *values)):
@@ -94,7 +95,7 @@ def suffix_runs(documents: DataFrame, length: int) -> DataFrame:
             limits = pa.array(np.searchsorted(row, np.arange(batch.num_rows + 1)), pa.int32())
             arrays = [pa.ListArray.from_arrays(limits, pa.array(np.concatenate(v or [np.zeros(0, U64)]).astype(U64)
                                                                 .view(np.int64)).cast(kind))
-                      for v, kind in zip(found.values(), (pa.int64(), pa.int64(), pa.int64(), pa.int32()))]
+                      for v, kind in zip(found.values(), (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), *arrays],
                                              names=["doc_id", "text_key", *found])
 
@@ -148,84 +149,100 @@ def repeated_spans(documents: DataFrame, length: int = 400, batches: int = 4) ->
         hits = family.add(runs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == k))
         found = hits if found is None else found.unionByName(hits)
     repeated = merged(found).select("anchor", "mixed")
-    single = runs.select("doc_id", "text_key", F.explode(F.arrays_zip("anchors", "contexts", "starts", "counts")).alias("r")) \
-                 .select("doc_id", "text_key", *[F.col(f"r.{c}s").alias(c) for c in ("anchor", "context", "start", "count")])
+    single = runs.select("doc_id", "text_key", F.explode(F.arrays_zip("anchors", "contexts", "starts", "counts", "leads")).alias("r")) \
+                 .select("doc_id", "text_key", *[F.col(f"r.{c}s").alias(c) for c in ("anchor", "context", "start", "count", "lead")])
     marked = stored(single.join(repeated, "anchor"), "marked")
-    whole = marked.filter("not mixed").select("doc_id", "text_key", "start", (F.col("start") + F.col("count") - 1 + length).alias("end"))
+    whole = marked.filter("not mixed").select("doc_id", "text_key", F.struct(
+        "start", (F.col("start") + F.col("count") - 1 + length).alias("end")).alias("span"))
     inside = context_spans(documents, marked.filter("mixed"), length)
     partly = marked.filter("mixed").select("doc_id", "text_key", "context", "start").join(inside, "context").select(
-        "doc_id", "text_key", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
-    return whole.unionByName(partly).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        "doc_id", "text_key", F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")).alias("span"))
+    spans = whole.unionByName(partly).groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("span")).alias("spans"))
+    return spans.withColumn("spans", joined_ranges("spans", "start", "end"))
+
+
+def joined_ranges(ranges: str, start: str, end: str) -> Column:
+    """A sorted array of ranges with those that touch or overlap made one."""
+    def add(done: Column, new: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last[start].alias(start), F.greatest(last[end], new[end]).alias(end))
+        return F.when(F.size(done) == 0, F.array(new)).when(new[start] > last[end], F.concat(done, F.array(new))) \
+                .otherwise(F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer)))
+
+    return F.aggregate(ranges, F.filter(ranges, lambda x: F.lit(False)), add)
 
 
 def context_spans(documents: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """``context`` and the ranges ``from`` - ``to`` of its text that repeated passages cover, for runs whose contexts differ."""
-    distinct = runs.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "start", "count")).alias("at"))
-    wanted = distinct.select("at.doc_id", "at.text_key", F.struct("anchor", "context", "n", "at.start", "at.count").alias("run")) \
+    distinct = runs.groupBy("context").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "start", "count", "lead")).alias("at"))
+    wanted = distinct.select("at.doc_id", "at.text_key", F.struct("context", "n", "at.start", "at.count", "at.lead").alias("run")) \
                      .groupBy("doc_id", "text_key").agg(F.collect_list("run").alias("runs"))
     contexts = stored(context_texts(documents, wanted, length), "contexts")
     covered = F.struct(F.col("start").alias("from"), (F.col("start") + F.col("count") - 1 + length).alias("to"))
     twice = contexts.filter("n > 1").select("context", F.lit(0).alias("start"), "count")
     stretches = stored(passage_hashes(contexts.withColumn("parts", F.array(F.struct(F.lit(0).alias("start"), "count"))), length, STRETCH),
                        "stretches")
-    groups = stretches.groupBy("anchor", "place").agg(F.sum("n").alias("total"), F.min("hash").alias("low"), F.max("hash").alias("high")) \
-                      .filter("total > 1").select("anchor", "place", (F.col("low") != F.col("high")).alias("differ"))
-    judged = stored(stretches.join(groups, ["anchor", "place"]).select("context", "start", "count", "differ"), "judged")
+    # No passage of a stretch is repeated unless the core that they share is, and all are if the whole stretch is.
+    groups = stretches.groupBy("core").agg(F.sum("n").alias("total"), F.min("hash").alias("low"), F.max("hash").alias("high")) \
+                      .filter("total > 1").select("core", (F.col("low") != F.col("high")).alias("differ"))
+    judged = stored(stretches.join(groups, "core").select("context", "start", "count", "differ"), "judged")
     unsure = judged.filter("differ").groupBy("context").agg(F.collect_list(F.struct("start", "count")).alias("parts"))
-    single = stored(passage_hashes(contexts.join(unsure, "context"), length, 1).select("context", "start", "count", "n", "hash"), "passages")
+    single = stored(passage_hashes(contexts.join(unsure, "context"), length, 1).drop("core"), "passages")
     again = single.groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1").select("hash")
-    return twice.unionByName(judged.filter("not differ").drop("differ")) \
-                .unionByName(single.join(again, "hash").select("context", "start", "count")).select("context", covered.alias("c")).select("context", "c.*")
+    found = twice.unionByName(judged.filter("not differ").drop("differ")) \
+                 .unionByName(single.join(again, "hash").select("context", "start", "count"))
+    ranges = found.groupBy("context").agg(F.array_sort(F.collect_set(covered)).alias("ranges"))
+    return ranges.select("context", F.inline(joined_ranges("ranges", "from", "to")))
 
 
 def context_texts(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The text of each wanted context, as bytes."""
-    schema = "anchor long, context long, n long, count int, text binary"
+    schema = "context long, n long, count int, lead int, text binary"
 
     def cut_out(batches):
         for batch in batches:
             rows = []
             for text, runs in zip(batch.column("text"), batch.column("runs")):
                 data = text.as_py().encode()
-                rows += [(r["anchor"], r["context"], r["n"], r["count"], data[r["start"]:r["start"] + r["count"] - 1 + length])
+                rows += [(r["context"], r["n"], r["count"], r["lead"], data[r["start"]:r["start"] + r["count"] - 1 + length])
                          for r in runs.as_py()]
-            yield _batch(rows, anchor=pa.int64(), context=pa.int64(), n=pa.int64(), count=pa.int32(), text=pa.binary())
+            yield _batch(rows, context=pa.int64(), n=pa.int64(), count=pa.int32(), lead=pa.int32(), text=pa.binary())
 
-    # A row that the input repeats brings its contexts once more.
-    return _with_runs(_keyed(documents), wanted, "inner").mapInArrow(cut_out, schema).dropDuplicates(["context"])
+    # A row that the input repeats brings its contexts once more; they count as repeated already.
+    return _with_runs(_keyed(documents), wanted, "inner").mapInArrow(cut_out, schema)
 
 
 def passage_hashes(contexts: DataFrame, length: int, stretch: int) -> DataFrame:
     """Hashes of all stretches of ``stretch`` passages in the given ``parts`` of contexts.
 
-    ``place`` is the distance from the anchor in stretches, so equal passages lie in stretches of one place.
+    Stretches are laid out from the anchor, so equal passages lie in stretches at
+    equal distances. ``core`` is the hash of that distance and of the text that
+    all passages of a full stretch have in common.
     """
-    schema = "anchor long, context long, n long, place int, start int, count int, hash long"
+    schema = "context long, n long, start int, count int, hash long, core long"
 
     def scan(batches):
         hashes = SubstringHash()
         for batch in batches:
             found = []
-            for anchor, context, n, text, parts in zip(*[batch.column(c) for c in ("anchor", "context", "n", "text", "parts")]):
-                data = np.frombuffer(text.as_buffer(), np.uint8)
-                sums = hashes.sums(data)
-                at = np.arange(len(data) - ANCHOR_BYTES + 1)
-                position = int(np.flatnonzero(hashes.of(sums, at, at + ANCHOR_BYTES).view(np.int64) == anchor.as_py())[0])
+            for context, n, lead, text, parts in zip(*[batch.column(c) for c in ("context", "n", "lead", "text", "parts")]):
+                sums, lead = hashes.sums(np.frombuffer(text.as_buffer(), np.uint8)), lead.as_py()
                 for part in parts.as_py():
                     start = np.arange(part["start"], part["start"] + part["count"])
-                    place = (position - start) // stretch
+                    place = (lead - start) // stretch
                     first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-                    count = np.diff(np.append(first, len(start)))
-                    begin = start[first]
-                    values = hashes.of(sums, begin, begin + count - 1 + length).view(np.int64)
+                    count, begin, place = np.diff(np.append(first, len(start))), start[first], place[first]
+                    last = lead - place * stretch
+                    core = hashes.of(sums, last, last - stretch + 1 + length) + place.astype(U64)
                     same = np.ones(len(first), np.int64)
-                    found.append((same * anchor.as_py(), same * context.as_py(), same * n.as_py(), place[first], begin, count, values))
-            columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 7
-            kinds = [pa.int64()] * 3 + [pa.int32()] * 3 + [pa.int64()]
+                    found.append((same * context.as_py(), same * n.as_py(), begin, count,
+                                  hashes.of(sums, begin, begin + count - 1 + length).view(np.int64), core.view(np.int64)))
+            columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 6
+            kinds = [pa.int64()] * 2 + [pa.int32()] * 2 + [pa.int64()] * 2
             yield pa.RecordBatch.from_arrays([pa.array(c).cast(k) for c, k in zip(columns, kinds)],
-                                             names=["anchor", "context", "n", "place", "start", "count", "hash"])
+                                             names=["context", "n", "start", "count", "hash", "core"])
 
-    return contexts.select("anchor", "context", "n", "text", "parts").mapInArrow(scan, schema)
+    return contexts.select("context", "n", "lead", "text", "parts").mapInArrow(scan, schema)
 
 
 def _batch(rows: list[tuple], **kinds: pa.DataType) -> pa.RecordBatch:
