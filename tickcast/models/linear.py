@@ -40,7 +40,7 @@ def expand(X: np.ndarray, terms: list[tuple[int, ...]]) -> np.ndarray:
 
 
 class PolyRidgeModel:
-    """Cubic polynomial features of standardised inputs, then ridge with a free intercept.
+    """Standardised cubic polynomial features, then ridge with a free intercept.
 
     Solved in dual form (an ``n x n`` system) when terms outnumber rows.
     """
@@ -50,9 +50,10 @@ class PolyRidgeModel:
         self.degree = degree
 
     def fit(self, X: np.ndarray, y: np.ndarray) -> "PolyRidgeModel":
-        self.scaler_ = Standardiser().fit(X)
         self.terms_ = polynomial_terms(X.shape[1], self.degree)
-        P = expand(self.scaler_.transform(X), self.terms_)
+        P = expand(X, self.terms_)
+        self.scaler_ = Standardiser().fit(P)
+        P = self.scaler_.transform(P)
         mp, my = P.mean(axis=0), y.mean()
         Pc, yc = P - mp, y - my
         n, p = Pc.shape
@@ -65,4 +66,4 @@ class PolyRidgeModel:
         return self
 
     def predict(self, X: np.ndarray) -> np.ndarray:
-        return self.intercept_ + expand(self.scaler_.transform(X), self.terms_) @ self.coef_
+        return self.intercept_ + self.scaler_.transform(expand(X, self.terms_)) @ self.coef_

@@ -196,7 +196,7 @@ def forecast_paths(features: DataFrame, as_of_dates: Sequence[dt.date], window_d
     when the window has no complete training row or a prediction is not finite.
     """
     fn = series_forecaster(as_of_dates, window_days, horizon, estimator,
-                           min_lag=(LEVEL_LAGS if level else RETURN_LAGS) + 1, level=level,
+                           min_lag=LEVEL_LAGS if level else RETURN_LAGS + 1, level=level,
                            train_through_as_of=train_through_as_of, warm_start=warm_start)
     return features.select(*GROUP_COLUMNS).groupBy(*key).applyInPandas(fn, PATH_SCHEMA)
 

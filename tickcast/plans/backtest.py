@@ -19,31 +19,39 @@ from tickcast.config import RunSettings
 from tickcast.operators.store import scores_to_store_rows
 from tickcast.plans.scoring import days_of, ridge_scores
 from tickcast.plans.store import upsert_scores
-from tickcast.sources.tables import Tables
+from tickcast.sources.tables import Tables, read_if_present
 
 JOURNAL_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
     T.StructField("exchange", T.StringType()),
     T.StructField("index_name", T.StringType()),
+    T.StructField("code", T.StringType()),
+    T.StructField("horizons", T.StringType()),
+    T.StructField("months", T.IntegerType()),
     T.StructField("as_of", T.DateType()),
     T.StructField("completed_at", T.TimestampType()),
 ])
 
 
 def completed_dates(spark: SparkSession, journal_path: str, settings: RunSettings) -> set[dt.date]:
-    """As-of dates of this run's model, exchange and index already fully saved.
+    """As-of dates that a run with these settings has already saved in full.
+
+    A run for one code, or with other horizons or months, completes no date for any other run.
 
     The journal holds one row per completed date, so this is a small set.
     """
-    from pyspark.errors import AnalysisException
-
-    try:
-        j = spark.read.schema(JOURNAL_SCHEMA).parquet(journal_path)
-        rows = j.filter((F.col("model") == settings.model) & (F.col("exchange") == settings.exchange)
-                        & (F.col("index_name") == settings.index_name)).select("as_of").distinct().collect()
-    except AnalysisException:
+    journal = read_if_present(spark, journal_path, JOURNAL_SCHEMA)
+    if journal is None:
         return set()
-    return {r.as_of for r in rows}
+    for name, value in run_scope(settings).items():
+        journal = journal.filter(F.col(name).eqNullSafe(F.lit(value)))
+    return {r.as_of for r in journal.select("as_of").distinct().collect()}
+
+
+def run_scope(settings: RunSettings) -> dict:
+    """What a journaled date is complete for."""
+    return {"model": settings.model, "exchange": settings.exchange, "index_name": settings.index_name,
+            "code": settings.code, "horizons": ",".join(map(str, settings.horizons)), "months": settings.months}
 
 
 def _blocks(days: list[dt.date], size: int) -> list[list[dt.date]]:
@@ -68,10 +76,11 @@ def save_block(spark: SparkSession, tables: Tables, settings: RunSettings, days:
                     inflation_type=settings.inflation_type, inflation_fill=settings.inflation_fill)
     stamp = updated_at if updated_at is not None else F.current_timestamp()
     rows = scores_to_store_rows(ridge_scores(tables, s), stamp)
-    upsert_scores(spark, rows, store_path, replace_slices=True)
+    scope = ["exchange", "index_name", "model", "as_of", *(["code"] if s.code else [])]
+    upsert_scores(spark, rows, store_path, replace=scope)
     journal = spark.createDataFrame(
-        [(s.model, s.exchange, s.index_name, d) for d in days],
-        "model string, exchange string, index_name string, as_of date",
+        [(*run_scope(s).values(), d) for d in days],
+        "model string, exchange string, index_name string, code string, horizons string, months int, as_of date",
     ).withColumn("completed_at", F.current_timestamp())
     journal.write.mode("append").parquet(journal_path)
 
@@ -83,6 +92,8 @@ def run_walk_forward(spark: SparkSession, tables: Tables, settings: RunSettings,
     ``max_blocks`` stops after that many blocks (a bounded run that a later
     call resumes).
     """
+    if settings.model != "ridge":
+        raise ValueError(f"the saved backtest scores with ridge only, not {settings.model!r}")
     done = completed_dates(spark, journal_path, settings)
     todo = [d for d in days_of(settings) if d not in done]
     scored = []

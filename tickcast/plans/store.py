@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tickcast.operators.store import STORE_COLUMNS, flatten_periods, latest_per_
 from tickcast.plans import standard
 from tickcast.plans.scoring import active_universe
 from tickcast.sources.schemas import FORECAST_KEY, FORECAST_SCORES
-from tickcast.sources.tables import Tables
+from tickcast.sources.tables import Tables, read_if_present
 
 STORE_PARTITION = "as_of"
 
@@ -64,7 +65,7 @@ def missing_forecasts(spark: SparkSession, base_dir: str, exchange: str = standa
 
 
 def upsert_scores(spark: SparkSession, batch: DataFrame, store_path: str, staging_root: str | None = None,
-                  replace_slices: bool = False) -> None:
+                  replace: Sequence[str] = ()) -> None:
     """Merge ``batch`` (one row per key) into the Parquet store at ``store_path``.
 
     Only the store partitions (as-of dates) the batch touches are read and
@@ -72,20 +73,22 @@ def upsert_scores(spark: SparkSession, batch: DataFrame, store_path: str, stagin
     (under the shared checkpoint folder by default), then moved into the store
     with a dynamic partition overwrite, so a failure while merging leaves the
     store as it was. This assumes a single writer per store.
+
+    With ``replace``, every stored row that agrees with some row of the batch in
+    these columns goes, even if the batch has no row of its key; all others stay.
     """
     from tickcast.session import shared_dir
 
     batch = batch.select(*STORE_COLUMNS)
     staging = os.path.join(staging_root or shared_dir(spark), f"upsert-{uuid.uuid4().hex[:12]}")
-    old = _read_store(spark, store_path)
+    old = read_if_present(spark, store_path, FORECAST_SCORES)
     if old is not None:
         # Only the partitions the batch touches; the semi join on the partition
         # column lets dynamic partition pruning skip the others at scan time.
         touched = batch.select(STORE_PARTITION).distinct()
         old = old.join(F.broadcast(touched), STORE_PARTITION, "left_semi")
-        if replace_slices:
-            slices = batch.select("model", STORE_PARTITION).distinct()
-            old = old.join(F.broadcast(slices), ["model", STORE_PARTITION], "left_anti").select(*STORE_COLUMNS)
+        if replace:
+            old = old.join(batch.select(*replace).distinct(), list(replace), "left_anti").select(*STORE_COLUMNS)
         merged = merge_by_key(old, batch)
     else:
         merged = batch
@@ -101,18 +104,6 @@ def compact_store(spark: SparkSession, store_path: str, out_path: str) -> None:
     latest_per_key(store).write.mode("overwrite").partitionBy(STORE_PARTITION).parquet(out_path)
 
 
-def _read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table at ``path``, or None when nothing has been saved there yet."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        df = spark.read.schema(FORECAST_SCORES).parquet(path)
-        df.limit(0).collect()
-        return df
-    except AnalysisException:
-        return None
-
-
 def merged_store(store: DataFrame, batch: DataFrame) -> DataFrame:
     """The store after merging ``batch`` into it, as a DataFrame (no write)."""
     return merge_by_key(store.select(*STORE_COLUMNS), batch.select(*STORE_COLUMNS), FORECAST_KEY)

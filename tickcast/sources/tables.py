@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickcast.sources.schemas import TABLES
 
@@ -27,6 +29,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     return spark.read.format(fmt).schema(TABLES[name]).load(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written yet; any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class Tables:
     """Lazy accessor for the tables of one folder: ``Tables(spark, d).security_prices``."""
 

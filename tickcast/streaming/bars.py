@@ -21,7 +21,8 @@ from tickcast.operators import candles as co
 from tickcast.operators.bars import PRICE_COLUMNS, SECURITY_KEY, failure_reason, usable_condition, valid_condition
 from tickcast.operators.quality import FLAG_NAMES, REPORT_COLUMNS, row_flags
 from tickcast.sources.schemas import SECURITY_PRICES
-from tickcast.streaming.tables import read_or_none, upsert_keyed, write_epoch
+from tickcast.sources.tables import read_if_present
+from tickcast.streaming.tables import upsert_keyed, write_epoch
 
 CLEAN_COLUMNS = ["row_id", "exchange", "code", "isin", "date", "open", "high", "low", "close", "volume"]
 BAR_KEY = [*SECURITY_KEY, "date"]
@@ -121,7 +122,7 @@ def read_clean_bars(spark: SparkSession, paths: StreamPaths, require_order: bool
 
     schema = T.StructType([f for f in SECURITY_PRICES.fields if f.name in CLEAN_COLUMNS]
                           + [T.StructField("month", T.DateType()), T.StructField("bucket", T.IntegerType())])
-    df = read_or_none(spark, paths.table(bar_table(require_order)), schema)
+    df = read_if_present(spark, paths.table(bar_table(require_order)), schema)
     return df.select(*CLEAN_COLUMNS) if df is not None else None
 
 

@@ -36,13 +36,12 @@ def realised_hook(paths: StreamPaths, index_levels: DataFrame, exchange: str, in
                   start: dt.date, end: dt.date, horizons=(5, 10, 30)):
     """Recompute the realised rows of every security with a changed bar; upsert by code, date, period."""
     table = paths.table("realised_scores")
-    hi = end + dt.timedelta(days=max(horizons))
     idx = clean_index_bars(index_levels.filter(
-        (F.col("exchange") == exchange) & (F.col("index_name") == index_name) & (F.col("date") <= date_lit(hi))))
+        (F.col("exchange") == exchange) & (F.col("index_name") == index_name)))
 
     def hook(changed: DataFrame, epoch_id: int, spark: SparkSession) -> None:
         codes = changed.filter(F.col("exchange") == exchange).select("exchange", "code").distinct()
-        bars = read_clean_bars(spark, paths, require_order=False).filter(F.col("date") <= date_lit(hi))
+        bars = read_clean_bars(spark, paths, require_order=False)
         bars = bars.join(codes, ["exchange", "code"], "left_semi")
         rows = realised_scores(bars, idx, start, end, horizons, index_name).withColumn("bucket", code_bucket())
         upsert_keyed(spark, rows, table, REALISED_KEY, ["as_of", "bucket"], paths.staging)

@@ -15,18 +15,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-
-def read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(0).collect()
-        return df
-    except AnalysisException:
-        return None
+from tickcast.sources.tables import read_if_present
 
 
 def upsert_keyed(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[str],
@@ -37,7 +27,7 @@ def upsert_keyed(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[
     """
     key, parts = list(key), list(partition_by)
     schema = rows.schema
-    old = read_or_none(spark, path, schema)
+    old = read_if_present(spark, path, schema)
     if old is not None:
         touched = rows.select(*parts).distinct()
         old = old.join(F.broadcast(touched), parts, "left_semi").select(*rows.columns)
