@@ -57,5 +57,5 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     before them nor depend on executors that may be gone by then.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
