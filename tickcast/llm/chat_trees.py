@@ -34,11 +34,13 @@ def unescaped(text: Column) -> Column:
 def linear_replies(turns: DataFrame) -> DataFrame:
     """Messages of plain conversations, ``turns(conv_id, turn, role, text)``, each replying to the one before.
 
-    Turns are in order of ``turn``, null first, then role and text; a null role or text is empty.
+    Turns are in order of ``turn``, null first, then role and a hash of the text,
+    so that the order can be found without the texts; a null role or text is empty.
     """
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text_hash")
     rows = turns.select(F.col("conv_id").cast("long"), "turn", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")])
-    return rows.withColumn("message_id", F.row_number().over(order).cast("long")) \
+    return rows.withColumn("text_hash", F.xxhash64("text")) \
+               .withColumn("message_id", F.row_number().over(order).cast("long")) \
                .withColumn("parent_id", F.when(F.col("message_id") > 1, F.col("message_id") - 1)) \
                .select("conv_id", "message_id", "parent_id", "role", "text", F.lit(0.0).alias("score"))
 
@@ -50,7 +52,7 @@ def best_paths(messages: DataFrame, most: int = 1) -> DataFrame:
     as 0. A parent that is missing makes its reply a root. Messages whose
     replies run in a circle belong to no path.
     """
-    ids = messages.select("conv_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
+    ids = stored(messages.select("conv_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")), "replies")
     parents = ids.select("conv_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("there"))
     state = ids.join(parents, ["conv_id", "parent_id"], "left").select(
         "conv_id", "message_id", F.when(F.col("there"), F.col("parent_id")).alias("up"), F.lit(1).alias("depth"), F.col("score").alias("total"))
@@ -73,8 +75,9 @@ def best_paths(messages: DataFrame, most: int = 1) -> DataFrame:
     rooted = state.filter("up is null")
     paths = rooted.join(leaves, ["conv_id", "message_id"]).withColumn("path", F.row_number().over(rank)) \
                   .filter(F.col("path") <= most).select("conv_id", "path", "message_id")
-    for jump in jumps:
-        paths = paths.unionByName(paths.join(jump, ["conv_id", "message_id"]).select("conv_id", "path", F.col("up").alias("message_id")))
+    for jump in jumps:  # each doubles the part of a path that is known, from its leaf upwards
+        both = F.array_compact(F.array("message_id", "up"))
+        paths = paths.join(jump, ["conv_id", "message_id"], "left").select("conv_id", "path", F.explode(both).alias("message_id"))
     return paths.join(rooted.select("conv_id", "message_id", "depth"), ["conv_id", "message_id"])
 
 
@@ -84,7 +87,24 @@ def formatted_paths(messages: DataFrame, most: int = 1) -> DataFrame:
     A span holds the first character (from 1) and the length of what the model
     is to learn to write: the escaped text of each assistant turn.
     """
-    rows = best_paths(messages, most).join(messages.select("conv_id", "message_id", "role", "text"), ["conv_id", "message_id"])
+    chosen = stored(best_paths(messages, most), "paths")
+    # Only messages on a chosen path are brought together, so that a tree of any size can be read.
+    used = messages.join(chosen.select("conv_id", "message_id").distinct(), ["conv_id", "message_id"], "left_semi")
+    return path_texts(used, chosen)
+
+
+def path_texts(messages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The formatted text of each path in ``chosen``, given exactly the messages that are on one of them.
+
+    The texts are dealt by conversation once; which of them a path takes is told by their places in order of the id.
+    """
+    place = F.dense_rank().over(Window.partitionBy("conv_id").orderBy("message_id"))
+    steps = chosen.withColumn("place", place).groupBy("conv_id").agg(F.collect_list(F.struct("path", "depth", "place")).alias("steps"))
+    texts = messages.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("message_id", "role", "text"))).alias("texts"))
+    turn = F.transform("steps", lambda s: F.struct(s["path"].alias("path"), s["depth"].alias("depth"),
+                                                   F.element_at("texts", s["place"]).alias("message")))
+    rows = texts.join(steps, "conv_id").select("conv_id", F.inline(turn)) \
+                .select("conv_id", "path", "depth", "message.role", "message.text")
     head = F.concat(F.lit(OPEN), escaped(F.col("role")), F.lit(CLOSE))
     rows = rows.withColumn("head", head).withColumn("body", escaped(F.col("text"))) \
                .withColumn("piece", F.concat("head", "body", F.lit(END)))
@@ -114,4 +134,6 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
     Turns without a ``conv_id`` belong to no conversation and are left out.
     """
-    return read_back(formatted_paths(stored(linear_replies(turns), "messages")))
+    messages = linear_replies(turns)
+    # All messages of a plain conversation are on its one path.
+    return read_back(path_texts(messages, stored(best_paths(messages), "paths")))
