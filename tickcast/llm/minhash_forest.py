@@ -193,7 +193,8 @@ def shingle_sets(documents: DataFrame, wanted: DataFrame, shingle_size: int) ->
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(values, pa.binary())],
                                              names=["set_key", "shingles"])
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted.select("doc_id").distinct(), "doc_id")
+    # The wanted ids grow with the documents, so they are joined by a shuffle at every size and never broadcast.
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted.select("doc_id").distinct().hint("merge"), "doc_id")
     found = texts.select("text").mapInArrow(collect, "set_key binary, shingles binary")
     return found.join(wanted.select("set_key").distinct(), "set_key", "left_semi").dropDuplicates(["set_key"])
 
