@@ -179,6 +179,19 @@ def test_best_path_of_a_reply_tree(spark):
     assert [r.message_id for r in path] == [1, 3, 5]
 
 
+def test_branches_of_a_long_thread_are_formatted_whole(spark):
+    """Made-up messages: a thread of 21, and a reply to its third message that ranks lower."""
+    thread = [(7, i, i - 1 if i > 1 else None, ("user", "assistant")[i % 2], f"t{i}", 1.0) for i in range(1, 22)]
+    messages = spark.createDataFrame([*thread, (7, 30, 3, "assistant", "other", -9.0)],
+                                     "conv_id long, message_id long, parent_id long, role string, text string, score double")
+    found = chat_trees.formatted_paths(messages, most=2).orderBy("path").collect()
+    paths = [thread, [*thread[:3], (7, 30, 3, "assistant", "other", -9.0)]]
+    assert [r.formatted for r in found] == ["".join(f"<|{m[3]}|>{m[4]}<|end|>" for m in path) for path in paths]
+    for row, path in zip(found, paths):
+        learnt = [row.formatted[s.start - 1:s.start - 1 + s.length] for s in row.loss_spans]
+        assert learnt == [m[4] for m in path if m[3] == "assistant"]
+
+
 def test_page_text_drops_marked_and_shared_lines(spark):
     article = "<nav>Menu</nav><article><h1>T &amp; t</h1><p>a <b>b</b><br>c<p>d<div class='x-comments'><p>no</div></article><footer>f"
     plain = "<div>Site line</div><p>{}</p><div>More below</div>"

@@ -10,6 +10,8 @@ inside it keeps it apart from the template's own, and can be taken out again.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,9 +77,12 @@ def best_paths(messages: DataFrame, most: int = 1) -> DataFrame:
     rooted = state.filter("up is null")
     paths = rooted.join(leaves, ["conv_id", "message_id"]).withColumn("path", F.row_number().over(rank)) \
                   .filter(F.col("path") <= most).select("conv_id", "path", "message_id")
-    for jump in jumps:  # each doubles the part of a path that is known, from its leaf upwards
-        both = F.array_compact(F.array("message_id", "up"))
-        paths = paths.join(jump, ["conv_id", "message_id"], "left").select("conv_id", "path", F.explode(both).alias("message_id"))
+    # The widest jump first: each message of a path is then reached once, and no turn repeats those known before.
+    found = [stored(paths, "path-part")]
+    for jump in reversed(jumps):
+        known = reduce(DataFrame.unionByName, found)
+        found.append(stored(known.join(jump, ["conv_id", "message_id"]).select("conv_id", "path", F.col("up").alias("message_id")), "path-part"))
+    paths = reduce(DataFrame.unionByName, found)
     return paths.join(rooted.select("conv_id", "message_id", "depth"), ["conv_id", "message_id"])
 
 
