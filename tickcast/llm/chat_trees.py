@@ -62,19 +62,23 @@ def best_paths(messages: DataFrame, most: int = 1) -> DataFrame:
         ids.select("conv_id", F.col("parent_id").alias("message_id")), ["conv_id", "message_id"], "left_anti")
     jumps = []
     state = stored(state, "replies")
-    open_ends = state.filter("up is not null").count()
+    # Messages that have reached their root are done; only the others are joined again.
+    done, still = [state.filter("up is null")], state.filter("up is not null")
+    open_ends = still.count()
     while open_ends:
-        jumps.append(state.filter("up is not null").select("conv_id", "message_id", "up"))
-        above = state.select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"),
-                             F.col("total").alias("plus"))
-        state = stored(state.join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "message_id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("plus", F.lit(0.0))).alias("total")), "replies")
-        before, open_ends = open_ends, state.filter("up is not null").count()
+        jumps.append(still.select("conv_id", "message_id", "up"))
+        above = reduce(DataFrame.unionByName, [*done, still]).select(
+            "conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("total").alias("plus"))
+        state = stored(still.join(above, ["conv_id", "up"]).select(
+            "conv_id", "message_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("plus")).alias("total")), "replies")
+        done.append(state.filter("up is null"))
+        still = state.filter("up is not null")
+        before, open_ends = open_ends, still.count()
         if open_ends == before:
             break  # only circles are left
     rank = Window.partitionBy("conv_id").orderBy(F.desc(F.col("total") / F.col("depth")), F.desc("depth"), "message_id")
-    rooted = state.filter("up is null")
+    rooted = reduce(DataFrame.unionByName, done)
     paths = rooted.join(leaves, ["conv_id", "message_id"]).withColumn("path", F.row_number().over(rank)) \
                   .filter(F.col("path") <= most).select("conv_id", "path", "message_id")
     # The widest jump first: each message of a path is then reached once, and no turn repeats those known before.
