@@ -90,6 +90,37 @@ def test_near_duplicate_groups_equal_all_pairs(documents, texts):
         assert (row.n_shingles, row.component_id, row.kept) == (len(sets[row.doc_id]), root[row.doc_id], root[row.doc_id] == row.doc_id)
 
 
+def test_separately_edited_copies_join_their_original(spark):
+    rng = random.Random(3)
+    original = prose(rng, 300).split()
+    copies = [[*original] for _ in range(1000)]
+    for copy in copies:
+        for place in rng.sample(range(1, 299), 14):
+            copy[place] = prose(rng, 1, "uvwxyz") + "-"
+    rows = [(i, " ".join(t)) for i, t in enumerate([original, *copies])]
+    found = minhash_forest.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle_size=2).collect()
+    assert sum(r.component_id == 0 for r in found) == 1001
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_linking_pairs_connect_what_all_pairs_connect(percent):
+    rng = np.random.default_rng(6)
+    sets = [np.unique(rng.integers(0, 60, rng.integers(1, 40)) + 100 * (i % 3)).astype(np.uint64) for i in range(90)]
+    sets += [np.union1d(s[1:], [np.uint64(999)]) for s in sets]
+
+    def roots(links):
+        root = list(range(len(sets)))
+        for a, b in links:
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+        return root
+
+    similar = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+               if 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b))]
+    found = minhash_forest.linking_pairs(sets, np.arange(len(sets)), percent)
+    assert set(found) <= {*similar, *[(b, a) for a, b in similar]} and roots(found) == roots(similar)
+
+
 def test_mixture_meets_its_targets(documents):
     rows = source_mix.mixture(documents).collect()
     total = sum(r["size"] for r in rows)

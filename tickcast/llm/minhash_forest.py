@@ -11,6 +11,10 @@ The orders are range-partitioned with ties broken by the document, so no value
 that many documents share can crowd one task, and documents on either side of
 a partition border are compared in a second, small pass. Candidates only lead
 to a link if their full shingle sets are similar enough.
+
+A region may hold more documents than each is compared with. Its candidates
+still chain all of it into one *family*, linked or not, so every family that is
+larger than the reach and not yet one group has all its sets compared exactly.
 """
 
 from __future__ import annotations
@@ -44,6 +48,9 @@ class Forest:
     reach: int = 4
 
 
+#: Shingle sets of a large family are compared in pairs of parts of about this many bytes.
+PART_BYTES = 16 << 20
+
 SIGNATURES = "doc_id long, n_shingles long, set_key binary, orders array<binary>"
 PAIRS = "a binary, b binary, a_doc long, b_doc long, place int, set_key binary, doc_id long, signature binary"
 
@@ -183,6 +190,69 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "a_set", "b_set").mapInArrow(compare, "a binary, b binary")
 
 
+def linking_pairs(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of similar ``sets`` that join all ``groups`` which any similar pair connects.
+
+    Every two sets of different groups are compared, unless links found before
+    have joined them. The set whose shingles are the most common comes first,
+    since an original is more like its copies than they are like one another.
+    """
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    sizes = np.array([len(sets[i]) for i in order])
+    _, shingles, counts = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    group = np.unique(groups[order], return_inverse=True)[1]
+    links, marked = [], np.zeros(len(counts), bool)
+
+    def link(i: int, largest: int | None) -> None:
+        low = np.searchsorted(100 * sizes, percent * sizes[i])
+        high = np.searchsorted(percent * sizes, 100 * sizes[i], "right")
+        own = shingles[bounds[i]:bounds[i + 1]]
+        marked[own] = True
+        common = np.add.reduceat(marked[shingles[bounds[low]:bounds[high]]], bounds[low:high] - bounds[low], dtype=np.int64)
+        marked[own] = False
+        similar = low + np.flatnonzero(100 * common >= percent * (sizes[low:high] + sizes[i] - common))
+        joined, first = np.unique(group[similar], return_index=True)
+        links.extend((int(order[i]), int(order[similar[k]])) for g, k in zip(joined, first) if g != group[i])
+        group[np.isin(group, joined)] = largest if largest in joined else group[i]
+
+    central = np.argsort(-np.add.reduceat(counts[shingles], bounds[:-1]) / sizes, kind="stable")
+    link(central[0], None)
+    largest = int(np.bincount(group).argmax())
+    for i in central[1:]:
+        if group[i] != largest:
+            link(i, largest)
+    return links
+
+
+def family_links(pairs: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, reach: int,
+                 part_bytes: int = PART_BYTES) -> DataFrame:
+    """Links that are still missing between the ``groups(node, root)`` of families with more sets than the reach.
+
+    A family is what the candidate ``pairs`` connect, whether or not they were
+    confirmed. Large families are dealt to tasks by pairs of their parts.
+    """
+    apart = pairs.select("a", "b").join(groups.toDF("a", "a_root"), "a", "left").join(groups.toDF("b", "b_root"), "b", "left") \
+                 .select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b"))
+    families = connected_groups(apart).toDF("root", "family")
+    members = stored(sets.select("set_key", F.octet_length("shingles").alias("bytes")).join(groups.toDF("set_key", "root"), "set_key", "left")
+                     .withColumn("root", F.coalesce("root", "set_key")).join(families, "root"), "members")
+    parts = members.groupBy("family").agg(F.count("*").alias("n"), F.ceil(F.sum("bytes") / part_bytes).alias("parts")) \
+                   .filter(F.col("n") > reach + 1).drop("n")
+    part, other = F.pmod(F.xxhash64("set_key"), "parts"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = members.join(parts, "family").select("set_key", "root", "family", "parts", part.alias("part"), other.alias("other")) \
+                   .filter("parts = 1 or part <> other") \
+                   .select("set_key", "root", "family", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        keys = rows.column("set_key").to_pylist()
+        found = linking_pairs([np.frombuffer(x.as_buffer(), U64) for x in rows.column("shingles")],
+                              np.array([r.hex() for r in rows.column("root").to_pylist()]), percent)
+        return pa.table({"a": pa.array([keys[i] for i, _ in found], pa.binary()), "b": pa.array([keys[j] for _, j in found], pa.binary())})
+
+    return dealt.join(sets, "set_key").groupBy("family", "i", "j").applyInArrow(compare, "a binary, b binary")
+
+
 def shingle_sets(documents: DataFrame, wanted: DataFrame, shingle_size: int) -> DataFrame:
     """``set_key`` and packed ``shingles`` of the sets in ``wanted(doc_id, set_key)``, each once."""
     def collect(batches):
@@ -223,6 +293,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_size: int = 5, percent:
     rest = pairs.filter("place > 0").join(groups.toDF("a", "a_root"), "a", "left").join(groups.toDF("b", "b_root"), "b", "left") \
                 .filter(~F.coalesce("a_root", "a").eqNullSafe(F.coalesce("b_root", "b")))
     groups = stored(connected_groups(links.unionByName(confirmed(rest, sets, percent))), "groups")
+    missing = stored(family_links(pairs, groups, sets, percent, forest.reach), "missing")
+    if not missing.isEmpty():
+        groups = stored(connected_groups(groups.toDF("a", "b").unionByName(missing)), "groups")
     rooted = signed.select("doc_id", "n_shingles", "set_key").join(groups.toDF("set_key", "root"), "set_key", "left") \
                    .withColumn("root", F.coalesce("root", "set_key"))
     least = rooted.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")) \
