@@ -102,6 +102,17 @@ def test_separately_edited_copies_join_their_original(spark):
     assert sum(r.component_id == 0 for r in found) == 1001
 
 
+def test_first_of_groups_judges_each_text_that_shares_an_id_or_has_none(spark):
+    rng = random.Random(8)
+    a, b, c, d, e = (prose(rng, 80) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b + " end"), (1, c), (2, c + " end"), (2, d), (2, e), (2, e), (2, " "), (None, None)]
+    left = minhash_forest.first_of_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    ends = [r for r in left if r.text in (b, b + " end")]
+    assert len(ends) == 1 and ends[0].doc_id is None
+    others = [(None, a), (1, c), (2, d), (2, e), (2, " "), (None, None)]
+    assert sorted(map(str, map(tuple, (r for r in left if r not in ends)))) == sorted(map(str, others))
+
+
 @pytest.mark.parametrize("percent", [50, 80])
 def test_linking_pairs_connect_what_all_pairs_connect(percent):
     rng = np.random.default_rng(6)

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.llm.links import connected_groups
@@ -51,7 +51,7 @@ class Forest:
 #: Shingle sets of a large family are compared in pairs of parts of about this many bytes.
 PART_BYTES = 16 << 20
 
-SIGNATURES = "doc_id long, n_shingles long, set_key binary, orders array<binary>"
+SIGNATURES = "doc_id long, text_key binary, n_shingles long, set_key binary, orders array<binary>"
 PAIRS = "a binary, b binary, a_doc long, b_doc long, place int, set_key binary, doc_id long, signature binary"
 
 
@@ -79,8 +79,13 @@ def set_key(shingles: np.ndarray) -> bytes | None:
         return np.array([shingles.sum(), mix(shingles ^ U64(len(shingles))).sum()], U64).tobytes()
 
 
+def text_key() -> Column:
+    """128 bits that name the exact text of a row."""
+    return F.unhex(F.md5("text"))
+
+
 def signatures(documents: DataFrame, shingle_size: int, forest: Forest) -> DataFrame:
-    """Size and key of each document's shingle set and its signature in every order of the forest."""
+    """Size and key of each document's shingle set, its signature in every order of the forest, and a key of its text."""
     def sign(batches):
         sets = ShingleSets(shingle_size)
         multipliers = mix(np.arange(1, forest.orders * forest.depth + 1, dtype=U64)) | U64(1)
@@ -100,10 +105,10 @@ def signatures(documents: DataFrame, shingle_size: int, forest: Forest) -> DataF
                 step = 4 * forest.depth
                 orders.append([packed[k:k + step] for k in range(0, len(packed), step)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(orders, pa.list_(pa.binary()))], names=["doc_id", "n_shingles", "set_key", "orders"])
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+                 pa.array(orders, pa.list_(pa.binary()))], names=["doc_id", "text_key", "n_shingles", "set_key", "orders"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, SIGNATURES)
+    return documents.select(F.col("doc_id").cast("long"), "text", text_key().alias("text_key")).mapInArrow(sign, SIGNATURES)
 
 
 def _neighbours(forest: Forest, borders: bool):
@@ -265,23 +270,14 @@ def shingle_sets(documents: DataFrame, wanted: DataFrame, shingle_size: int) ->
 
     # The wanted ids grow with the documents, so they are joined by a shuffle at every size and never broadcast.
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted.select("doc_id").distinct().hint("merge"), "doc_id")
-    found = texts.select("text").mapInArrow(collect, "set_key binary, shingles binary")
+    # No join finds a text without an id.
+    texts = texts.select("text").unionByName(documents.filter("doc_id is null").select("text"))
+    found = texts.mapInArrow(collect, "set_key binary, shingles binary")
     return found.join(wanted.select("set_key").distinct(), "set_key", "left_semi").dropDuplicates(["set_key"])
 
 
-def near_duplicate_groups(documents: DataFrame, shingle_size: int = 5, percent: int = 80,
-                          forest: Forest = Forest()) -> DataFrame:
-    """Group documents that are linked, directly or through others, by similar shingle sets.
-
-    Takes ``doc_id`` and ``text``; other columns are ignored. Words are
-    lower-cased (A-Z) runs of non-space characters. A text with fewer than
-    ``shingle_size`` words has its whole word sequence as its one shingle; a null
-    or wordless text has none and is linked with nothing. Returns one row per
-    input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in
-    its group) and ``kept`` (true for that document). Repeated rows share their
-    group and its ``kept`` flag; a row without an id is kept only where no row
-    of its group has one.
-    """
+def rooted_rows(documents: DataFrame, shingle_size: int, percent: int, forest: Forest) -> DataFrame:
+    """``doc_id``, ``text_key`` and ``n_shingles`` of every row, and the ``root`` that names its group; none without words."""
     signed = stored(signatures(documents, shingle_size, forest), "signatures")
     pairs = stored(candidate_pairs(signed, forest), "candidates")
     ends = pairs.select(F.col("a_doc").alias("doc_id"), F.col("a").alias("set_key")) \
@@ -296,8 +292,23 @@ def near_duplicate_groups(documents: DataFrame, shingle_size: int = 5, percent:
     missing = stored(family_links(pairs, groups, sets, percent, forest.reach), "missing")
     if not missing.isEmpty():
         groups = stored(connected_groups(groups.toDF("a", "b").unionByName(missing)), "groups")
-    rooted = signed.select("doc_id", "n_shingles", "set_key").join(groups.toDF("set_key", "root"), "set_key", "left") \
-                   .withColumn("root", F.coalesce("root", "set_key"))
+    return signed.select("doc_id", "text_key", "n_shingles", "set_key").join(groups.toDF("set_key", "root"), "set_key", "left") \
+                 .select("doc_id", "text_key", "n_shingles", F.coalesce("root", "set_key").alias("root"))
+
+def near_duplicate_groups(documents: DataFrame, shingle_size: int = 5, percent: int = 80,
+                          forest: Forest = Forest()) -> DataFrame:
+    """Group documents that are linked, directly or through others, by similar shingle sets.
+
+    Takes ``doc_id`` and ``text``; other columns are ignored. Words are
+    lower-cased (A-Z) runs of non-space characters. A text with fewer than
+    ``shingle_size`` words has its whole word sequence as its one shingle; a null
+    or wordless text has none and is linked with nothing. Returns one row per
+    input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in
+    its group) and ``kept`` (true for that document). Repeated rows share their
+    group and its ``kept`` flag; a row without an id is kept only where no row
+    of its group has one.
+    """
+    rooted = rooted_rows(documents, shingle_size, percent, forest)
     least = rooted.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")) \
                   .filter("n > 1").drop("n")
     out = rooted.join(least, "root", "left").withColumn("component_id", F.coalesce("least", "doc_id"))
@@ -308,11 +319,17 @@ def near_duplicate_groups(documents: DataFrame, shingle_size: int = 5, percent:
 def first_of_groups(documents: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row left of each group of near duplicates, the one with the smallest id.
 
-    Rows without words all stay; so does one row where a whole row is repeated.
+    Rows are told apart by id and text, so different texts that share an id, or
+    have none, are judged each by its own group. Rows with an id go before those
+    without. Rows without words all stay; of rows with the same id and text one does.
     """
-    groups = near_duplicate_groups(documents, shingle_size, percent)
-    dropped = groups.filter("not kept").select("doc_id").distinct()
-    names = documents.columns
-    repeated = documents.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).dropDuplicates(["doc_id"])
-    wordless = documents.filter(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
-    return repeated.unionByName(wordless).join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in names])
+    rows = rooted_rows(documents, shingle_size, percent, Forest()).filter("root is not null") \
+        .select("root", F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "text_key").alias("row"))
+    first = rows.groupBy("root").agg(F.min("row").alias("first"), F.max("row").alias("last")).filter("first <> last")
+    dropped = rows.join(first, "root").filter("row <> first").select("row.doc_id", "row.text_key").distinct() \
+                  .toDF("_dropped_id", "_dropped_text")
+    names = [F.col(f"`{c}`") for c in documents.columns]
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    distinct = documents.filter(worded).withColumn("_text_key", text_key()).dropDuplicates(["doc_id", "_text_key"])
+    same = F.col("doc_id").eqNullSafe(F.col("_dropped_id")) & (F.col("_text_key") == F.col("_dropped_text"))
+    return distinct.join(dropped, same, "left_anti").select(*names).unionByName(documents.filter(~worded))
