@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -174,7 +175,19 @@ def test_toxic_terms_are_found_by_nearest_examples(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
-def test_block_maxima_do_not_change_the_nearest_examples():
+def test_few_toxic_examples_suffice_and_every_text_has_neighbours(spark):
+    """Made-up texts; three labelled ones hold the toxic word."""
+    rng = random.Random(12)
+    known = [i for i in range(400) if zlib.crc32(str(i).encode()) % 4 != 2]
+    held = [i for i in range(400) if i not in known]
+    toxic = {*known[:3], *held[:5]}
+    rows = [(i, prose(rng, 40, "abc") + (" zorgly" if i in toxic else ""), None, None, 0, "") for i in range(400)]
+    labels = spark.createDataFrame([(i, 1, int(i in toxic)) for i in range(400)], "doc_id long, quality int, toxic int")
+    found = toxicity.toxicity_predictions(spark.createDataFrame(rows, DOCUMENTS), labels).filter("held_out").collect()
+    assert {r.doc_id for r in found if r.predicted} == {*held[:5]} and all(r.examples for r in found)
+
+
+def test_nearest_examples_equal_those_of_all_cosines():
     rng = np.random.default_rng(1)
     examples = [(i, i % 2, {int(t): int(rng.integers(1, 4)) for t in rng.choice(30, 5, replace=False)}) for i in range(400)]
     index = toxicity.ExampleIndex({f"t{i}": 10 + i for i in range(30)}, examples, 500, 200)

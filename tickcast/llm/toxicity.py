@@ -1,16 +1,15 @@
-"""Toxicity by the nearest labelled examples, found exactly through a block-max inverted index.
+"""Toxicity by the nearest labelled examples, found exactly through an inverted index.
 
-Terms are words and word beginnings that mark toxic text in a labelled sample.
-Every labelled document with such terms is indexed by its TF-IDF vector. The
-index keeps, for each term and each block of examples, the largest weight; it
-bounds the cosine that any example of the block can reach, so whole blocks are
-passed over once enough closer examples are known, without changing the result.
+Every labelled document is indexed by the TF-IDF vector of all its words. Words
+and word beginnings that mark toxic text weigh more, so that they decide where
+they occur; any other text is judged by the examples that share its words.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +22,15 @@ from tickcast.session import stored
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
-#: Labelled documents to learn from, and terms to tell them apart by, at most.
+#: Labelled documents to learn from, and terms that mark toxic text, at most.
 TRAINING_DOCUMENTS, TERMS = 10_000, 5_000
-NEIGHBOURS, BLOCK = 15, 64
+NEIGHBOURS = 15
+#: Weight of a term that marks toxic text, against 1 for other words.
+MARKED = 5
+#: Least log-likelihood ratio at which a term of few documents marks toxic text; chance alone hardly gives it to any word.
+SURPRISE = 20
+#: Terms of the most examples, multiplied as a matrix for this many texts at once.
+COMMON, TEXTS = 256, 64
 #: Weight of the overall rate of toxic examples beside the votes of the neighbours.
 PRIOR_WEIGHT = 0.5
 TOXIC_FROM = 0.3
@@ -37,11 +42,12 @@ def terms_of(word: str) -> list[str]:
     return [word, *[word[:n] + "*" for n in BEGINNINGS if len(word) > n]]
 
 
-def marking_terms(labelled: DataFrame, total: int, most: int = TERMS) -> dict[str, int]:
-    """Terms that most of the labelled documents holding them are toxic, with their document counts.
+def weighted_terms(labelled: DataFrame, total: int, toxic: int, most: int = TERMS) -> tuple[dict[str, int], int]:
+    """Document counts of all words and of the terms that mark toxic text, and how many these are; they come first.
 
-    A term needs support from at least four documents and from one in 250, and
-    a lower confidence bound of its toxic share above a half.
+    Most documents that hold a marking term are toxic: either at least four hold
+    it and the lower confidence bound of its toxic share is a half, or at least
+    two toxic ones do and the rate of toxic documents makes that no chance.
     """
     def count(batches):
         toxic, clean = Counter(), Counter()
@@ -58,9 +64,15 @@ def marking_terms(labelled: DataFrame, total: int, most: int = TERMS) -> dict[st
     counted = labelled.select("text", "toxic").mapInArrow(count, "term string, toxic long, clean long")
     n, share = F.col("n"), F.col("toxic") / F.col("n")
     bound = (share + 2 / n - 2 * F.sqrt(share * (1 - share) / n + 1 / (n * n))) / (1 + 4 / n)
-    chosen = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum(F.col("toxic") + F.col("clean")).alias("n")) \
-                    .filter(n >= max(4, total // 250)).filter(bound >= 0.5 - 1e-9)
-    return {r.term: r.n for r in chosen.orderBy(F.desc("toxic"), "term").limit(most).collect()}
+    rate = min(max(toxic / max(total, 1), 1e-9), 1 - 1e-9)
+    clean = n - F.col("toxic")
+    surprise = 2 * (F.col("toxic") * F.log(share / rate) + F.when(clean > 0, clean * F.log((1 - share) / (1 - rate))).otherwise(0))
+    marks = (n >= 4) & (bound >= 0.5 - 1e-9) | (F.col("toxic") >= 2) & (share >= 0.5) & (surprise >= SURPRISE)
+    terms = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum(F.col("toxic") + F.col("clean")).alias("n")) \
+                   .withColumn("marks", marks).filter("marks or not endswith(term, '*')").toArrow()
+    rows = sorted(zip(*[terms.column(c).to_pylist() for c in ("marks", "toxic", "term", "n")]), key=lambda r: (not r[0], -r[1], r[2]))
+    marked = min(sum(bool(r[0]) for r in rows), most)
+    return {t: k for i, (_, _, t, k) in enumerate(rows) if i < marked or not t.endswith("*")}, marked
 
 
 class TermReader(dict):
@@ -82,26 +94,31 @@ class TermReader(dict):
 
 
 class ExampleIndex:
-    """TF-IDF vectors of labelled examples in an inverted index with block maxima."""
+    """TF-IDF vectors of labelled examples in an inverted index."""
 
-    def __init__(self, terms: dict[str, int], examples: list[tuple[int, int, dict[int, int]]], total: int, toxic: int):
-        """``examples`` are (doc_id, toxic, term counts) of those with terms; ``total`` and ``toxic`` count all."""
-        self.terms = terms
+    def __init__(self, terms: dict[str, int], examples: list[tuple[int, int, dict[int, int]]], total: int, toxic: int, marked: int = 0):
+        """``examples`` are (doc_id, toxic, term counts) of those with terms; ``total`` and ``toxic`` count all.
+
+        The first ``marked`` terms mark toxic text.
+        """
+        self.terms, self.marked = terms, marked
         self.idf = np.log(1 + total / np.array(list(terms.values()) or [1], float))
-        # Similar examples side by side make tighter blocks.
-        examples = sorted(examples, key=lambda e: (sorted(e[2], key=lambda t: (-e[2][t], t))[:3], e[0]))
+        self.idf[:marked] *= MARKED
         self.ids = np.array([e[0] for e in examples], np.int64)
         self.toxic = np.array([e[1] for e in examples], float)
-        self.blocks = -(-len(examples) // BLOCK)
-        entries = [(t, row, w) for row, e in enumerate(examples) for t, w in zip(*self.vector(e[2]))]
-        entries.sort(key=lambda e: e[:2])
-        self.rows = np.array([e[1] for e in entries], np.int64)
-        self.weights = np.array([e[2] for e in entries])
-        term = np.array([e[0] for e in entries], np.int64)
-        block = self.rows // BLOCK
-        self.starts = np.searchsorted(term * self.blocks + block, np.arange(len(terms) * self.blocks + 1))
-        self.maxima = np.zeros((len(terms), max(self.blocks, 1)))
-        np.maximum.at(self.maxima, (term, block), self.weights)
+        vectors = [self.vector(e[2]) for e in examples]
+        term = np.concatenate([np.zeros(0, np.int64), *[v[0] for v in vectors]])
+        order = np.argsort(term, kind="stable")
+        self.rows = np.repeat(np.arange(len(examples), dtype=np.int32), [len(v[0]) for v in vectors])[order]
+        self.weights = np.concatenate([np.zeros(0, np.float32), *[v[1].astype(np.float32) for v in vectors]])[order]
+        self.starts = np.searchsorted(term[order], np.arange(len(terms) + 1))
+        common = np.argsort(-np.diff(self.starts), kind="stable")[:COMMON]
+        self.place = np.full(len(terms), -1)
+        self.place[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), len(examples)), np.float32)
+        for i, t in enumerate(common):
+            part = slice(self.starts[t], self.starts[t + 1])
+            self.matrix[i, self.rows[part]] = self.weights[part]
         without = total - len(examples)
         self.rate = (self.toxic.sum() + 1) / (len(examples) + 2)
         self.rate_without = (toxic - self.toxic.sum() + 0.1) / (without + 1)
@@ -109,34 +126,49 @@ class ExampleIndex:
     def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and unit-length weights."""
         numbers = np.array(sorted(counts), np.int64)
-        weights = np.array([1 + np.log(counts[t]) for t in numbers.tolist()]) * self.idf[numbers]
+        weights = (1 + np.log(np.array([counts[t] for t in numbers.tolist()], float))) * self.idf[numbers]
         return numbers, weights / np.sqrt(weights @ weights)
 
+    def cosines(self, texts: list[dict[int, int]]) -> np.ndarray:
+        """Cosine of every text's term counts with every example."""
+        found = np.zeros((len(texts), len(self.ids)), np.float32)
+        common = np.zeros((len(texts), len(self.matrix)), np.float32)
+        for i, counts in enumerate(texts):
+            if not counts:
+                continue
+            numbers, weights = self.vector(counts)
+            place = self.place[numbers]
+            common[i, place[place >= 0]] = weights[place >= 0]
+            numbers, weights = numbers[place < 0], weights[place < 0]
+            lengths = self.starts[numbers + 1] - self.starts[numbers]
+            at = np.repeat(self.starts[numbers] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+            found[i] = np.bincount(self.rows[at], np.repeat(weights, lengths) * self.weights[at], len(self.ids))
+        return found + common @ self.matrix
+
     def nearest(self, counts: dict[int, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the k nearest examples, nearest first, ties by row; cosines of 0 are left out."""
-        numbers, weights = self.vector(counts)
-        bounds = weights @ self.maxima[numbers]
-        rows, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(rows) == k and bounds[block] < cosines[-1] - 1e-12:
-                break
-            found = np.zeros(BLOCK)
-            for t, w in zip(numbers.tolist(), weights.tolist()):
-                part = slice(self.starts[t * self.blocks + block], self.starts[t * self.blocks + block + 1])
-                found[self.rows[part] - block * BLOCK] += w * self.weights[part]
-            here = np.flatnonzero(found)
-            rows, cosines = np.append(rows, here + block * BLOCK), np.append(cosines, found[here])
-            best = np.lexsort((rows, -np.round(cosines, 12)))[:k]
-            rows, cosines = rows[best], cosines[best]
-        return rows, cosines
-
-    def score(self, counts: dict[int, int]) -> tuple[float, np.ndarray]:
-        """Probability of being toxic from the votes of the nearest examples, and their rows."""
-        if not counts:
-            return float(min(self.rate_without, 1.0)), np.zeros(0, np.int64)
-        rows, cosines = self.nearest(counts)
-        votes = cosines @ self.toxic[rows] + PRIOR_WEIGHT * self.rate
-        return float(votes / (cosines.sum() + PRIOR_WEIGHT)), rows
+        return self.best(self.cosines([counts])[0], k)
+
+    @staticmethod
+    def best(cosines: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """The k largest of ``cosines`` with their rows."""
+        cosines = np.round(cosines.astype(float), 6)
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
+        rows = np.flatnonzero((cosines >= least) & (cosines > 0))
+        rows = rows[np.argsort(-cosines[rows], kind="stable")[:k]]
+        return rows, cosines[rows]
+
+    def scores(self, texts: list[dict[int, int]]) -> Iterator[tuple[float, np.ndarray]]:
+        """For each text the probability of being toxic from the votes of the nearest examples, and their rows."""
+        for start in range(0, len(texts), TEXTS):
+            part = texts[start:start + TEXTS]
+            for counts, found in zip(part, self.cosines(part)):
+                if not counts:
+                    yield float(min(self.rate_without, 1.0)), np.zeros(0, np.int64)
+                    continue
+                rows, cosines = self.best(found)
+                votes = cosines @ self.toxic[rows] + PRIOR_WEIGHT * self.rate
+                yield float(votes / (cosines.sum() + PRIOR_WEIGHT)), rows
 
     @classmethod
     def build(cls, documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ExampleIndex:
@@ -145,7 +177,7 @@ class ExampleIndex:
         sample = stored(documents.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"])
                         .select(F.col("doc_id").cast("long"), "text", F.col("toxic").cast("int")), "labelled")
         total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-        terms = marking_terms(sample, total)
+        terms, marked = weighted_terms(sample, total, toxic)
 
         def read(batches):
             reader = TermReader(terms)
@@ -155,8 +187,8 @@ class ExampleIndex:
                     [batch.column("doc_id"), batch.column("toxic"), pa.array([list(c.items()) for c in counts], pa.map_(pa.int32(), pa.int32()))],
                     names=["doc_id", "toxic", "terms"])
 
-        rows = sample.mapInArrow(read, "doc_id long, toxic int, terms map<int,int>").filter(F.size("terms") > 0).collect()
-        return cls(terms, [(r.doc_id, r.toxic, r.terms) for r in rows], total, toxic)
+        rows = sample.mapInArrow(read, "doc_id long, toxic int, terms map<int,int>").filter(F.size("terms") > 0).orderBy("doc_id").collect()
+        return cls(terms, [(r.doc_id, r.toxic, r.terms) for r in rows], total, toxic, marked)
 
 
 SCORES = "doc_id long, score double, predicted int, terms array<string>, examples array<long>"
@@ -165,9 +197,9 @@ SCORES = "doc_id long, score double, predicted int, terms array<string>, example
 def toxicity_scores(documents: DataFrame, index: ExampleIndex, toxic_from: float = TOXIC_FROM) -> DataFrame:
     """Score, verdict and evidence for the whole text of every document.
 
-    The evidence is the terms found and the ids of the nearest examples. A text
-    without terms, empty and null ones too, gets the toxic rate of the labelled
-    documents without terms. One row per input row; other columns are ignored.
+    The evidence is the marking terms found and the ids of the nearest examples.
+    A text without any known word, empty and null ones too, gets the toxic rate
+    of the labelled documents without words. One row per input row; other columns are ignored.
     """
     received = sent(documents, index)
 
@@ -176,10 +208,10 @@ def toxicity_scores(documents: DataFrame, index: ExampleIndex, toxic_from: float
         reader, names = TermReader(examples.terms), list(examples.terms)
         for batch in batches:
             found = []
-            for text in batch.column("text"):
-                counts = reader.counts(text.as_py())
-                value, rows = examples.score(counts)
-                found.append((value, int(value >= toxic_from), [names[t] for t in sorted(counts)], examples.ids[rows].tolist()))
+            texts = [reader.counts(text.as_py()) for text in batch.column("text")]
+            for counts, (value, rows) in zip(texts, examples.scores(texts)):
+                marks = [names[t] for t in sorted(counts) if t < examples.marked]
+                found.append((value, int(value >= toxic_from), marks, examples.ids[rows].tolist()))
             kinds = [pa.float64(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *[pa.array(c, k) for c, k in zip(list(zip(*found)) or [()] * 4, kinds)]],
