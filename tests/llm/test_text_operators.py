@@ -260,6 +260,17 @@ def test_page_text_drops_marked_and_shared_lines(spark):
     assert page_text.main_text(lines(rows[1][2]), lines(rows[2][2])) == "one"
 
 
+def test_class_words_do_not_remove_the_text_of_an_article():
+    def text(source):
+        return page_text.main_text(page_text.page_lines(source), None)
+
+    for name in ("content has-sidebar", "post comments-open", "post category-social tag-search", "related"):
+        assert text(f'<div class="{name}"><article class="{name}"><p>a</p></article></div>') == "a"
+    assert text('<div class="content has-sidebar"><p>a</p></div>') == "a"
+    for name in ("sidebar-left", "x-comments", "related-posts", "ad", "main-nav", "comment-list"):
+        assert text(f'<p>a</p><div class="{name}"><p>b</p></div>') == "a"
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCUMENTS)
     assert source_mix.mixture(empty).count() == 0

@@ -33,6 +33,12 @@ ASIDE_NAMES = frozenset("""
     contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination
     popup promo promoted related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
 """.split())
+#: Parts that may follow such a word in a class name, and first parts that say something about an element or its subject instead.
+FORMS = frozenset("""
+    area bar block bottom box button buttons container count footer form header inner item items label left link links list menu
+    message overlay panel posts right section slot text title top unit widget wrap wrapper
+""".split())
+STATES = frozenset("category format has hentry is no not post status tag type with without".split())
 #: These mark a page's own header, but are part of the text inside an article.
 HEADER = "header"
 ARTICLE = frozenset(("article", "main"))
@@ -54,19 +60,30 @@ class Line:
     article: bool
 
 
+def names_aside(name: str, in_article: bool) -> bool:
+    """Whether a whole class name, id or role names an aside: by its last word, or by its first with a usual ending."""
+    words = [w for w in re.split(r"[_-]+", name) if w]
+    if not words or len(words) > 1 and words[0] in STATES:
+        return False
+    while len(words) > 1 and (words[-1] in FORMS or words[-1].isdigit()) and words[-1] not in ASIDE_NAMES:
+        words.pop()
+    return words[-1] in ASIDE_NAMES or words[-1] == HEADER and not in_article
+
+
 def is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element is marked as something other than main text."""
     if tag in ASIDE or tag == HEADER and not in_article:
         return True
     if not attributes or tag in ("html", "body"):
         return False
-    if HIDDEN.search(attributes):
-        return True
-    for match in NAMES.finditer(attributes):
-        words = re.split(r"[\s_-]+", (match[2] or match[3] or match[4] or "").lower())
-        if not ASIDE_NAMES.isdisjoint(words) or HEADER in words and not in_article:
-            return True
-    return False
+    return bool(HIDDEN.search(attributes)) or tag not in ARTICLE and any(
+        names_aside(name, in_article) for match in NAMES.finditer(attributes)
+        for name in (match[2] or match[3] or match[4] or "").lower().split())
+
+
+def only_named(tag: str, attributes: str) -> bool:
+    """Whether an aside is one by its class, id or role alone."""
+    return tag not in ASIDE and tag != HEADER and not HIDDEN.search(attributes)
 
 
 def page_lines(source: str | None) -> list[Line]:
@@ -76,6 +93,7 @@ def page_lines(source: str | None) -> list[Line]:
     parts: list[str] = []
     at, articles = 0, 0
     outer, depth = "", 0        # the outermost open element that is marked as an aside, and how deep it nests itself
+    named, since = False, 0     # whether only its name marks it, and its first line
 
     def end_block() -> None:
         text = " ".join("".join(parts).split())
@@ -99,6 +117,11 @@ def page_lines(source: str | None) -> list[Line]:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(source, at)
             at = end.end() if end else len(source)
             continue
+        if tag in ARTICLE and not closing and outer and named:
+            end_block()
+            outer = ""          # what holds an article is no aside, whatever its name
+            for line in lines[since:]:
+                line.aside = False
         starts_aside = not closing and not outer and tag not in VOID and is_aside(tag, attributes, articles > 0)
         if tag in BLOCKS or starts_aside or outer == tag:
             end_block()
@@ -110,8 +133,10 @@ def page_lines(source: str | None) -> list[Line]:
                 outer = ""
                 if not closing and is_aside(tag, attributes, articles > 0):
                     outer, depth = tag, 1
+                    named, since = only_named(tag, attributes), len(lines)
         elif starts_aside and not attributes.endswith("/"):
             outer, depth = tag, 1
+            named, since = only_named(tag, attributes), len(lines)
 
 
 def shared_lines(own: list[str], other: list[str]) -> set[int]:
