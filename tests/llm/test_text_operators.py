@@ -271,6 +271,17 @@ def test_class_words_do_not_remove_the_text_of_an_article():
         assert text(f'<p>a</p><div class="{name}"><p>b</p></div>') == "a"
 
 
+def test_repeated_pages_keep_their_text(spark):
+    page = "<div>Site line</div><p>{}</p><div>More below</div>"
+    one, two = "one long line of text " * 20, "two"
+    rows = [(1, "http://p/a/1", page.format(one)), (2, "http://p/a/1?x", page.format(one)), (3, "http://p/a/2", page.format(two)),
+            (4, "http://q/a", page.format(one)), (5, "http://q/a", page.format(one))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    found = {r.page_id: r.text for r in page_text.page_texts(pages).collect()}
+    whole = f"Site line\n{one.strip()}\nMore below"
+    assert found == {1: one.strip(), 2: one.strip(), 3: two, 4: whole, 5: whole}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCUMENTS)
     assert source_mix.mixture(empty).count() == 0

@@ -51,6 +51,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 
 
+#: Share of the characters from which two pages are copies of one another.
+NEARLY_ALL = 0.9
+
+
 @dataclass
 class Line:
     """One block of text, whether its markup names it as boilerplate, and whether it lies in an article."""
@@ -171,6 +175,15 @@ def main_text(lines: list[Line], nearest: list[Line] | None) -> str:
     return "\n".join(x.text for x in lines if not x.aside and id(x) not in dropped and (x.article or not within))
 
 
+def near_copies(lines: list[Line], other: list[Line]) -> bool:
+    """Whether two pages share nearly all of their text that is not marked as boilerplate."""
+    own, others = ([x.text for x in page if not x.aside] for page in (lines, other))
+    if own == others:
+        return True
+    common = sum(len(own[i]) for i in shared_lines(own, others))
+    return common >= NEARLY_ALL * max(sum(map(len, own)), sum(map(len, others)))
+
+
 def closeness(path: str, other: str) -> int:
     """Length of the common beginning of two URL paths."""
     same = next((i for i, (a, b) in enumerate(zip(path, other)) if a != b), min(len(path), len(other)))
@@ -187,7 +200,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
     an ``article`` or ``main`` element gives all lines that are neither shared
     nor marked. Rows are spread over tasks by host, path and id, so a large host
     takes many tasks; the nearest page is looked for among the neighbours in the
-    same task, and a page without one there, or without a URL, is judged by its
+    same task, past copies of the page itself, and a page without one there, or without a URL, is judged by its
     markup alone.
     """
     address = F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)", 1)
@@ -202,14 +215,17 @@ def page_texts(pages: DataFrame) -> DataFrame:
                     yield page.as_py(), url.as_py(), host.as_py(), path.as_py() or "", page_lines(source.as_py())
 
         def texts():
-            before = here = None
+            before, copies = None, []       # the last page with other content, and the copies that follow it
             for after in _followed(pages_in_order()):
-                if here:
-                    page, url, host, path, lines = here
+                if copies and after and after[2] == copies[-1][2] and near_copies(after[4], copies[-1][4]):
+                    # Equal pages share their lines, so that many of them take little memory.
+                    copies.append((*after[:4], copies[-1][4]) if after[4] == copies[-1][4] else after)
+                    continue
+                for page, url, host, path, lines in copies:
                     beside = [x for x in (before, after) if x and host and x[2] == host]
                     nearest = max(beside, key=lambda x: closeness(path, x[3]))[4] if beside else None
                     yield page, url, main_text(lines, nearest)
-                before, here = here, after
+                before, copies = copies[-1] if copies else None, [after]
 
         held = []
         for row in texts():
