@@ -282,6 +282,14 @@ def test_repeated_pages_keep_their_text(spark):
     assert found == {1: one.strip(), 2: one.strip(), 3: two, 4: whole, 5: whole}
 
 
+def test_page_text_outside_of_article_elements():
+    page = "<h1>Title {0}</h1><div><p>Body {0}</p></div><article><h2>Teaser</h2><p>Read on</p></article><div>Site line</div>"
+    lines = page_text.page_lines
+    assert page_text.main_text(lines(page.format(1)), lines(page.format(2))) == "Title 1\nBody 1"
+    inside = "<p>Intro {0}</p><article><p>Same opening</p><p>Text {0}</p></article><p>Site line</p>"
+    assert page_text.main_text(lines(inside.format(1)), lines(inside.format(2))) == "Intro 1\nSame opening\nText 1"
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCUMENTS)
     assert source_mix.mixture(empty).count() == 0

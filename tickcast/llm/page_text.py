@@ -2,9 +2,9 @@
 
 Pages are sorted by host and URL path, so that a page stands beside those whose
 path is most like its own. Its text lines are aligned with the nearest one's by
-their longest common subsequence, and the shared lines are deleted. Lines inside
-the page's ``article`` (or ``main``) element are safe from that, since copies of
-an article may stand side by side. Differencing alone misses boilerplate that
+their longest common subsequence, and the shared lines are deleted. An ``article``
+(or ``main``) element is evidence for its lines: they stay while any of them
+differs, and text outside of it stays if it differs too. Differencing alone misses boilerplate that
 differs from page to page, such as adverts and dated footers, so lines whose
 markup names them as such go as well.
 """
@@ -57,11 +57,11 @@ NEARLY_ALL = 0.9
 
 @dataclass
 class Line:
-    """One block of text, whether its markup names it as boilerplate, and whether it lies in an article."""
+    """One block of text, whether its markup names it as boilerplate, and the number of the article it lies in, or 0."""
 
     text: str
     aside: bool
-    article: bool
+    article: int
 
 
 def names_aside(name: str, in_article: bool) -> bool:
@@ -95,7 +95,7 @@ def page_lines(source: str | None) -> list[Line]:
     source = source or ""
     lines: list[Line] = []
     parts: list[str] = []
-    at, articles = 0, 0
+    at, articles, number = 0, 0, 0
     outer, depth = "", 0        # the outermost open element that is marked as an aside, and how deep it nests itself
     named, since = False, 0     # whether only its name marks it, and its first line
 
@@ -103,7 +103,7 @@ def page_lines(source: str | None) -> list[Line]:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            lines.append(Line(text, bool(outer), articles > 0))
+            lines.append(Line(text, bool(outer), number if articles else 0))
 
     while True:
         match = TAG.search(source, at)
@@ -130,6 +130,7 @@ def page_lines(source: str | None) -> list[Line]:
         if tag in BLOCKS or starts_aside or outer == tag:
             end_block()
         if tag in ARTICLE and not outer and not starts_aside:
+            number += not closing and (not articles or tag == "article")
             articles = max(articles + (-1 if closing else 1), 0)
         if outer == tag:
             depth += -1 if closing or tag in SELF_ENDING else 1
@@ -167,12 +168,15 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
 
 
 def main_text(lines: list[Line], nearest: list[Line] | None) -> str:
-    """The lines that are left without those shared with the nearest page and those marked as asides."""
-    loose = [line for line in lines if not line.article]
-    shared = shared_lines([x.text for x in loose], [x.text for x in nearest if not x.article]) if nearest else set()
-    dropped = {id(line) for i, line in enumerate(loose) if i in shared}
-    within = any(line.article for line in lines)
-    return "\n".join(x.text for x in lines if not x.aside and id(x) not in dropped and (x.article or not within))
+    """The lines that are left without those shared with the nearest page and those marked as asides.
+
+    A line in an article goes only if the nearest page has all of that article,
+    as it has a teaser, and if the page has other text of its own.
+    """
+    own = [x for x in lines if not x.aside]
+    shared = shared_lines([x.text for x in own], [x.text for x in nearest if not x.aside]) if nearest else set()
+    differing = {x.article for i, x in enumerate(own) if i not in shared}
+    return "\n".join(x.text for i, x in enumerate(own) if i not in shared or x.article and (x.article in differing or not differing))
 
 
 def near_copies(lines: list[Line], other: list[Line]) -> bool:
@@ -196,9 +200,8 @@ TEXT = "page_id long, url string, text string, n_chars long"
 def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, main ``text`` and its length ``n_chars`` for every row of ``pages(page_id, url, html)``.
 
-    Lines are joined by one line feed. A null page has no text; a page without
-    an ``article`` or ``main`` element gives all lines that are neither shared
-    nor marked. Rows are spread over tasks by host, path and id, so a large host
+    Lines are joined by one line feed. A null page has no text; any other
+    gives the lines that are neither shared nor marked. Rows are spread over tasks by host, path and id, so a large host
     takes many tasks; the nearest page is looked for among the neighbours in the
     same task, past copies of the page itself, and a page without one there, or without a URL, is judged by its
     markup alone.
