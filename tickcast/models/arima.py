@@ -6,7 +6,7 @@ coefficients with the regressors are estimated in two least-squares stages
 (Hannan and Rissanen, 1982): a long autoregression gives residuals, then the
 differenced series is regressed on its lags, lagged residuals and the
 regressors. Orders start at (1, 1) and move one step at a time while the AIC
-improves, with p and q capped at ``max_order``.
+improves, with p and q capped at ``max_order``. Regressors are differenced as often as the series.
 """
 
 from __future__ import annotations
@@ -69,22 +69,25 @@ class ArimaModel:
 
     def _fit_order(self, z, e, x, p, q):
         X = self._design(z, e, x, p, q)
-        start = max(p, q, self.long_ar)
+        start = max(p, q, self.lags_)
         ok = np.isfinite(X[start:]).all(axis=1)
         Xs, ys = X[start:][ok], z[start:][ok]
-        if len(ys) <= Xs.shape[1] + 1:
+        if len(ys) <= Xs.shape[1] + 2:
             return None
         beta, resid = _ols(Xs, ys)
         s2 = max(resid @ resid / len(ys), 1e-300)
-        aic = len(ys) * np.log(s2) + 2 * (Xs.shape[1] + 1)
+        # Higher orders leave fewer days, so orders compare by the AIC of one day, corrected for short series.
+        k = Xs.shape[1] + 1
+        aic = np.log(s2) + 2 * k / (len(ys) - k - 1)
         return aic, beta
 
     def fit(self, y: np.ndarray, x: np.ndarray | None) -> "ArimaModel":
         y = np.asarray(y, dtype=float)
         self.d_ = choose_d(y)
         z = np.diff(y, self.d_) if self.d_ else y.copy()
-        xz = None if x is None else np.asarray(x, dtype=float)[len(y) - len(z):]
-        m = min(self.long_ar, max(len(z) // 4, 1))
+        xz = None if x is None else np.diff(np.asarray(x, dtype=float), self.d_, axis=0)
+        self.x_ = x
+        m = self.lags_ = min(self.long_ar, max(len(z) // 4, 1))
         A = np.column_stack([np.ones(len(z)), _lagmat(z, m)])[m:]
         _, r = _ols(A, z[m:])
         e = np.concatenate([np.zeros(m), r])
@@ -117,6 +120,8 @@ class ArimaModel:
     def forecast(self, steps: int, x_future: np.ndarray | None) -> np.ndarray:
         """Levels for the next ``steps`` days, future shocks set to zero."""
         z, e = list(self.z_), list(self.e_)
+        if x_future is not None and self.x_ is not None:
+            x_future = np.diff(np.vstack([self.x_[len(self.x_) - self.d_:], x_future]), self.d_, axis=0)
         b = self.beta_
         out = []
         for h in range(steps):

@@ -149,9 +149,9 @@ def arima_paths(dense: DataFrame, regressors: DataFrame, as_of: dt.date, horizon
         path = None
         n = len(hist)
         try:
-            if n >= 30 and np.isfinite(regs[:n]).all() and np.isfinite(regs[n:]).all():
+            if np.isfinite(regs[:n]).all() and np.isfinite(regs[n:]).all():
                 with np.errstate(all="ignore"):
-                    m = ArimaModel(max_order=min(5, horizon)).fit(hist["close"].to_numpy(float), regs[:n])
+                    m = ArimaModel(max_order=horizon).fit(hist["close"].to_numpy(float), regs[:n])
                     levels = m.forecast(len(fut), regs[n:])
                     base = float(hist["close"].iloc[-1])
                     allv = np.concatenate([[base], levels])
