@@ -6,11 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickcast.llm import (byte_bpe, language, minhash_forest, page_text, quality_rules, repeated_passages, source_mix,
-                          toxicity, vector_links)
+from tickcast.llm import (byte_bpe, language, minhash_forest, page_text, quality_rules, repeated_lines, repeated_passages,
+                          source_mix, token_alignment, toxicity, vector_links)
 from tickcast.sources.tables import table_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +67,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents on shingles of two words."""
     return minhash_forest.near_duplicate_groups(table(spark, folder, "documents"), shingle_size=2)
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a sentence piece tokenizer align in every document."""
+    paths = [os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_FILES]
+    return token_alignment.alignment_digests(table(spark, folder, "documents"), token_alignment.Tokenizers.read(*paths))
+
+
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without lines that an earlier one holds."""
+    return repeated_lines.line_removal_digests(table(spark, folder, "documents"))
