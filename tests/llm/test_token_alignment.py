@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from tickcast.llm.byte_bpe import byte_characters
 from tickcast.llm.token_alignment import Tokenizers, aligned_texts, alignment_digests, overlaps
@@ -77,10 +78,10 @@ def test_overlaps_of_any_two_cuts():
     rng = random.Random(1)
     for _ in range(300):
         a, b = (sorted(rng.sample(range(1, 60), rng.randint(0, 30))) + [60] for _ in range(2))
-        links, cuts = overlaps(a, b)
+        left, right, *cuts = (x.tolist() for x in overlaps(np.array(a), np.array(b)))
         x, y = list(zip([0, *a], a)), list(zip([0, *b], b))
-        assert links == [(i, k) for i, (s, e) in enumerate(x) for k, (t, f) in enumerate(y) if s < f and t < e]
-        assert cuts == [(a.index(e) + 1, b.index(e) + 1) for e in sorted(set(a) & set(b))]
+        assert list(zip(left, right)) == [(i, k) for i, (s, e) in enumerate(x) for k, (t, f) in enumerate(y) if s < f and t < e]
+        assert list(zip(*cuts)) == [(a.index(e) + 1, b.index(e) + 1) for e in sorted(set(a) & set(b))]
 
 
 def test_no_documents(spark, files):
