@@ -80,18 +80,16 @@ def test_with_steps_runs_transforms_in_order(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(1, 3), (2, 5)]
 
 
-def test_arima_forecasts_a_series_of_25_days(spark):
-    import datetime as dt
-
-    from tickcast.plans.models import arima_paths
-
+def test_arima_forecasts_a_series_of_25_days():
     rng = np.random.default_rng(5)
-    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(30)]
-    key = ("security", "X", "S")
     closes = 100 * np.exp(np.cumsum(rng.normal(scale=0.01, size=25)))
-    dense = spark.createDataFrame([(*key, d, d, "I", float(c)) for d, c in zip(days, closes)],
-                                  "kind string, exchange string, series_id string, date date, bar_date date, isin string, close double")
-    regressors = spark.createDataFrame([(*key, d, rng.normal(size=7).tolist()) for d in days],
-                                       "kind string, exchange string, series_id string, date date, regressors array<double>")
-    path = arima_paths(dense, regressors, days[24], 5).first().path
-    assert len(path) == 6 and np.isfinite(path).all()
+    path = ArimaModel(30).path(closes, rng.normal(size=(25, 7)), rng.normal(size=(5, 7)))
+    assert len(path) == 6 and path[0] == 0 and np.isfinite(path).all()
+
+
+def test_arima_forecasts_do_not_explode():
+    rng = np.random.default_rng(6)
+    for _ in range(20):
+        closes = 100 * np.exp(np.cumsum(rng.normal(scale=0.03, size=120)))
+        path = ArimaModel(30).path(closes, np.zeros((120, 7)), np.zeros((30, 7)))
+        assert np.isfinite(path).all() and abs(path.sum()) < 2

@@ -1,7 +1,6 @@
 """Forecast models.
 
-Per-series models (ridge, polynomial ridge, the network, ARIMA and any
-user-supplied estimator) run inside the grouped forecaster
-(:mod:`tickcast.operators.grouped`), one Python call per series. Tree models
-are pooled MLlib fits per as-of date (:mod:`tickcast.models.pooled`).
+Every model runs inside the grouped forecaster (:mod:`tickcast.operators.grouped`):
+Spark deals the series over tasks, and each series has a model of its own.
+:mod:`tickcast.models.named` lists them by the names that run settings accept.
 """

@@ -30,6 +30,15 @@ def _ols(X: np.ndarray, y: np.ndarray):
     return beta, resid
 
 
+def _settles(weights: np.ndarray) -> bool:
+    """Whether ``x(t) = weights . x(t-1), x(t-2)...`` dies away from any start."""
+    if not len(weights):
+        return True
+    step = np.eye(len(weights), k=-1)
+    step[0] = weights
+    return bool(np.abs(np.linalg.eigvals(step)).max() < 0.999)
+
+
 def adf_stat(y: np.ndarray, lags: int = 1) -> float:
     """t statistic of the lagged level in an ADF regression with a constant."""
     dy = np.diff(y)
@@ -69,14 +78,16 @@ class ArimaModel:
 
     def _fit_order(self, z, e, x, p, q):
         X = self._design(z, e, x, p, q)
-        start = max(p, q, self.lags_)
+        start = self.first_
         ok = np.isfinite(X[start:]).all(axis=1)
         Xs, ys = X[start:][ok], z[start:][ok]
         if len(ys) <= Xs.shape[1] + 2:
             return None
         beta, resid = _ols(Xs, ys)
+        if not (_settles(beta[1:p + 1]) and _settles(-beta[p + 1:p + q + 1])):
+            return None  # such a model's forecasts, or its shocks, would grow without end
         s2 = max(resid @ resid / len(ys), 1e-300)
-        # Higher orders leave fewer days, so orders compare by the AIC of one day, corrected for short series.
+        # All orders are judged on the same days, by an AIC corrected for short series.
         k = Xs.shape[1] + 1
         aic = np.log(s2) + 2 * k / (len(ys) - k - 1)
         return aic, beta
@@ -99,9 +110,13 @@ class ArimaModel:
             return cache[(p, q)]
 
         p, q = 1, 1
+        # The days that the highest order may use; a short series leaves no room for high orders.
+        self.first_ = min(self.max_order + m, len(z) // 2)
+        self.max_order = min(self.max_order, self.first_)
         cur = score(p, q)
         if cur is None:
-            p, q, cur = 0, 0, score(0, 0)
+            options = [(s, order) for order in ((1, 0), (0, 1), (0, 0)) if (s := score(*order)) is not None]
+            cur, (p, q) = min(options, key=lambda option: option[0][0]) if options else (None, (0, 0))
         while cur is not None:
             best = (p, q, cur)
             moves = [(p + dp, q + dq) for dp, dq in ((1, 0), (-1, 0), (0, 1), (0, -1), (1, 1), (-1, -1))
@@ -117,6 +132,11 @@ class ArimaModel:
         self.y_, self.z_, self.e_ = y, z, e
         return self
 
+    def path(self, closes: np.ndarray, regressors: np.ndarray, future: np.ndarray) -> np.ndarray:
+        """Daily log returns of the forecast closes, from the last close on (step 0 is 0)."""
+        levels = self.fit(closes, regressors).forecast(len(future), future)
+        return np.concatenate([[0.0], np.diff(np.log(np.concatenate([closes[-1:], levels])))])
+
     def forecast(self, steps: int, x_future: np.ndarray | None) -> np.ndarray:
         """Levels for the next ``steps`` days, future shocks set to zero."""
         z, e = list(self.z_), list(self.e_)

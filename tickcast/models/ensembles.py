@@ -1,189 +1,249 @@
-"""Pooled ensembles built from MLlib regressors: weighted voting, stacking and AdaBoost.R2.
+"""Tree ensembles for one series: forests, boosting, voting and stacking.
 
-Each is an estimator with ``fit(df) -> model`` and a model with
-``transform(df) -> df + prediction`` over a ``vec`` feature column, so the
-pooled recursion can advance them like any MLlib model.
+Each estimator has ``fit(X, y)`` and ``predict(X)``. Those that a later day goes
+on with also have ``partial_fit(X, y)`` for new rows alone, and ``arrays`` and
+``restore`` to keep them in a table.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable
+from itertools import product
 
+import numpy as np
 
-def _predict_as(model, df: DataFrame, name: str) -> DataFrame:
-    """``df`` plus ``name``: the member model's prediction (its own columns dropped)."""
-    out = model.transform(df.drop("prediction"))
-    return out.select(*df.columns, F.col("prediction").alias(name))
+from tickcast.models.linear import RidgeModel
+from tickcast.models.trees import Trees, grow, sorted_rows
 
+FOLDS = 5
+#: Trees that are grown together, which bounds the memory they take while growing.
+TREES_AT_ONCE = 100
 
-def ridge_regression(alpha: float, n_rows: int) -> LinearRegression:
-    """MLlib ridge with the same minimiser as ``||y - Xb||^2 + alpha ||b||^2`` (unscaled, free intercept).
 
-    MLlib minimises ``1/(2n) ||y - Xb||^2 + lambda/2 ||b||^2``, so ``lambda = alpha / n``.
-    """
-    return LinearRegression(featuresCol="vec", labelCol="label", regParam=alpha / max(n_rows, 1),
-                            elasticNetParam=0.0, standardization=False, solver="normal")
+def folds(n: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(training rows, held-out rows) of five successive blocks."""
+    blocks = [block for block in np.array_split(np.arange(n), FOLDS) if len(block)]
+    return [(np.setdiff1d(np.arange(n), block), block) for block in blocks if len(block) < n]
 
 
-class VotingModel:
-    def __init__(self, members, weights):
-        self.members, self.weights = members, weights
-        self.members_per_step = len(members)
+def chosen_ridge(X: np.ndarray, y: np.ndarray, alphas) -> RidgeModel:
+    """Ridge with the penalty of the least squared error over the folds."""
+    errors = [sum(((RidgeModel(a).fit(X[t], y[t]).predict(X[h]) - y[h]) ** 2).sum() for t, h in folds(len(y))) for a in alphas]
+    return RidgeModel(alphas[int(np.argmin(errors))]).fit(X, y)
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        cur = df
-        names = []
-        for i, m in enumerate(self.members):
-            names.append(f"_vote{i}")
-            cur = _predict_as(m, cur, names[-1])
-        total = float(sum(self.weights))
-        mean = sum(F.col(n) * float(w) for n, w in zip(names, self.weights)) / total
-        return cur.select(*df.columns, mean.alias("prediction"))
 
+class DecisionTree:
+    depth = 21
 
-class Voting:
-    """Weighted mean of member predictions (the weights need not sum to one)."""
+    def fit(self, X: np.ndarray, y: np.ndarray) -> DecisionTree:
+        self.trees_ = grow(X, y, self.depth)[0]
+        return self
 
-    def __init__(self, members, weights):
-        self.members, self.weights = members, weights
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        return self.trees_.predict(X)[0]
 
-    def fit(self, df: DataFrame) -> VotingModel:
-        return VotingModel([m.fit(df) for m in self.members], self.weights)
 
+class Forest:
+    """Mean of trees, each grown on as many rows drawn with replacement as there are."""
 
-class StackingModel:
-    def __init__(self, members, meta):
-        self.members, self.meta = members, meta
-        self.members_per_step = len(members) + 1
+    def __init__(self, seed: int = 21, trees: int = 200, depth: int = 42, least_gain: float = 1e-8):
+        self.seed, self.count, self.depth, self.least_gain = seed, trees, depth, least_gain
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        cur = df
-        names = []
-        for i, m in enumerate(self.members):
-            names.append(f"_stack{i}")
-            cur = _predict_as(m, cur, names[-1])
-        meta_in = cur.withColumnRenamed("vec", "_vec_in").withColumn("vec", array_to_vector(F.array(*names)))
-        out = self.meta.transform(meta_in.drop("prediction"))
-        return out.select(*[F.col("_vec_in").alias("vec") if c == "vec" else F.col(c) for c in df.columns],
-                          "prediction")
+    def fit(self, X: np.ndarray, y: np.ndarray) -> Forest:
+        rng = np.random.default_rng(self.seed)
+        self.trees_ = None
+        for first in range(0, self.count, TREES_AT_ONCE):
+            n = min(TREES_AT_ONCE, self.count - first)
+            rows = rng.integers(0, len(y), n * len(y))
+            grown = grow(X[rows], y[rows], self.depth, n, self.least_gain)[0]
+            self.trees_ = grown if self.trees_ is None else self.trees_.joined(grown)
+        return self
 
+    def partial_fit(self, X: np.ndarray, y: np.ndarray) -> Forest:
+        """Add one tree, grown on the new rows only."""
+        rows = np.random.default_rng(self.seed + len(self.trees_.root)).integers(0, len(y), len(y))
+        self.trees_ = self.trees_.joined(grow(X[rows], y[rows], self.depth, 1, self.least_gain)[0])
+        return self
 
-class Stacking:
-    """Out-of-fold member predictions (by the ``fold`` column) feed a final regressor.
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        return self.trees_.predict(X).mean(0)
 
-    Members are then refitted on all rows; the final regressor sees only the
-    member predictions (no pass-through of the inputs).
-    """
+    def arrays(self) -> dict[str, np.ndarray]:
+        return self.trees_.arrays() | {"settings": np.array([self.depth, self.least_gain])}
+
+    def restore(self, arrays: dict[str, np.ndarray]) -> Forest:
+        self.trees_ = Trees.of_arrays(arrays)
+        self.depth, self.least_gain = int(arrays["settings"][0]), float(arrays["settings"][1])
+        return self
+
+
+class ChosenForest(Forest):
+    """A forest whose size, least gain and depth have the least squared error over the folds.
 
-    def __init__(self, members, final, folds: int = 5):
-        self.members, self.final, self.folds = members, final, folds
-
-    def fit(self, df: DataFrame) -> StackingModel:
-        parts = []
-        for k in range(self.folds):
-            train, hold = df.filter(F.col("fold") != k), df.filter(F.col("fold") == k)
-            cur = hold
-            for i, m in enumerate(self.members):
-                cur = _predict_as(m.fit(train), cur, f"_stack{i}")
-            parts.append(cur)
-        oof = parts[0]
-        for p in parts[1:]:
-            oof = oof.unionByName(p)
-        names = [f"_stack{i}" for i in range(len(self.members))]
-        meta_rows = oof.select("label", array_to_vector(F.array(*names)).alias("vec"))
-        meta = self.final.fit(meta_rows)
-        return StackingModel([m.fit(df) for m in self.members], meta)
-
-
-CUT_ROUNDS = 10  # boosting rounds between lineage cuts of the weighted rows
-
-
-class AdaBoostModel:
-    def __init__(self, trees, log_inv_beta):
-        self.trees, self.w = trees, log_inv_beta
-        self.members_per_step = len(trees)
-        self.needs_row_id = True
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Weighted median of the trees' predictions (weights ``log(1 / beta)``).
-
-        Each tree scores the rows in its own flat branch; the branches are
-        stacked into one long table (row, tree, prediction) and the median is
-        taken per row by one grouping. Rows are identified by ``_rid``.
-        """
-        from functools import reduce
-
-        base = df.select("_rid", "vec")
-        parts = [t.transform(base).select("_rid", F.lit(float(w)).alias("w"), F.col("prediction").alias("p"))
-                 for t, w in zip(self.trees, self.w)]
-        long = reduce(lambda a, b: a.unionByName(b), parts)
-        half = 0.5 * float(sum(self.w))
-        pairs = F.array_sort(F.collect_list(F.struct("p", "w")))
-        med = long.groupBy("_rid").agg(pairs.alias("_pw")).select(
-            "_rid",
-            F.aggregate("_pw", F.struct(F.lit(0.0).alias("acc"), F.lit(None).cast("double").alias("med")),
-                        lambda s, x: F.struct(
-                            (s["acc"] + x["w"]).alias("acc"),
-                            F.when(s["med"].isNull() & (s["acc"] + x["w"] >= F.lit(half)), x["p"])
-                            .otherwise(s["med"]).alias("med")))["med"].alias("prediction"))
-        return df.drop("prediction").join(med, "_rid")
-
-
-class AdaBoostR2:
-    """AdaBoost.R2 (Drucker, 1997) with linear loss over weighted regression trees.
-
-    Sample weights live in a column; each round fits a tree with ``weightCol``,
-    computes the weighted average loss with one aggregation, and reweights.
+    A deep forest contains those of fewer trees, less depth or a higher least
+    gain, so one forest for each fold serves every candidate.
     """
 
-    def __init__(self, rounds: int = 200, learning_rate: float = 0.5, max_depth: int = 21,
-                 min_info_gain: float = 5e-6, seed: int = 21):
-        self.rounds, self.rate = rounds, learning_rate
-        self.max_depth, self.min_info_gain, self.seed = max_depth, min_info_gain, seed
-
-    def fit(self, df: DataFrame, cut=None) -> AdaBoostModel:
-        """One tree fit and one aggregation per round; the weighted rows are cut from lineage each round."""
-        import math
-
-        cur = df.select("vec", "label", F.lit(1.0).alias("w"))
-        trees, weights, held = [], [], []
-        for r in range(self.rounds):
-            tree = DecisionTreeRegressor(featuresCol="vec", labelCol="label", weightCol="w",
-                                         maxDepth=min(self.max_depth, 30), minInfoGain=self.min_info_gain,
-                                         seed=self.seed + r, cacheNodeIds=True).fit(cur)
-            scored = tree.transform(cur).withColumn("_err", F.abs(F.col("prediction") - F.col("label")))
-            stats = scored.agg(F.max("_err").alias("top"), F.sum(F.col("w") * F.col("_err")).alias("we"),
-                               F.sum("w").alias("w")).first()
-            top, total = stats.top or 0.0, stats.w or 0.0
-            if top <= 0 or total <= 0:
-                trees.append(tree)
-                weights.append(1.0)
+    SIZES, GAINS, DEPTHS = (100, 200), (1e-7, 1e-8, 1e-9), (10, 21, 42)
+
+    def fit(self, X: np.ndarray, y: np.ndarray) -> ChosenForest:
+        candidates = list(product(self.SIZES, self.GAINS, self.DEPTHS))
+        errors = np.zeros(len(candidates))
+        for train, held in folds(len(y)):
+            largest = Forest(self.seed, max(self.SIZES), max(self.DEPTHS), min(self.GAINS)).fit(X[train], y[train]).trees_
+            for gain, depth in product(self.GAINS, self.DEPTHS):
+                each = largest.predict(X[held], depth, gain)
+                for size in self.SIZES:
+                    errors[candidates.index((size, gain, depth))] += ((each[:size].mean(0) - y[held]) ** 2).sum()
+        self.count, self.least_gain, self.depth = candidates[int(np.argmin(errors))]
+        return super().fit(X, y)
+
+
+class ExtraTrees:
+    """Mean of trees that try one random cut for each feature and node, all grown on every row."""
+
+    def __init__(self, seed: int = 21, trees: int = 200, depth: int = 21):
+        self.seed, self.count, self.depth = seed, trees, depth
+
+    def fit(self, X: np.ndarray, y: np.ndarray) -> ExtraTrees:
+        sizes = [min(TREES_AT_ONCE, self.count - first) for first in range(0, self.count, TREES_AT_ONCE)]
+        self.parts_ = [grow(np.tile(X, (n, 1)), np.tile(y, n), self.depth, n, seed=self.seed + i)[0] for i, n in enumerate(sizes)]
+        return self
+
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        return np.concatenate([part.predict(X) for part in self.parts_]).mean(0)
+
+
+class AdaBoost:
+    """AdaBoost.R2 (Drucker, 1997) with linear loss: the weighted median of trees grown on rows drawn by weight."""
+
+    def __init__(self, seed: int = 21, rounds: int = 200, rate: float = 0.5, depth: int = 21, least_gain: float = 5e-6):
+        self.seed, self.rounds, self.rate, self.depth, self.least_gain = seed, rounds, rate, depth, least_gain
+
+    def fit(self, X: np.ndarray, y: np.ndarray) -> AdaBoost:
+        rng = np.random.default_rng(self.seed)
+        share = np.full(len(y), 1 / len(y))
+        self.trees_, self.weights_ = [], []
+        for _ in range(self.rounds):
+            rows = rng.choice(len(y), len(y), p=share)
+            tree = grow(X[rows], y[rows], self.depth, least_gain=self.least_gain)[0]
+            errors = np.abs(tree.predict(X)[0] - y)
+            loss = errors / (errors.max() or 1.0)
+            mean = float(share @ loss)
+            if mean >= 0.5 and self.trees_:
                 break
-            avg = stats.we / (top * total)
-            if avg >= 0.5:
-                if not trees:
-                    trees.append(tree)
-                    weights.append(1.0)
+            self.trees_.append(tree)
+            if mean <= 0 or mean >= 0.5:
+                self.weights_.append(1.0)
                 break
-            beta = avg / (1 - avg)
-            trees.append(tree)
-            weights.append(self.rate * math.log(1 / max(beta, 1e-300)))
-            # New weights, rescaled by the old total so they stay near one in sum.
-            cur = scored.select("vec", "label", (F.col("w") / F.lit(total)
-                                                 * F.pow(F.lit(beta), (1 - F.col("_err") / top) * self.rate))
-                                .alias("w"))
-            # Keep each round's weights in memory and cut the lineage every few rounds.
-            if cut is not None and (r + 1) % CUT_ROUNDS == 0:
-                cur = cut(cur)
-                for old in held:
-                    old.unpersist()
-                held = []
+            beta = mean / (1 - mean)
+            self.weights_.append(self.rate * np.log(1 / beta))
+            share = share * beta ** ((1 - loss) * self.rate)
+            share /= share.sum()
+        return self
+
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        each = np.stack([tree.predict(X)[0] for tree in self.trees_])
+        order = np.argsort(each, axis=0, kind="stable")
+        reached = np.cumsum(np.array(self.weights_)[order], axis=0)
+        median = (reached >= reached[-1] / 2).argmax(0)
+        return each[order[median, np.arange(len(X))], np.arange(len(X))]
+
+
+class Boosting:
+    """Rounds of trees fitted to what the ones before leave over, for squared loss.
+
+    A leaf predicts ``sum of what is left / (rows + penalty)`` and counts
+    ``rate`` times. ``partial_fit`` continues with as many rounds again on new
+    rows alone. Rounds without any cut only add up in ``base_``.
+    """
+
+    def __init__(self, rounds: int, rate: float, depth: int, penalty: float = 0.0, least_gain: float = 0.0, total_gain: float = 0.0):
+        self.rounds, self.rate, self.depth, self.penalty = rounds, rate, depth, penalty
+        self.least_gain, self.total_gain = least_gain, total_gain
+
+    def fit(self, X: np.ndarray, y: np.ndarray) -> Boosting:
+        self.base_, self.trees_ = float(y.mean()), None
+        return self.partial_fit(X, y)
+
+    def partial_fit(self, X: np.ndarray, y: np.ndarray) -> Boosting:
+        left, order, grown = y - self.predict(X), sorted_rows(X), []
+        for _ in range(self.rounds):
+            tree, leaf = grow(X, left, self.depth, 1, max(self.least_gain, self.total_gain / len(y)), self.penalty, order=order)
+            tree.value *= self.rate
+            left = left - tree.value[leaf]
+            if len(tree.value) == 1:
+                self.base_ += float(tree.value[0])
             else:
-                cur = cur.persist()
-                held.append(cur)
-        for old in held:
-            old.unpersist()
-        return AdaBoostModel(trees, weights)
+                grown.append(tree)
+        starts = np.concatenate([[0], np.cumsum([len(t.value) for t in grown])]).astype(np.int64)
+        if grown:
+            arrays = {name: np.concatenate([t.arrays()[name] for t in grown]) for name in grown[0].arrays()}
+            arrays["root"] = starts[:-1]
+            arrays["left"] = np.where(arrays["left"] >= 0, arrays["left"] + np.repeat(starts[:-1], np.diff(starts)), -1)
+            new = Trees(**arrays)
+            self.trees_ = new if self.trees_ is None else self.trees_.joined(new)
+        return self
+
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        return np.full(len(X), self.base_) if self.trees_ is None else self.base_ + self.trees_.predict(X).sum(0)
+
+    def arrays(self) -> dict[str, np.ndarray]:
+        return {"base": np.array([self.base_])} | ({} if self.trees_ is None else self.trees_.arrays())
+
+    def restore(self, arrays: dict[str, np.ndarray]) -> Boosting:
+        self.base_ = float(arrays["base"][0])
+        self.trees_ = Trees.of_arrays(arrays) if "root" in arrays else None
+        return self
+
+
+def gradient_boosting() -> Boosting:
+    return Boosting(rounds=200, rate=0.5, depth=21, least_gain=5e-6)
+
+
+def regularised_boosting(rounds: int = 1000, rate: float = 0.001, depth: int = 21) -> Boosting:
+    """Boosting with a penalty of one row in each leaf; a cut must remove 1e-6 of squared error in all."""
+    return Boosting(rounds, rate, depth, penalty=1.0, total_gain=1e-6)
+
+
+class Voting:
+    """Weighted mean of members, each made by a function that fits it to the rows."""
+
+    def __init__(self, members: list[Callable], weights: tuple[float, ...]):
+        self.members, self.weights = members, weights
+
+    def fit(self, X: np.ndarray, y: np.ndarray) -> Voting:
+        self.fitted_ = [member(X, y) for member in self.members]
+        return self
+
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        return np.average([model.predict(X) for model in self.fitted_], axis=0, weights=self.weights)
+
+
+def standard_voting(seed: int) -> Voting:
+    """Ridge, forest, unpenalised linear and boosted model, weighted 1:8:1:4."""
+    return Voting([lambda X, y: chosen_ridge(X, y, (0.001, 0.01, 0.1)), Forest(seed, 500, 42, 1e-7).fit,
+                   RidgeModel(0.0).fit, regularised_boosting(500, 0.1, 6).fit], (1, 8, 1, 4))
+
+
+class Stacking:
+    """A ridge over the members' predictions, learnt from rows that the members had not seen."""
+
+    def __init__(self, members: list[Callable], alphas: tuple[float, ...] = (0.01, 0.1)):
+        self.members, self.alphas = members, alphas
+
+    def fit(self, X: np.ndarray, y: np.ndarray) -> Stacking:
+        unseen = np.zeros((len(y), len(self.members)))
+        for train, held in folds(len(y)):
+            unseen[held] = np.stack([member().fit(X[train], y[train]).predict(X[held]) for member in self.members], 1)
+        self.final_ = chosen_ridge(unseen, y, self.alphas)
+        self.fitted_ = [member().fit(X, y) for member in self.members]
+        return self
+
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        return self.final_.predict(np.stack([model.predict(X) for model in self.fitted_], 1))
+
+
+def standard_stacking(seed: int) -> Stacking:
+    """A forest and a boosted model below a ridge."""
+    return Stacking([lambda: Forest(seed, 200, 42, 1e-8), lambda: regularised_boosting(200, 0.001, 6)])

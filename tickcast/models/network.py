@@ -75,5 +75,13 @@ class MLPRegressor:
     def predict(self, X: np.ndarray) -> np.ndarray:
         return self._forward(np.asarray(X, dtype=float))[-1][:, 0]
 
-    def get_weights(self) -> list[np.ndarray]:
-        return [*self.W_, *self.b_]
+    def arrays(self) -> dict[str, np.ndarray]:
+        """Weights and biases by layer."""
+        return {f"{name}{i}": values for name, layers in (("weights", self.W_), ("biases", self.b_)) for i, values in enumerate(layers)}
+
+    def restore(self, arrays: dict[str, np.ndarray]) -> "MLPRegressor":
+        """Take over stored arrays, whatever their shape."""
+        outputs = [*self.hidden, 1]
+        self.b_ = [np.array(arrays[f"biases{i}"], float) for i in range(len(outputs))]
+        self.W_ = [np.array(arrays[f"weights{i}"], float).reshape(-1, n) for i, n in enumerate(outputs)]
+        return self

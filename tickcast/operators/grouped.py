@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -36,7 +37,13 @@ PATH_SCHEMA = T.StructType([
     T.StructField("prev_close", T.DoubleType()),
     T.StructField("n_train", T.IntegerType()),
     T.StructField("path", T.ArrayType(T.DoubleType())),
+    T.StructField("error", T.StringType()),
+    T.StructField("first_fit_as_of", T.DateType()),
+    T.StructField("updates", T.IntegerType()),
+    T.StructField("trained_through", T.DateType()),
+    T.StructField("parameters", T.MapType(T.StringType(), T.ArrayType(T.DoubleType()))),
 ])
+PATH_COLUMNS = PATH_SCHEMA.fieldNames()
 
 GROUP_COLUMNS = ["kind", "exchange", "series_id", "date", "bar_date", "isin", "close", "prev_close",
                  "label", "features", "complete"]
@@ -92,10 +99,6 @@ def recurse(model, x_T: np.ndarray, horizon: int, n_lags: int, level: bool = Fal
     return out
 
 
-def _as_matrix(col: pd.Series) -> np.ndarray:
-    return np.array([np.asarray(v, dtype=float) for v in col], dtype=float)
-
-
 def _seed(kind: str, series_id: str) -> int:
     """A stable seed from the series key, so refits and reruns repeat exactly."""
     import zlib
@@ -114,91 +117,128 @@ def _make(estimator: Callable, seed: int):
     return estimator(seed) if len(params) >= 1 else estimator()
 
 
-def series_forecaster(as_of_dates: Sequence[dt.date], window_days: int, horizon: int,
-                      estimator: Callable[[], object], min_lag: int = RETURN_LAGS + 1,
-                      level: bool = False, train_through_as_of: bool = False, warm_start: bool = False):
+@dataclass(frozen=True)
+class Forecaster:
+    """How a model forecasts a series.
+
+    ``estimator`` makes a fresh estimator, given the series' seed if it takes an
+    argument. With ``level`` it learns log levels, else log returns. A
+    ``continued`` model is fitted on the first as-of date that has training rows
+    and later only updated (``partial_fit``) with the rows dated after those it
+    has seen. A ``direct`` one has ``path(closes, regressors, future)``
+    instead of the recursion.
+    """
+
+    estimator: Callable
+    level: bool = False
+    continued: bool = False
+    direct: bool = False
+
+
+def direct_inputs(window: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+    """Regressors of a window's days and of the days after it, from the return features of the window.
+
+    Movement before the window's first day counts as 0, as does movement that is missing.
+    """
+    regressors = window[:, RETURN_LAGS:].copy()
+    moves = regressors[:, 2:]
+    moves[np.arange(len(window))[:, None] < np.arange(MOVEMENT_DEPTH)] = 0.0
+    regressors[:, 2:] = np.nan_to_num(moves)
+    last = regressors[-1]
+    future = [np.concatenate([last[:2], movement_step(last[2:], step)]) for step in range(1, horizon + 1)]
+    return regressors, np.array(future)
+
+
+def series_forecaster(as_of_dates: Sequence[dt.date], window_days: int, horizon: int, forecaster: Forecaster,
+                      keep_models: bool = False):
     """Build the grouped function: one series' day rows -> one forecast path per as-of date.
 
-    With ``warm_start`` the series' model is fitted on the first as-of date that
-    has training rows and, on later dates, only updated (``partial_fit``) with
-    the rows dated after the last row it has seen; dates are visited in order.
+    Whatever an estimator raises ends up in the ``error`` of that series and
+    date; no other row is affected. The function also takes the series' saved
+    model, which a continued forecaster goes on with. With ``keep_models`` the
+    row of the last date carries the fitted model, if the run has changed it.
     """
-    dates = sorted(as_of_dates)
-    n_lags = LEVEL_LAGS if level else RETURN_LAGS
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date").reset_index(drop=True)
-        day = pdf["date"].to_numpy()
-        is_bar = (pdf["date"] == pdf["bar_date"]).to_numpy()
-        complete = pdf["complete"].fillna(False).to_numpy(dtype=bool)
-        feats = _as_matrix(pdf["features"])
-        label = pdf["label"].to_numpy(dtype=float)
-        pos = {d: i for i, d in enumerate(day)}
+    dates = np.array(sorted(as_of_dates), "datetime64[D]")
+    n_lags = LEVEL_LAGS if forecaster.level else RETURN_LAGS
+
+    def run(pdf: pd.DataFrame, saved: pd.DataFrame | None = None) -> pd.DataFrame:
+        if pdf.empty:
+            return pd.DataFrame([], columns=PATH_COLUMNS)
+        pdf = pdf.sort_values("date")
+        day = pdf["date"].to_numpy("datetime64[D]")
+        bars = np.flatnonzero(pdf["bar_date"].to_numpy("datetime64[D]") == day)
+        complete = pdf["complete"].fillna(False).to_numpy(bool)
+        features = np.array([np.asarray(v, float) for v in pdf["features"]])
+        label, closes, previous = (pdf[c].to_numpy(float) for c in ("label", "close", "prev_close"))
+        key = tuple(pdf[c].iat[0] for c in ("kind", "exchange", "series_id"))
+        fresh = lambda: _make(forecaster.estimator, _seed(str(key[0]), str(key[2])))
+        model, first_fit, updates, through, changed = None, None, 0, None, False
+        if saved is not None and len(saved):
+            first_fit, updates, through = (saved[c].iat[0] for c in ("first_fit_as_of", "updates", "trained_through"))
+            through = np.datetime64(through, "D")
+            model = fresh().restore({k: np.asarray(v) for k, v in dict(saved["parameters"].iat[0]).items()})
         rows = []
-        warm = None
-        seen_through = None
-        for T_ in dates:
-            if T_ not in pos:
-                continue
-            t_idx = pos[T_]
-            start = T_ - dt.timedelta(days=window_days)
-            first = next((i for i in range(t_idx + 1) if is_bar[i] and day[i] >= start), None)
-            if first is None:
+        for date in dates:
+            at = int(np.searchsorted(day, date))
+            bar = int(np.searchsorted(day[bars], date - np.timedelta64(window_days, "D")))
+            if at == len(day) or day[at] != date or bar == len(bars) or bars[bar] > at:
                 continue
-            F_T = day[first]
-            lo = F_T + dt.timedelta(days=min_lag)
-            last_train = T_ if train_through_as_of else T_ - dt.timedelta(days=1)
-            sel = complete & (pdf["date"] >= lo).to_numpy() & (pdf["date"] <= last_train).to_numpy()
-            n = int(sel.sum())
-            path = None
-            x_T = feats[t_idx]
-            if warm_start and n > 0:
-                seed = _seed(str(pdf["kind"].iat[0]), str(pdf["series_id"].iat[0]))
-                dates_sel = pdf["date"].to_numpy()[sel]
+            first = bars[bar]
+            begin = np.searchsorted(day, day[first] + np.timedelta64(LEVEL_LAGS, "D"))
+            train = begin + np.flatnonzero(complete[begin:at])
+            path, error = None, None
+            try:
                 with np.errstate(all="ignore"):
-                    if warm is None:
-                        warm = _make(estimator, seed).fit(feats[sel], label[sel])
-                        seen_through = max(dates_sel)
+                    if forecaster.direct:
+                        path = fresh().path(closes[first:at + 1], *direct_inputs(features[first:at + 1], horizon))
                     else:
-                        new = sel & (pdf["date"] > seen_through).to_numpy()
-                        if new.any():
-                            warm.partial_fit(feats[new], label[new])
-                            seen_through = max(pdf["date"].to_numpy()[new])
-            if n > 0 and np.isfinite(x_T).all():
-                try:
-                    with np.errstate(all="ignore"):
-                        if warm_start:
-                            model = warm
+                        if len(train) and (model is None or not forecaster.continued):
+                            model = fresh().fit(features[train], label[train])
+                            first_fit, through, changed = first_fit or date.item(), day[train[-1]], True
+                        elif len(train) and day[train[-1]] > through:
+                            new = train[day[train] > through]
+                            model.partial_fit(features[new], label[new])
+                            updates, through, changed = updates + 1, day[new[-1]], True
+                        if not len(train):
+                            error = "no training rows"
+                        elif np.isfinite(features[at]).all():
+                            path = recurse(model, features[at], horizon, n_lags, forecaster.level)
                         else:
-                            seed = _seed(str(pdf["kind"].iat[0]), str(pdf["series_id"].iat[0]))
-                            model = _make(estimator, seed).fit(feats[sel], label[sel])
-                        p = recurse(model, x_T, horizon, n_lags, level)
-                    if np.isfinite(p).all():
-                        path = p.tolist()
-                except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-                    path = None
-            rows.append((pdf["kind"].iat[0], pdf["exchange"].iat[0], pdf["series_id"].iat[0], T_, F_T,
-                         pdf["isin"].iat[first], float(pdf["prev_close"].iat[t_idx])
-                         if pd.notna(pdf["prev_close"].iat[t_idx]) else None, n, path))
-        return pd.DataFrame(rows, columns=[f.name for f in PATH_SCHEMA.fields])
+                            error = "incomplete features on the as-of date"
+                if path is not None and not np.isfinite(path).all():
+                    path, error = None, "forecast is not finite"
+            except Exception as failure:  # any estimator may be plugged in
+                path, error = None, f"{type(failure).__name__}: {failure}"
+            state = None
+            if keep_models and changed and date == dates[-1]:
+                state = {k: np.asarray(v, float).ravel() for k, v in model.arrays().items()}
+            rows.append((*key, date.item(), day[first].item(), pdf["isin"].iat[first],
+                         None if np.isnan(previous[at]) else previous[at], len(train), path, error,
+                         first_fit, updates, None if through is None else through.item(), state))
+        return pd.DataFrame(rows, columns=PATH_COLUMNS)
 
     return run
 
 
 def forecast_paths(features: DataFrame, as_of_dates: Sequence[dt.date], window_days: int, horizon: int,
-                   estimator: Callable[[], object], level: bool = False,
-                   train_through_as_of: bool = False, key: Sequence[str] = SERIES_KEY,
-                   warm_start: bool = False) -> DataFrame:
-    """Per series and as-of date, the forecast path (log returns for steps 0..horizon) of ``estimator``.
+                   forecaster: Forecaster, key: Sequence[str] = SERIES_KEY, saved: DataFrame | None = None,
+                   keep_models: bool = False) -> DataFrame:
+    """Per series and as-of date, the forecast path (log returns for steps 0..horizon).
 
     ``features`` is a feature table (see :func:`tickcast.operators.features.feature_table`)
-    covering ``[first as-of - window_days, last as-of]``. The path is null
-    when the window has no complete training row or a prediction is not finite.
+    covering ``[first as-of - window_days, last as-of]``. Without a path, ``error``
+    says why. ``saved`` holds one earlier fitted model per series, which is sent
+    to the series' task with its rows.
+
+    Fitting takes far longer than moving a series' few rows, so the series are
+    dealt over several times as many partitions as there are cores.
     """
-    fn = series_forecaster(as_of_dates, window_days, horizon, estimator,
-                           min_lag=LEVEL_LAGS if level else RETURN_LAGS + 1, level=level,
-                           train_through_as_of=train_through_as_of, warm_start=warm_start)
-    return features.select(*GROUP_COLUMNS).groupBy(*key).applyInPandas(fn, PATH_SCHEMA)
+    fn = series_forecaster(as_of_dates, window_days, horizon, forecaster, keep_models)
+    rows = features.select(*GROUP_COLUMNS).repartition(4 * features.sparkSession.sparkContext.defaultParallelism, *key)
+    if saved is None:
+        return rows.groupBy(*key).applyInPandas(lambda series: fn(series), PATH_SCHEMA)
+    models = saved.select(*key, "first_fit_as_of", "updates", "trained_through", "parameters")
+    return rows.groupBy(*key).cogroup(models.groupBy(*key)).applyInPandas(fn, PATH_SCHEMA)
 
 
 def with_steps(table: DataFrame, forecast: Callable[[DataFrame], DataFrame],

@@ -1,14 +1,17 @@
-"""Scoring runs with the other forecast models, and hooks for user-supplied ones.
+"""Scoring runs with any forecast model, by name or supplied by the user.
 
-Each job scores the active securities of the exchange against the index on
-the standard as-of date, through the same recursion and index-relative score
-as the ridge run, and returns the same columns.
+Every model is fitted for each series of its own, index and securities alike, and
+scored like the ridge run. The models that a run names are in
+:mod:`tickcast.models.named`; some go on from one scoring day to the next, and
+their fitted form can be kept in a table that a later run starts from.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,23 +20,79 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickcast.config import RunSettings
-from tickcast.models.linear import PolyRidgeModel
-from tickcast.models.network import MLPRegressor
+from tickcast.models.named import FORECASTERS
 from tickcast.operators.features import regressor_table
+from tickcast.operators.grouped import Forecaster
+from tickcast.operators.timeseries import SERIES_KEY
 from tickcast.plans import standard
-from tickcast.plans.scoring import RunInputs, materialise, model_paths, score_paths
+from tickcast.plans.scoring import RunInputs, materialise, model_paths, save_scores, score_paths
+from tickcast.session import scratch_path
 from tickcast.sources.schemas import SCORE_ROWS
-from tickcast.sources.tables import Tables
+from tickcast.sources.tables import Tables, read_if_present
 
 SCORE_COLUMNS = [f.name for f in SCORE_ROWS.fields]
 
+#: A series' model as an earlier run left it, with the last day that the run scored.
+SAVED_MODELS = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("exchange", T.StringType()),
+    T.StructField("series_id", T.StringType()),
+    T.StructField("first_fit_as_of", T.DateType()),
+    T.StructField("updates", T.IntegerType()),
+    T.StructField("trained_through", T.DateType()),
+    T.StructField("parameters", T.MapType(T.StringType(), T.ArrayType(T.DoubleType()))),
+    T.StructField("model", T.StringType()),
+    T.StructField("as_of", T.DateType()),
+])
+
+
+def load_models(spark: SparkSession, path: str, settings: RunSettings) -> DataFrame | None:
+    """Each series' latest model saved on or before the first day of the run; None if nothing was ever saved."""
+    saved = read_if_present(spark, path, SAVED_MODELS)
+    if saved is None:
+        return None
+    saved = saved.filter((F.col("model") == settings.model) & (F.col("exchange") == settings.exchange)
+                         & (F.col("as_of") <= F.lit(settings.start)))
+    latest = saved.groupBy(*SERIES_KEY).agg(F.max("as_of").alias("as_of"))
+    return saved.join(latest, [*SERIES_KEY, "as_of"]).dropDuplicates(list(SERIES_KEY))
 
-def grouped_model_scores(tables: Tables, settings: RunSettings, estimator: Callable, model: str,
-                         level: bool = False) -> DataFrame:
-    """Score a run with any per-series estimator factory (``fit(X, y)`` / ``predict(X)``)."""
+
+def save_models(paths: DataFrame, model: str, path: str) -> None:
+    """Add the models that a run has fitted or updated to the table at ``path``; a repeated run adds nothing."""
+    changed = paths.filter("parameters is not null").withColumn("model", F.lit(model)).select(*SAVED_MODELS.fieldNames())
+    changed.write.mode("append").partitionBy("model", "as_of").parquet(path)
+
+
+def scored_run(inputs: RunInputs, model: str, forecaster: Forecaster | None = None, models_path: str | None = None) -> DataFrame:
+    """Scores of one model over the run's days, written to the shared folder.
+
+    With ``models_path``, a model that goes on from day to day starts from what
+    an earlier run saved there, and is saved again.
+    """
+    forecaster = forecaster or FORECASTERS[model]
+    keep = models_path is not None and forecaster.continued
+    spark = inputs.tables.spark
+    saved = load_models(spark, models_path, replace(inputs.settings, model=model)) if keep else None
+    paths = materialise(model_paths(inputs, forecaster, saved, keep))
+    if keep:
+        save_models(paths, model, models_path)
+    return materialise(score_paths(paths.drop("parameters"), inputs, model))
+
+
+def model_scores(tables: Tables, settings: RunSettings, models: Sequence[str] = (), store_path: str | None = None,
+                 models_path: str | None = None) -> DataFrame:
+    """Score a run with the model its settings name, or with several, and save the scores.
+
+    Unknown names are refused before any table is read. The models share one
+    feature table and do not affect each other.
+    """
+    runs = [replace(settings, model=name) for name in models or [settings.model]]
     inputs = RunInputs(tables, settings)
-    paths = materialise(model_paths(inputs, estimator, level=level))
-    return score_paths(paths, inputs, model).select(*SCORE_COLUMNS)
+    if len(runs) > 1:
+        inputs.write_features(*{"level" if FORECASTERS[run.model].level else "return" for run in runs})
+    scores = reduce(DataFrame.unionByName, [scored_run(inputs, run.model, models_path=models_path) for run in runs])
+    save_scores(scores, store_path or scratch_path(tables.spark, "forecast_scores"))
+    return scores.select(*SCORE_COLUMNS)
 
 
 def _one_day(model: str, as_of=None, horizons=standard.HORIZONS) -> RunSettings:
@@ -41,17 +100,87 @@ def _one_day(model: str, as_of=None, horizons=standard.HORIZONS) -> RunSettings:
     return standard.settings(start=d, end=d, horizons=horizons, model=model)
 
 
-def poly_ridge_forecast(spark: SparkSession, base_dir: str, as_of=None, alpha: float = 1e-5) -> DataFrame:
-    """Cubic polynomial features of standardised inputs and ridge (penalty 1e-5), per series."""
-    return grouped_model_scores(Tables(spark, base_dir), _one_day("poly_ridge", as_of),
-                                lambda: PolyRidgeModel(alpha=alpha), "poly_ridge")
+def poly_ridge_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Cubic polynomial terms, standardised on the training rows, and ridge with penalty 1e-5."""
+    return model_scores(Tables(spark, base_dir), _one_day("poly_ridge", as_of))
+
+
+def decision_tree_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """A regression tree of depth 21."""
+    return model_scores(Tables(spark, base_dir), _one_day("decision_tree", as_of))
+
+
+def random_forest_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """A forest chosen over five folds among 18 sizes, depths and impurity thresholds."""
+    return model_scores(Tables(spark, base_dir), _one_day("random_forest", as_of))
+
+
+def extra_trees_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """200 extremely randomised trees of depth 21."""
+    return model_scores(Tables(spark, base_dir), _one_day("extra_trees", as_of))
+
+
+def adaboost_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """The weighted median of up to 200 boosted trees."""
+    return model_scores(Tables(spark, base_dir), _one_day("adaboost", as_of))
+
+
+def gradient_boost_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """200 rounds of gradient boosting at rate 0.5."""
+    return model_scores(Tables(spark, base_dir), _one_day("gradient_boost", as_of))
+
+
+def regularised_boost_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """1,000 rounds of boosting at rate 0.001 with penalised leaves."""
+    return model_scores(Tables(spark, base_dir), _one_day("regularised_boost", as_of))
+
+
+def svr_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Support vector regression with kernel, degree, epsilon, cost and tolerance chosen over five folds."""
+    return model_scores(Tables(spark, base_dir), _one_day("svr", as_of))
+
 
+def voting_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """The mean of ridge, forest, linear and boosted model, weighted 1:8:1:4 at every step."""
+    return model_scores(Tables(spark, base_dir), _one_day("voting", as_of))
 
-def mlp_forecast(spark: SparkSession, base_dir: str, as_of=None, learning_rate: float = 1e-4) -> DataFrame:
-    """A 22-128-64-1 network per series, one epoch on log levels with 15 lags, recursing on levels."""
-    return grouped_model_scores(Tables(spark, base_dir), _one_day("mlp", as_of),
-                                lambda seed: MLPRegressor(learning_rate=learning_rate, seed=seed), "mlp",
-                                level=True)
+
+def stacking_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """A ridge over what a forest and a boosted model predict for rows they have not seen."""
+    return model_scores(Tables(spark, base_dir), _one_day("stacking", as_of))
+
+
+def mlp_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """A 22-128-64-1 network, trained for one epoch on log levels."""
+    return model_scores(Tables(spark, base_dir), _one_day("mlp", as_of))
+
+
+def arima_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """ARIMA on daily closes with seven regressors, forecasting all days at once."""
+    return model_scores(Tables(spark, base_dir), _one_day("arima", as_of))
+
+
+def walk_forward_model_scores(spark: SparkSession, base_dir: str, models: Sequence[str] = ("poly_ridge", "mlp", "arima"),
+                              settings: RunSettings | None = None, store_path: str | None = None) -> DataFrame:
+    """Backtest over a range of days with each of the named models, saved under their names."""
+    return model_scores(Tables(spark, base_dir), settings or standard.settings(), models, store_path)
+
+
+def continue_saved_models(spark: SparkSession, base_dir: str, model: str = "mlp", as_of=None,
+                          models_path: str | None = None, store_path: str | None = None) -> DataFrame:
+    """Score the day before ``as_of``, then, in a run that knows only the stored models, ``as_of`` itself.
+
+    Returns the rows of the second run with the age of each security's model.
+    """
+    tables = Tables(spark, base_dir)
+    last = as_of or standard.AS_OF
+    models_path = models_path or scratch_path(spark, "models")
+    store_path = store_path or scratch_path(spark, "forecast_scores")
+    for day in (last - dt.timedelta(days=1), last):
+        inputs = RunInputs(tables, _one_day(model, day))
+        scores = scored_run(inputs, model, models_path=models_path)
+        save_scores(scores, store_path)
+    return scores.select(*SCORE_COLUMNS, "first_fit_as_of", "trained_through")
 
 
 class DriftModel:
@@ -68,8 +197,8 @@ class DriftModel:
 def custom_estimator_forecast(spark: SparkSession, base_dir: str, estimator: Callable | None = None,
                               model: str = "custom", as_of=None) -> DataFrame:
     """Run a user-supplied estimator factory per series through the lags, recursion and scoring."""
-    return grouped_model_scores(Tables(spark, base_dir), _one_day("ridge", as_of),
-                                estimator or DriftModel, model)
+    inputs = RunInputs(Tables(spark, base_dir), _one_day("ridge", as_of))
+    return scored_run(inputs, model, Forecaster(estimator or DriftModel)).select(*SCORE_COLUMNS)
 
 
 SERIES_FORECAST_SCHEMA = T.StructType([
@@ -125,55 +254,3 @@ def custom_series_forecast(spark: SparkSession, base_dir: str, fn: Callable | No
     inputs = RunInputs(Tables(spark, base_dir), s, all_codes=True)
     regs = regressor_table(inputs.dense, inputs.macro, s.start, s.max_horizon)
     return forecast_series(inputs.dense, regs, s.start, horizons, fn or drift_series)
-
-
-
-
-def arima_paths(dense: DataFrame, regressors: DataFrame, as_of: dt.date, horizon: int) -> DataFrame:
-    """Per series: ARIMA on the filled closes through the as-of date, with the seven regressors.
-
-    Forecasts each day T+1..T+H directly from the fitted model; the path is the
-    daily log returns of those levels from the close at T (step 0 is 0).
-    """
-    from tickcast.models.arima import ArimaModel
-    from tickcast.operators.grouped import PATH_SCHEMA
-
-    key = ["kind", "exchange", "series_id"]
-    rows = regressors.join(dense.select(*key, "date", "bar_date", "isin", "close"), [*key, "date"], "left")
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date").reset_index(drop=True)
-        hist = pdf[pdf["date"] <= as_of]
-        fut = pdf[pdf["date"] > as_of]
-        regs = np.array([np.asarray(v, dtype=float) for v in pdf["regressors"]])
-        path = None
-        n = len(hist)
-        try:
-            if np.isfinite(regs[:n]).all() and np.isfinite(regs[n:]).all():
-                with np.errstate(all="ignore"):
-                    m = ArimaModel(max_order=horizon).fit(hist["close"].to_numpy(float), regs[:n])
-                    levels = m.forecast(len(fut), regs[n:])
-                    base = float(hist["close"].iloc[-1])
-                    allv = np.concatenate([[base], levels])
-                    p = np.concatenate([[0.0], np.diff(np.log(allv))])
-                if np.isfinite(p).all():
-                    path = p.tolist()
-        except (np.linalg.LinAlgError, ValueError):
-            path = None
-        cols = [f.name for f in PATH_SCHEMA.fields]
-        if n == 0:
-            return pd.DataFrame([], columns=cols)
-        prev = float(hist["close"].iloc[-2]) if n > 1 else None
-        return pd.DataFrame([(pdf["kind"].iat[0], pdf["exchange"].iat[0], pdf["series_id"].iat[0], as_of,
-                              hist["bar_date"].iat[0], hist["isin"].iat[0], prev, n, path)], columns=cols)
-
-    return rows.groupBy(*key).applyInPandas(run, PATH_SCHEMA)
-
-
-def arima_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Auto-ARIMA per series on daily closes through the as-of date, with the seven regressors."""
-    s = _one_day("arima", as_of)
-    inputs = RunInputs(Tables(spark, base_dir), s)
-    regs = regressor_table(inputs.dense, inputs.macro, s.start, s.max_horizon)
-    paths = materialise(arima_paths(inputs.dense, regs, s.start, s.max_horizon))
-    return score_paths(paths, inputs, "arima").select(*SCORE_COLUMNS)

@@ -23,9 +23,10 @@ from tickcast.config import RunSettings
 from tickcast.functions.dates import date_lit, period_label
 from tickcast.operators.features import feature_table
 from tickcast.operators.macro import macro_daily
-from tickcast.operators.grouped import RidgeModel, forecast_paths
+from tickcast.operators.grouped import Forecaster, RidgeModel, forecast_paths
 from tickcast.operators.timeseries import (SERIES_KEY, fill_calendar, index_series,
                                            security_series, window_extents, with_bar_markers)
+from tickcast.operators.store import scores_to_store_rows
 from tickcast.sources.schemas import SCORE_ROWS
 from tickcast.sources.tables import Tables
 
@@ -52,6 +53,7 @@ class RunInputs:
                  all_codes: bool = False, prices: DataFrame | None = None):
         self.settings = s = settings
         self.tables = tables
+        self.written: dict[str, DataFrame] = {}
         self.universe = None if all_codes else (
             universe if universe is not None else active_universe(tables.securities, s.exchange, s.code))
         lo, hi = s.window_start, s.end
@@ -68,7 +70,11 @@ class RunInputs:
         return window_extents(with_bar_markers(self.dense), s.start, s.end, s.window_days)
 
     def features(self, model: str = "return") -> DataFrame:
-        return feature_table(self.dense, self.macro, model)
+        return self.written[model] if model in self.written else feature_table(self.dense, self.macro, model)
+
+    def write_features(self, *models: str) -> None:
+        """Write feature tables to the shared folder, for runs that read them several times."""
+        self.written = {model: materialise(self.features(model)) for model in models}
 
 
 def materialise(df: DataFrame) -> DataFrame:
@@ -88,19 +94,16 @@ def _sum_slice(arr: str, start: int, length: int):
     return F.aggregate(F.slice(F.col(arr), start, length), F.lit(0.0), lambda a, b: a + b)
 
 
-def model_paths(inputs: RunInputs, estimator, level: bool = False, warm_start: bool = False) -> DataFrame:
-    """Per series and as-of date: the predicted log-return path (steps 0..H), or null on failure.
-
-    Columns: kind, exchange, series_id, as_of, first_bar, isin, prev_close, n_train, path.
-    """
+def model_paths(inputs: RunInputs, forecaster: Forecaster, saved: DataFrame | None = None,
+                keep_models: bool = False) -> DataFrame:
+    """Per series and as-of date: the predicted log-return path (steps 0..H), or null and the error."""
     s = inputs.settings
-    feats = inputs.features("level" if level else "return")
-    return forecast_paths(feats, days_of(s), s.window_days, s.max_horizon, estimator, level=level,
-                          warm_start=warm_start)
+    feats = inputs.features("level" if forecaster.level else "return")
+    return forecast_paths(feats, days_of(s), s.window_days, s.max_horizon, forecaster, saved=saved, keep_models=keep_models)
 
 
 def ridge_paths(inputs: RunInputs, alpha: float = RIDGE_ALPHA) -> DataFrame:
-    return model_paths(inputs, lambda: RidgeModel(alpha))
+    return model_paths(inputs, Forecaster(lambda: RidgeModel(alpha)))
 
 
 def _returns(path_col: str, horizons) -> list:
@@ -113,7 +116,10 @@ def _finite(c):
 
 
 def score_paths(paths: DataFrame, inputs: RunInputs, model: str) -> DataFrame:
-    """Turn per-series forecast paths into the scored rows of every universe code and as-of date."""
+    """Turn per-series forecast paths into the scored rows of every universe code and as-of date.
+
+    Failed rows say why in ``error``; ``first_fit_as_of`` and ``trained_through`` tell how old the model is.
+    """
     s = inputs.settings
     hs = list(s.horizons)
     with_ret = paths.select("*", *_returns("path", hs))
@@ -125,7 +131,7 @@ def score_paths(paths: DataFrame, inputs: RunInputs, model: str) -> DataFrame:
     index = with_ret.filter((F.col("kind") == "index") & F.col("_ok")).select(
         "as_of", F.array(*[F.col(f"ret_{h}") for h in hs]).alias("_idx"))
     sec = with_ret.filter(F.col("kind") == "security").select(
-        F.col("series_id").alias("code"), "as_of", "isin", "_ok",
+        F.col("series_id").alias("code"), "as_of", "isin", "_ok", "error", "first_fit_as_of", "trained_through",
         F.array(*[F.col(f"ret_{h}") for h in hs]).alias("_sec"))
 
     days = F.sequence(date_lit(s.start), date_lit(s.end))
@@ -148,6 +154,8 @@ def score_paths(paths: DataFrame, inputs: RunInputs, model: str) -> DataFrame:
         F.when(good, sec_ret).alias("security_return"),
         F.when(good, (sec_ret - idx_ret) * 100).alias("score"),
         F.when(good, F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
+        F.when(~good, F.coalesce("error", F.lit("no bars in the window"))).alias("error"),
+        "first_fit_as_of", "trained_through",
     )
 
 
@@ -183,20 +191,41 @@ def days_of(settings: RunSettings) -> list[dt.date]:
     return [settings.start + dt.timedelta(days=i) for i in range(n + 1)]
 
 
-def daily_ridge_scores(spark, base_dir: str, as_of=None, settings: RunSettings | None = None) -> DataFrame:
-    """Ridge scores of every active security of the exchange against its index on one as-of date."""
+def save_scores(scores: DataFrame, store_path: str) -> None:
+    """Merge scored rows into the forecast store, and add the failed ones with their errors to a table beside it."""
+    from tickcast.plans.store import upsert_scores
+
+    upsert_scores(scores.sparkSession, scores_to_store_rows(scores, F.current_timestamp()), store_path)
+    failed = scores.filter("status = 'failed'").select(
+        "exchange", "index_name", "code", "as_of", "model", "error", F.current_timestamp().alias("failed_at")).distinct()
+    failed.write.mode("append").parquet(f"{store_path}_failures")
+
+
+def saved_ridge_scores(tables: Tables, settings: RunSettings, store_path: str | None = None) -> DataFrame:
+    """Score a run with the ridge model and save the scores, by default to a new store in the shared folder."""
+    from tickcast.session import scratch_path
+
+    inputs = RunInputs(tables, settings)
+    scores = materialise(score_paths(materialise(ridge_paths(inputs)), inputs, "ridge"))
+    save_scores(scores, store_path or scratch_path(tables.spark, "forecast_scores"))
+    return scores.select(*[f.name for f in SCORE_ROWS.fields])
+
+
+def daily_ridge_scores(spark, base_dir: str, as_of=None, settings: RunSettings | None = None,
+                       store_path: str | None = None) -> DataFrame:
+    """Ridge scores of every active security of the exchange against its index on one as-of date, saved to a store."""
     from tickcast.plans import standard
 
     d = as_of or standard.AS_OF
-    s = settings or standard.settings(start=d, end=d)
-    return ridge_scores(Tables(spark, base_dir), s)
+    return saved_ridge_scores(Tables(spark, base_dir), settings or standard.settings(start=d, end=d), store_path)
 
 
-def walk_forward_ridge_scores(spark, base_dir: str, settings: RunSettings | None = None) -> DataFrame:
-    """Ridge scores for every calendar day of a range, each day on its own trailing window, in one job."""
+def walk_forward_ridge_scores(spark, base_dir: str, settings: RunSettings | None = None,
+                              store_path: str | None = None) -> DataFrame:
+    """Ridge scores for every calendar day of a range, each day on its own trailing window, saved to a store."""
     from tickcast.plans import standard
 
-    return ridge_scores(Tables(spark, base_dir), settings or standard.settings())
+    return saved_ridge_scores(Tables(spark, base_dir), settings or standard.settings(), store_path)
 
 
 def ridge_return_path_job(spark, base_dir: str, as_of=None, horizon: int = 30) -> DataFrame:
