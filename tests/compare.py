@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["securities", "security_prices", "index_levels", "interest_rates", "inflation_rates",
-          "realised_scores", "forecast_scores"]
+          "realised_scores", "forecast_scores", "security_returns", "index_returns", "security_analytics"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

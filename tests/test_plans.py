@@ -4,6 +4,7 @@ and feature building stays inside the JVM (no Python UDF)."""
 import contextlib
 import io
 
+from tickcast.sources.tables import Tables
 from tickcast.plans import candles, features, quality, reads
 
 
@@ -44,7 +45,7 @@ def _node_numbers(p: str, needle: str) -> list[int]:
 
 
 def test_dedup_aggregates_partially_before_the_shuffle(spark, sf001):
-    p = plan(quality.ingest_security_prices(spark, sf001))
+    p = plan(quality.ingest_bars(Tables(spark, sf001).security_prices, quality.SECURITY_KEY, quality.CLEAN_BAR_COLUMNS).clean)
     partial = _node_numbers(p, "partial_min")
     shuffles = _node_numbers(p, "Exchange")
     assert partial and shuffles and min(partial) < min(shuffles)

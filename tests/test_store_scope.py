@@ -5,10 +5,11 @@ import datetime as dt
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickcast.models.linear import PolyRidgeModel, expand
 from tickcast.plans import standard
-from tickcast.plans.backtest import completed_dates, run_scope
+from tickcast.plans.backtest import JOURNAL_SCHEMA, completed_dates, run_scope
 from tickcast.plans.store import upsert_scores
 from tickcast.sources.schemas import FORECAST_SCORES
 from tickcast.sources.tables import read_if_present
@@ -39,11 +40,13 @@ def test_one_code_completes_no_date_for_the_full_run(spark, tmp_path):
     path = str(tmp_path / "journal")
     one, full = standard.settings(start=DAY, end=DAY, code="900001"), standard.settings(start=DAY, end=DAY)
     assert completed_dates(spark, path, one) == set()
-    schema = "model string, exchange string, index_name string, code string, horizons string, months int, as_of date"
+    schema = StructType(JOURNAL_SCHEMA.fields[:-1])
     spark.createDataFrame([(*run_scope(one).values(), DAY)], schema).withColumn("completed_at", F.current_timestamp()) \
          .write.parquet(path)
     assert completed_dates(spark, path, one) == {DAY}
     assert completed_dates(spark, path, full) == set()
+    other_rates = standard.settings(start=DAY, end=DAY, code="900001", inflation_fill="forward")
+    assert completed_dates(spark, path, other_rates) == set()
 
 
 def test_only_a_missing_path_counts_as_no_store(spark, tmp_path):

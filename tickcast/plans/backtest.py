@@ -10,6 +10,7 @@ the run had never stopped. Each block is one Spark job over all its dates.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from pyspark.sql import types as T
 
 from tickcast.config import RunSettings
 from tickcast.operators.store import scores_to_store_rows
-from tickcast.plans.scoring import days_of, ridge_scores
+from tickcast.plans.models import scored_run
+from tickcast.plans.scoring import RunInputs, days_of
 from tickcast.plans.store import upsert_scores
 from tickcast.sources.tables import Tables, read_if_present
 
@@ -28,6 +30,7 @@ JOURNAL_SCHEMA = T.StructType([
     T.StructField("code", T.StringType()),
     T.StructField("horizons", T.StringType()),
     T.StructField("months", T.IntegerType()),
+    *[T.StructField(name, T.StringType()) for name in ("institution", "interest_type", "inflation_type", "inflation_fill")],
     T.StructField("as_of", T.DateType()),
     T.StructField("completed_at", T.TimestampType()),
 ])
@@ -36,7 +39,7 @@ JOURNAL_SCHEMA = T.StructType([
 def completed_dates(spark: SparkSession, journal_path: str, settings: RunSettings) -> set[dt.date]:
     """As-of dates that a run with these settings has already saved in full.
 
-    A run for one code, or with other horizons or months, completes no date for any other run.
+    A run for one code, or with other horizons, months or rates, completes no date for any other run.
 
     The journal holds one row per completed date, so this is a small set.
     """
@@ -51,7 +54,9 @@ def completed_dates(spark: SparkSession, journal_path: str, settings: RunSetting
 def run_scope(settings: RunSettings) -> dict:
     """What a journaled date is complete for."""
     return {"model": settings.model, "exchange": settings.exchange, "index_name": settings.index_name,
-            "code": settings.code, "horizons": ",".join(map(str, settings.horizons)), "months": settings.months}
+            "code": settings.code, "horizons": ",".join(map(str, settings.horizons)), "months": settings.months,
+            "institution": settings.institution, "interest_type": settings.interest_type,
+            "inflation_type": settings.inflation_type, "inflation_fill": settings.inflation_fill}
 
 
 def _blocks(days: list[dt.date], size: int) -> list[list[dt.date]]:
@@ -70,17 +75,14 @@ def _blocks(days: list[dt.date], size: int) -> list[list[dt.date]]:
 def save_block(spark: SparkSession, tables: Tables, settings: RunSettings, days: list[dt.date],
                store_path: str, journal_path: str, updated_at=None) -> None:
     """Score ``days`` (consecutive) in one job, merge them into the store, then journal them."""
-    s = RunSettings(start=days[0], end=days[-1], horizons=settings.horizons, exchange=settings.exchange,
-                    index_name=settings.index_name, months=settings.months, model=settings.model,
-                    code=settings.code, institution=settings.institution, interest_type=settings.interest_type,
-                    inflation_type=settings.inflation_type, inflation_fill=settings.inflation_fill)
+    s = replace(settings, start=days[0], end=days[-1])
     stamp = updated_at if updated_at is not None else F.current_timestamp()
-    rows = scores_to_store_rows(ridge_scores(tables, s), stamp)
+    rows = scores_to_store_rows(scored_run(RunInputs(tables, s), s.model, models_path=f"{journal_path}_models"), stamp)
     scope = ["exchange", "index_name", "model", "as_of", *(["code"] if s.code else [])]
     upsert_scores(spark, rows, store_path, replace=scope)
     journal = spark.createDataFrame(
         [(*run_scope(s).values(), d) for d in days],
-        "model string, exchange string, index_name string, code string, horizons string, months int, as_of date",
+        T.StructType([f for f in JOURNAL_SCHEMA if f.name != "completed_at"]),
     ).withColumn("completed_at", F.current_timestamp())
     journal.write.mode("append").parquet(journal_path)
 
@@ -90,10 +92,8 @@ def run_walk_forward(spark: SparkSession, tables: Tables, settings: RunSettings,
     """Score every as-of date of ``settings`` not yet journaled; return the dates scored now.
 
     ``max_blocks`` stops after that many blocks (a bounded run that a later
-    call resumes).
+    call resumes). A model that goes on from day to day is kept beside the journal.
     """
-    if settings.model != "ridge":
-        raise ValueError(f"the saved backtest scores with ridge only, not {settings.model!r}")
     done = completed_dates(spark, journal_path, settings)
     todo = [d for d in days_of(settings) if d not in done]
     scored = []

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickcast.operators import macro as mo
 from tickcast.plans import standard
+from tickcast.session import scratch_path, written
 from tickcast.sources.tables import Tables
 
 
@@ -33,12 +35,6 @@ def daily_rate_table(interest_rates: DataFrame, inflation_rates: DataFrame) -> D
             .unionByName(f.select(F.lit("inflation").alias("kind"), *cols)))
 
 
-def ingest_macro_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily rate series of every institution and rate type, interest filled forward, inflation backward."""
-    t = Tables(spark, base_dir)
-    return daily_rate_table(t.interest_rates, t.inflation_rates)
-
-
 def rejected_macro_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine of rate rows with an unparsable date or a null rate."""
     t = Tables(spark, base_dir)
@@ -47,9 +43,15 @@ def rejected_macro_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return i.unionByName(f)
 
 
-def write_macro_rates(spark: SparkSession, base_dir: str, out_path: str, quarantine_path: str) -> None:
-    ingest_macro_rates(spark, base_dir).write.mode("overwrite").partitionBy("kind").parquet(out_path)
-    rejected_macro_rows(spark, base_dir).write.mode("overwrite").parquet(quarantine_path)
+def ingest_macro_rates(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the daily rates of every institution and rate type, interest filled forward, inflation backward.
+
+    Rows without a rate or a readable date go to ``quarantine`` beside them. Returns the daily rates.
+    """
+    t = Tables(spark, base_dir)
+    folder = folder or scratch_path(spark, "macro_rates")
+    written(rejected_macro_rows(spark, base_dir), os.path.join(folder, "quarantine"))
+    return written(daily_rate_table(t.interest_rates, t.inflation_rates), os.path.join(folder, "daily"), ("kind",))
 
 
 def macro_regressor_path(spark: SparkSession, base_dir: str, as_of=standard.AS_OF,

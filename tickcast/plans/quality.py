@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tickcast.functions.dates import date_lit
 from tickcast.operators.bars import (INDEX_KEY, SECURITY_KEY, failure_reason, first_per_key, usable,
                                      valid_condition)
 from tickcast.operators.quality import fault_report, per_date_faults
+from tickcast.session import scratch_path, written
 from tickcast.sources.tables import Tables
 
 CLEAN_BAR_COLUMNS = ["row_id", "exchange", "code", "isin", "date", "open", "high", "low", "close", "volume"]
@@ -42,10 +44,11 @@ class IngestResult:
             (F.sum("_good") - F.count_if(F.col("_good") > 0)).alias("rows_repeated"),
         )
 
-    def write(self, clean_path: str, quarantine_path: str, partition_by=("exchange",)) -> None:
-        """Write the clean table partitioned by exchange, and the quarantine table."""
-        self.clean.write.mode("overwrite").partitionBy(*partition_by).parquet(clean_path)
-        self.quarantine.write.mode("overwrite").parquet(quarantine_path)
+    def write(self, folder: str) -> DataFrame:
+        """Write ``clean`` (by exchange), ``quarantine`` and ``counts`` under a new folder; return the clean table."""
+        written(self.quarantine, os.path.join(folder, "quarantine"))
+        written(self.counts(), os.path.join(folder, "counts"))
+        return written(self.clean, os.path.join(folder, "clean"), ("exchange",))
 
 
 def ingest_bars(raw: DataFrame, key, columns) -> IngestResult:
@@ -57,14 +60,20 @@ def ingest_bars(raw: DataFrame, key, columns) -> IngestResult:
     return IngestResult(clean=clean, quarantine=quarantine, source=raw, key=tuple(key))
 
 
-def ingest_security_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean bar table: one valid bar per (exchange, code, date), the first stored one."""
-    return ingest_bars(Tables(spark, base_dir).security_prices, SECURITY_KEY, CLEAN_BAR_COLUMNS).clean
+def ingest_security_prices(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Write one valid bar per (exchange, code, date), the first stored one, and return these bars.
 
+    ``folder``, by default a new one in the shared folder, receives the clean
+    bars, the bad rows with their reasons, and the numbers of rows read, bad and repeated.
+    """
+    result = ingest_bars(Tables(spark, base_dir).security_prices, SECURITY_KEY, CLEAN_BAR_COLUMNS)
+    return result.write(folder or scratch_path(spark, "security_bars"))
 
-def ingest_index_levels(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean index table: one valid bar per (exchange, index_name, date), the first stored one."""
-    return ingest_bars(Tables(spark, base_dir).index_levels, INDEX_KEY, CLEAN_INDEX_COLUMNS).clean
+
+def ingest_index_levels(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Write one valid bar per (exchange, index_name, date), as for the securities, and return these bars."""
+    result = ingest_bars(Tables(spark, base_dir).index_levels, INDEX_KEY, CLEAN_INDEX_COLUMNS)
+    return result.write(folder or scratch_path(spark, "index_bars"))
 
 
 def bad_price_rows(spark: SparkSession, base_dir: str) -> DataFrame:

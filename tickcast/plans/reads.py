@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickcast.config import RunSettings
-from tickcast.functions import candles as cf
 from tickcast.functions.dates import date_lit
-from tickcast.operators.bars import clean_index_bars, clean_security_bars, first_per_key
+from tickcast.operators.bars import first_per_key
 from tickcast.operators.macro import INFLATION_DATE_FORMAT, INTEREST_DATE_FORMAT, parsed_rates
 from tickcast.plans import standard
 from tickcast.plans.scoring import active_universe
@@ -95,45 +94,27 @@ def security_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stored_security_returns(spark: SparkSession, base_dir: str, exchange: str = standard.EXCHANGE,
                             start=dt.date(2020, 1, 1), end=dt.date(2020, 6, 30)) -> DataFrame:
-    """Daily returns of the active codes of an exchange between two dates.
-
-    Computed from the clean bars: ``close / previous close - 1`` and its log,
-    with the previous bar taken from before ``start`` when there is one.
-    """
+    """Stored daily returns of the active codes of an exchange between two dates, repeats and nulls included."""
     t = Tables(spark, base_dir)
-    prices = restrict_to(t.security_prices.filter(F.col("exchange") == F.lit(exchange))
-                         .filter(F.col("date") <= date_lit(end)), active_universe(t.securities, exchange))
-    return _daily_returns(clean_security_bars(prices), ["exchange", "code"], start)
+    rows = t.security_returns.filter(F.col("exchange") == F.lit(exchange))
+    return restrict_to(between(rows, "date", start, end), active_universe(t.securities, exchange))
 
 
 def stored_index_returns(spark: SparkSession, base_dir: str, exchange: str = standard.EXCHANGE,
                          index_name: str = standard.INDEX_NAME,
                          start=dt.date(2020, 1, 1), end=dt.date(2020, 6, 30)) -> DataFrame:
-    """Daily returns of one index between two dates, from its clean bars."""
-    levels = Tables(spark, base_dir).index_levels.filter(
-        (F.col("exchange") == F.lit(exchange)) & (F.col("index_name") == F.lit(index_name))
-        & (F.col("date") <= date_lit(end)))
-    return _daily_returns(clean_index_bars(levels), ["exchange", "index_name"], start)
-
-
-def _daily_returns(bars: DataFrame, key, start) -> DataFrame:
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*key).orderBy("date")
-    prev = F.lag("close").over(w)
-    out = bars.select(*key, "date", "close", F.lag("date").over(w).alias("prev_date"),
-                      (F.col("close") / prev - 1).alias("daily_return"),
-                      (F.log("close") - F.log(prev)).alias("log_return"))
-    return out.filter(F.col("date") >= date_lit(start))
+    """Stored daily returns of one index between two dates."""
+    rows = Tables(spark, base_dir).index_returns.filter(
+        (F.col("exchange") == F.lit(exchange)) & (F.col("index_name") == F.lit(index_name)))
+    return between(rows, "date", start, end)
 
 
 def stored_security_analytics(spark: SparkSession, base_dir: str, exchange: str = standard.EXCHANGE,
                               start=dt.date(2020, 1, 1), end=dt.date(2020, 6, 30)) -> DataFrame:
-    """Per-bar candle analytics (colour, body, wicks, movement, ratios) of the active codes."""
+    """Stored volatility, beta and average volume of the active codes of an exchange between two dates."""
     t = Tables(spark, base_dir)
-    prices = restrict_to(between(t.security_prices.filter(F.col("exchange") == F.lit(exchange)),
-                                 "date", start, end), active_universe(t.securities, exchange))
-    return clean_security_bars(prices).select("exchange", "code", "date", *cf.shape_columns())
+    rows = t.security_analytics.filter(F.col("exchange") == F.lit(exchange))
+    return restrict_to(between(rows, "date", start, end), active_universe(t.securities, exchange))
 
 
 def load_run_inputs(spark: SparkSession, base_dir: str, settings: RunSettings | None = None) -> DataFrame:
@@ -194,6 +175,19 @@ WHERE exchange = 'ZQX' AND index_name = 'ZQX COMPOSITE'
   AND date BETWEEN DATE '2019-06-01' AND DATE '2020-06-30'
 """
 
+STORED_SECURITY_RETURNS_SQL = """
+SELECT r.* FROM security_returns r
+WHERE r.exchange = 'ZQX' AND r.date BETWEEN DATE '2020-01-01' AND DATE '2020-06-30'
+  AND r.code IN (SELECT code FROM securities WHERE exchange = 'ZQX' AND status = 'Active')
+"""
+
+STORED_INDEX_RETURNS_SQL = """
+SELECT * FROM index_returns
+WHERE exchange = 'ZQX' AND index_name = 'ZQX COMPOSITE' AND date BETWEEN DATE '2020-01-01' AND DATE '2020-06-30'
+"""
+
+STORED_SECURITY_ANALYTICS_SQL = STORED_SECURITY_RETURNS_SQL.replace("security_returns", "security_analytics")
+
 REALISED_SCORE_WINDOW_SQL = """
 SELECT r.* FROM realised_scores r
 WHERE r.as_of BETWEEN DATE '2020-03-01' AND DATE '2020-09-30'

@@ -14,6 +14,7 @@ from tickcast.functions.dates import date_lit
 from tickcast.operators.store import STORE_COLUMNS, flatten_periods, latest_per_key, merge_by_key
 from tickcast.plans import standard
 from tickcast.plans.scoring import active_universe
+from tickcast.session import scratch_path
 from tickcast.sources.schemas import FORECAST_KEY, FORECAST_SCORES
 from tickcast.sources.tables import Tables, read_if_present
 
@@ -26,9 +27,35 @@ def flatten_stored_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return flatten_periods(store, STORE_COLUMNS[:-1])
 
 
-def compact_forecast_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per key, the latest save: retried and superseded rows removed."""
-    return latest_per_key(Tables(spark, base_dir).forecast_scores)
+def compact_forecast_store(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Publish a copy of the store with one row per key, the latest save, and return it.
+
+    Retried and superseded rows are left out. See :func:`publish_store` for ``root``.
+    """
+    root = root or scratch_path(spark, "published_scores")
+    publish_store(latest_per_key(Tables(spark, base_dir).forecast_scores), root)
+    return published_store(spark, root)
+
+
+PUBLISHED = "path string, published_at timestamp"
+
+
+def publish_store(store: DataFrame, root: str) -> None:
+    """Write a store below ``root`` and, once it is complete, make it the one that readers get.
+
+    Earlier copies stay as they are, so a running reader loses nothing.
+    """
+    path = os.path.join(root, f"copy-{uuid.uuid4().hex[:12]}")
+    store.write.partitionBy(STORE_PARTITION).parquet(path)
+    published = store.sparkSession.createDataFrame([(path,)], "path string").withColumn("published_at", F.current_timestamp())
+    published.write.mode("append").parquet(os.path.join(root, "published"))
+
+
+def published_store(spark: SparkSession, root: str) -> DataFrame:
+    """The store published last below ``root``."""
+    published = spark.read.schema(PUBLISHED).parquet(os.path.join(root, "published"))
+    path = published.agg(F.max_by("path", "published_at")).first()[0]
+    return spark.read.schema(FORECAST_SCORES).parquet(path).select(*STORE_COLUMNS)
 
 
 def top_forecast_scores(spark: SparkSession, base_dir: str, model: str = "ridge", period: str = "10D",
@@ -98,12 +125,6 @@ def upsert_scores(spark: SparkSession, batch: DataFrame, store_path: str, stagin
      .partitionBy(STORE_PARTITION).parquet(store_path))
 
 
-def compact_store(spark: SparkSession, store_path: str, out_path: str) -> None:
-    """Write the compacted store to ``out_path``; the caller swaps it in once the write has finished."""
-    store = spark.read.schema(FORECAST_SCORES).parquet(store_path)
-    latest_per_key(store).write.mode("overwrite").partitionBy(STORE_PARTITION).parquet(out_path)
-
-
 def merged_store(store: DataFrame, batch: DataFrame) -> DataFrame:
     """The store after merging ``batch`` into it, as a DataFrame (no write)."""
     return merge_by_key(store.select(*STORE_COLUMNS), batch.select(*STORE_COLUMNS), FORECAST_KEY)

@@ -82,6 +82,32 @@ FORECAST_SCORES = T.StructType([
     T.StructField("periods", T.MapType(T.StringType(), FORECAST_PERIOD)),
 ])
 
+SECURITY_RETURNS = T.StructType([
+    T.StructField("row_id", T.LongType()),
+    T.StructField("exchange", T.StringType()),
+    T.StructField("code", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("daily_return", T.DoubleType()),
+])
+
+INDEX_RETURNS = T.StructType([
+    T.StructField("row_id", T.LongType()),
+    T.StructField("exchange", T.StringType()),
+    T.StructField("index_name", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("daily_return", T.DoubleType()),
+])
+
+SECURITY_ANALYTICS = T.StructType([
+    T.StructField("row_id", T.LongType()),
+    T.StructField("exchange", T.StringType()),
+    T.StructField("code", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("volatility", T.DoubleType()),
+    T.StructField("beta", T.DoubleType()),
+    T.StructField("avg_volume", T.LongType()),
+])
+
 TABLES = {
     "securities": SECURITIES,
     "security_prices": SECURITY_PRICES,
@@ -90,6 +116,9 @@ TABLES = {
     "inflation_rates": RATES,
     "realised_scores": REALISED_SCORES,
     "forecast_scores": FORECAST_SCORES,
+    "security_returns": SECURITY_RETURNS,
+    "index_returns": INDEX_RETURNS,
+    "security_analytics": SECURITY_ANALYTICS,
 }
 
 # Key of a stored forecast; isin may be null and is compared null-safely.
