@@ -52,7 +52,7 @@ class Forest:
 PART_BYTES = 16 << 20
 
 SIGNATURES = "doc_id long, text_key binary, n_shingles long, set_key binary, orders array<binary>"
-PAIRS = "a binary, b binary, a_doc long, b_doc long, place int, set_key binary, doc_id long, signature binary"
+PAIRS = "a binary, b binary, a_doc long, b_doc long, place int, set_key binary, doc_id long, signature binary, root binary"
 
 
 class ShingleSets:
@@ -114,15 +114,15 @@ def signatures(documents: DataFrame, shingle_size: int, forest: Forest) -> DataF
 def _neighbours(forest: Forest, borders: bool):
     """Compare each set with those that follow it in sorted rows; with ``borders``, pass on the outermost ones."""
     def compare(batches):
-        recent: list[tuple] = []   # the last distinct sets: (place, set key, document, hashes)
+        recent: list[tuple] = []   # the last distinct sets: (place, set key, document, hashes, signature, group)
         seen = 0
         for batch in batches:
             found, edge = [], []
-            for place, signature, key, doc in zip(*[batch.column(c).to_pylist()
-                                                    for c in ("place", "signature", "set_key", "doc_id")]):
+            for place, signature, key, doc, root in zip(*[batch.column(c).to_pylist()
+                                                          for c in ("place", "signature", "set_key", "doc_id", "root")]):
                 if recent and recent[-1][0] == place and recent[-1][1] == key:
                     continue
-                here = (place, key, doc, np.frombuffer(signature, ">u4"), signature)
+                here = (place, key, doc, np.frombuffer(signature, ">u4"), signature, root)
                 found += _candidates(recent, here, forest)
                 recent = [*recent[-forest.reach:], here]
                 seen += 1
@@ -136,47 +136,57 @@ def _neighbours(forest: Forest, borders: bool):
 
 
 def _candidates(recent: list[tuple], here: tuple, forest: Forest) -> list[tuple]:
-    """Pairs of ``here`` with earlier sets of its order.
+    """Pairs of ``here`` with earlier sets of its order that are not in its group yet.
 
     The region's depth is the prefix shared with the farthest set in reach: the
     nearest set needs ``least_prefix`` hashes, any farther one must agree at
     least as deeply as the whole region does.
     """
-    place, key, doc, hashes, _ = here
+    place, key, doc, hashes, _, root = here
     out, needed = [], forest.least_prefix
-    for other_place, other_key, other_doc, other, _ in reversed(recent[-forest.reach:]):
+    for other_place, other_key, other_doc, other, _, other_root in reversed(recent[-forest.reach:]):
         if other_place != place:
             break
         equal = hashes == other
         prefix = forest.depth if equal.all() else int(equal.argmin())
         if prefix < needed:
             break
-        if equal.sum() >= forest.least_equal and other_key != key:
+        if equal.sum() >= forest.least_equal and other_key != key and (root is None or root != other_root):
             out.append((*((key, other_key, doc, other_doc) if key < other_key else (other_key, key, other_doc, doc)), place))
     return out
 
 
 def _pair_rows(found: list[tuple], edge: list[tuple]) -> pa.RecordBatch:
-    rows = [(*pair, None, None, None) for pair in found]
-    rows += [(None, None, None, None, place, key, doc, signature) for place, key, doc, _, signature in edge]
-    columns = list(zip(*rows)) or [()] * 8
-    kinds = [pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.binary()]
+    rows = [(*pair, None, None, None, None) for pair in found]
+    rows += [(None, None, None, None, place, key, doc, signature, root) for place, key, doc, _, signature, root in edge]
+    columns = list(zip(*rows)) or [()] * 9
+    kinds = [pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.binary(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                      names=["a", "b", "a_doc", "b_doc", "place", "set_key", "doc_id", "signature"])
+                                      names=["a", "b", "a_doc", "b_doc", "place", "set_key", "doc_id", "signature", "root"])
 
 
-def candidate_pairs(signed: DataFrame, forest: Forest) -> DataFrame:
-    """Distinct pairs of set keys ``a < b`` that are neighbours in some order, and the first such order."""
-    rows = signed.filter("set_key is not null") \
-                 .select("doc_id", "set_key", F.posexplode("orders").alias("place", "signature"))
+def candidate_pairs(signed: DataFrame, forest: Forest, groups: DataFrame | None = None) -> DataFrame:
+    """Distinct pairs of set keys ``a < b`` that are neighbours in the first order.
+
+    With ``groups(node, root)`` of the pairs found there, neighbours in the
+    later orders that are not in one group yet. A large group of copies thus
+    gives pairs in one order only.
+    """
+    rows = signed.filter("set_key is not null")
+    if groups is None:
+        rows = rows.select("doc_id", "set_key", F.lit(0).alias("place"), F.col("orders")[0].alias("signature"),
+                           F.lit(None).cast("binary").alias("root"))
+    else:
+        rows = rows.join(groups.toDF("set_key", "root"), "set_key", "left") \
+                   .select("doc_id", "set_key", "root", F.posexplode("orders").alias("place", "signature")).filter("place > 0")
     order = ["place", "signature", "set_key", "doc_id"]
     found = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
                    .mapInArrow(_neighbours(forest, borders=True), PAIRS), "neighbours")
     # A few rows of each partition, whatever the size of the input.
-    outermost = found.filter("set_key is not null").select(*order).repartition(1).sortWithinPartitions(*order)
+    outermost = found.filter("set_key is not null").select(*order, "root").repartition(1).sortWithinPartitions(*order)
     across = outermost.mapInArrow(_neighbours(forest, borders=False), PAIRS)
     return found.filter("a is not null").unionByName(across).groupBy("a", "b") \
-                .agg(F.min("a_doc").alias("a_doc"), F.min("b_doc").alias("b_doc"), F.min("place").alias("place"))
+                .agg(F.min("a_doc").alias("a_doc"), F.min("b_doc").alias("b_doc"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -276,19 +286,25 @@ def shingle_sets(documents: DataFrame, wanted: DataFrame, shingle_size: int) ->
     return found.join(wanted.select("set_key").distinct(), "set_key", "left_semi").dropDuplicates(["set_key"])
 
 
+def pair_ends(pairs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``set_key`` of both sides of the candidate pairs."""
+    return pairs.select(F.col("a_doc").alias("doc_id"), F.col("a").alias("set_key")) \
+                .unionByName(pairs.select(F.col("b_doc").alias("doc_id"), F.col("b").alias("set_key"))).distinct()
+
+
 def rooted_rows(documents: DataFrame, shingle_size: int, percent: int, forest: Forest) -> DataFrame:
     """``doc_id``, ``text_key`` and ``n_shingles`` of every row, and the ``root`` that names its group; none without words."""
     signed = stored(signatures(documents, shingle_size, forest), "signatures")
-    pairs = stored(candidate_pairs(signed, forest), "candidates")
-    ends = pairs.select(F.col("a_doc").alias("doc_id"), F.col("a").alias("set_key")) \
-                .unionByName(pairs.select(F.col("b_doc").alias("doc_id"), F.col("b").alias("set_key"))).distinct()
-    sets = stored(shingle_sets(documents, ends, shingle_size), "sets")
     # Neighbours of the first order link most of a large group; later orders only need to join what is still apart.
-    links = stored(confirmed(pairs.filter("place = 0"), sets, percent), "confirmed")
+    first = stored(candidate_pairs(signed, forest), "candidates")
+    first_sets = stored(shingle_sets(documents, pair_ends(first), shingle_size), "sets")
+    links = stored(confirmed(first, first_sets, percent), "confirmed")
     groups = connected_groups(links)
-    rest = pairs.filter("place > 0").join(groups.toDF("a", "a_root"), "a", "left").join(groups.toDF("b", "b_root"), "b", "left") \
-                .filter(~F.coalesce("a_root", "a").eqNullSafe(F.coalesce("b_root", "b")))
-    groups = stored(connected_groups(links.unionByName(confirmed(rest, sets, percent))), "groups")
+    later = stored(candidate_pairs(signed, forest, groups), "candidates")
+    new_ends = pair_ends(later).join(first_sets.select("set_key"), "set_key", "left_anti")
+    sets = first_sets.unionByName(stored(shingle_sets(documents, new_ends, shingle_size), "sets"))
+    groups = stored(connected_groups(links.unionByName(confirmed(later, sets, percent))), "groups")
+    pairs = first.unionByName(later)
     missing = stored(family_links(pairs, groups, sets, percent, forest.reach), "missing")
     if not missing.isEmpty():
         groups = stored(connected_groups(groups.toDF("a", "b").unionByName(missing)), "groups")
