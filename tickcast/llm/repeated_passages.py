@@ -272,12 +272,13 @@ def cut(text: str | None, spans: list[dict] | None) -> tuple[bytes, int, int, in
     return b"".join([*kept, data[at:]]), len(data), removed, stretches
 
 
-CUT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+CUT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string"
 
 
 def removal_digests(documents: DataFrame, length: int = 400, batches: int = 4) -> DataFrame:
-    """Sizes and a digest of what is left of each text without its repeated passages.
+    """What is left of each text without its repeated passages, with sizes and a digest of its bytes.
 
+    In ``text`` a character that a cut splits is missing; the digest has its bytes.
     One row per input row; repeated rows are texts of their own, so a long text
     that is stored twice loses everything. Null counts as empty. Columns other
     than ``doc_id`` and ``text`` are ignored.
@@ -287,11 +288,11 @@ def removal_digests(documents: DataFrame, length: int = 400, batches: int = 4) -
             rows = []
             for text, spans in zip(batch.column("text"), batch.column("spans")):
                 kept, *numbers = cut(text.as_py(), spans.as_py())
-                rows.append((*numbers, hashlib.sha256(kept).hexdigest()))
-            columns = list(zip(*rows)) or [()] * 4
+                rows.append((*numbers, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
+            columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *[pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 3 + [pa.string()])]],
-                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                [batch.column("doc_id"), *[pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 3 + [pa.string()] * 2)]],
+                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
     spans = repeated_spans(documents, length, batches)
     return _with_runs(_keyed(documents), spans, "left").select("doc_id", "text", "spans").mapInArrow(digest, CUT)
