@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tickcast.session import stored
 WEIGHTS = (5, 2, 1)
 #: No source, and no document, is taken more often than this.
 MOST_COPIES = 3
-#: Steps in which a source's threshold for one more copy can be set.
+#: Steps in which the edge for one more copy can be set.
 DRAW_BINS = 4096
 
 
@@ -45,61 +47,79 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_co
 
 
 def draws(documents: DataFrame, seed: int) -> DataFrame:
-    """``documents`` with ``_bin``, one of ``DRAW_BINS`` numbers, and ``_draw`` from 0 to 1, both from id and text."""
+    """``documents`` with ``_bin``, one of ``DRAW_BINS`` equally likely numbers, from seed, id and text."""
     hashed = F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("text"))
-    return documents.withColumn("_bin", F.pmod(hashed, F.lit(DRAW_BINS)).cast("int")) \
-                    .withColumn("_draw", F.pmod(F.shiftrightunsigned(hashed, 20), F.lit(1 << 40)) / F.lit(float(1 << 40)))
+    return documents.withColumn("_bin", F.pmod(hashed, F.lit(DRAW_BINS)).cast("int"))
+
+
+def size_class(size: str = "size") -> Column:
+    """Binary digits of a number of words; 0 for none."""
+    return F.ceil(F.log2(F.col(size) + 1)).cast("int")
+
+
+def _edges(bins: pd.DataFrame) -> pd.DataFrame:
+    """For one source, the bin below which each size class gives one more copy.
+
+    The longest documents are settled first. What they miss or exceed is made up
+    by shorter ones, so that the sum ends within a few words of the target.
+    """
+    share, due, edges = bins["missing"].iloc[0] / max(bins["words"].sum(), 1), 0.0, {}
+    for size, own in sorted(bins.groupby("class"), key=lambda group: -group[0]):
+        own = own.sort_values("_bin")
+        taken = np.concatenate([[0], np.cumsum(own["words"])])
+        due += share * taken[-1]
+        k = int(np.abs(taken - due).argmin())
+        due -= taken[k]
+        edges[int(size)] = 0 if k == 0 else int(own["_bin"].iloc[k - 1]) + 1
+    return pd.DataFrame({"source": [bins["source"].iloc[0]], "edges": [edges]})
 
 
 def source_plan(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
     """How often each source's documents are taken, from ``documents(source, size, _bin)``.
 
     The repetition rate is target over size: every document is taken
-    floor(rate) times (``whole``), and once more if its draw falls below the
-    fraction. Documents differ much in length, so a plain threshold at the
-    fraction would miss the target of a small source widely. It is therefore
-    set by words: draws below bin ``edge`` are taken, and ``share`` of bin
-    ``edge`` itself, which together hold the fraction of the source's words.
+    floor(rate) times (``whole``), and once more if its draw lies below an edge
+    near the fraction. A single edge would miss the target of a small source
+    widely, since documents differ much in length; each size class therefore has
+    its own (``edges``).
     """
     targets = source_targets(documents, weights, most_copies).withColumn(
         "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(1)).cast("int")) \
-        .withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size"))
-    bins = documents.groupBy(F.col("source").alias("_of"), "_bin").agg(F.sum("size").alias("words"))
-    before = F.coalesce(F.sum("words").over(Window.partitionBy("_of").orderBy("_bin")
-                                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    edges = bins.withColumn("before", before).join(targets.select(F.col("source").alias("_s"), "missing"),
-                                                   F.col("_of").eqNullSafe(F.col("_s"))) \
-        .filter((F.col("before") < F.col("missing")) & (F.col("missing") <= F.col("before") + F.col("words"))) \
-        .select("_of", F.col("_bin").alias("edge"), ((F.col("missing") - F.col("before")) / F.col("words")).alias("share"))
-    return targets.join(edges, F.col("source").eqNullSafe(F.col("_of")), "left") \
-                  .select(F.col("source").alias("_source"), "source_size", "target", "whole", "edge", "share")
+        .withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size")).withColumnRenamed("source", "_source")
+    # At most one row for each source, size class and bin, however many documents it has.
+    bins = documents.filter("size > 0").groupBy("source", size_class().alias("class"), "_bin").agg(F.sum("size").alias("words"))
+    edges = bins.join(targets.select("_source", "missing"), F.col("source").eqNullSafe(F.col("_source"))) \
+                .groupBy("source").applyInPandas(_edges, "source string, edges map<int,int>")
+    return targets.join(edges, F.col("source").eqNullSafe(F.col("_source")), "left") \
+                  .select("_source", "source_size", "target", "whole", "edges")
+
+
+def _taken(drawn: DataFrame, plan: DataFrame) -> DataFrame:
+    """``drawn(source, size, _bin)`` with its source's plan and the whole ``copies`` taken of each row."""
+    extra = F.col("_bin") < F.col("edges")[size_class()]
+    return drawn.join(plan, F.col("source").eqNullSafe(F.col("_source"))) \
+                .withColumn("copies", F.col("whole") + F.coalesce(extra, F.lit(False)).cast("int"))
 
 
 def mixture(documents: DataFrame, seed: int = 17) -> DataFrame:
     """One row per document: ``doc_id``, its ``size`` in words, its source's size and target, and words ``taken``.
 
-    A document in the edge bin of its source gives only part of its last copy.
-    Null text has no words; a null source is a source of its own, last in order.
+    These are the words of the copies that ``repeated_documents`` returns. Null
+    text has no words; a null source is a source of its own, last in order.
     Rows that are equal in id and text are taken alike; a second run takes the same words.
     """
     sized = stored(draws(documents.select("doc_id", "text", "source"), seed)
                    .select(F.col("doc_id").cast("long").alias("doc_id"), "source", word_count().alias("size"), "_bin"), "sizes")
-    last = F.when(F.col("_bin") < F.col("edge"), F.col("size")) \
-            .when(F.col("_bin") == F.col("edge"), F.round(F.col("size") * F.col("share"))).otherwise(F.lit(0))
-    return sized.join(source_plan(sized), F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("whole") + last).cast("long").alias("taken"))
+    return _taken(sized, source_plan(sized)).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("long").alias("taken"))
 
 
 def repeated_documents(documents: DataFrame, seed: int = 17) -> DataFrame:
     """The mixed corpus itself: each document as many times as it is taken, with its own columns.
 
-    Copies are whole: in the edge bin of a source, a second draw decides. The
-    documents of a source without any words pass once.
+    The documents of a source without any words pass once.
     """
-    drawn = draws(documents, seed)
-    plan = source_plan(stored(drawn.select("source", word_count().alias("size"), "_bin"), "sizes")) \
-        .select("_source", *[F.col(c).alias(f"_{c}") for c in ("whole", "edge", "share")])
-    extra = (F.col("_bin") < F.col("_edge")) | ((F.col("_bin") == F.col("_edge")) & (F.col("_draw") < F.col("_share")))
-    copies = F.col("_whole") + F.coalesce(extra, F.lit(False)).cast("int")
-    taken = drawn.join(plan, drawn["source"].eqNullSafe(plan["_source"])).withColumn("_copies", copies).filter("_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[F.col(f"`{c}`") for c in documents.columns])
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
+    drawn = draws(documents.select("doc_id", "text", "source", row), seed).select("source", word_count().alias("size"), "_bin", "row")
+    plan = source_plan(stored(drawn.drop("row"), "sizes"))
+    return _taken(drawn, plan).filter("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
