@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -96,7 +96,7 @@ class TermReader(dict):
 class ExampleIndex:
     """TF-IDF vectors of labelled examples in an inverted index."""
 
-    def __init__(self, terms: dict[str, int], examples: list[tuple[int, int, dict[int, int]]], total: int, toxic: int, marked: int = 0):
+    def __init__(self, terms: dict[str, int], examples: Iterable[tuple[int, int, dict[int, int]]], total: int, toxic: int, marked: int = 0):
         """``examples`` are (doc_id, toxic, term counts) of those with terms; ``total`` and ``toxic`` count all.
 
         The first ``marked`` terms mark toxic text.
@@ -104,23 +104,24 @@ class ExampleIndex:
         self.terms, self.marked = terms, marked
         self.idf = np.log(1 + total / np.array(list(terms.values()) or [1], float))
         self.idf[:marked] *= MARKED
-        self.ids = np.array([e[0] for e in examples], np.int64)
-        self.toxic = np.array([e[1] for e in examples], float)
-        vectors = [self.vector(e[2]) for e in examples]
+        found = [(doc_id, label, self.vector(counts)) for doc_id, label, counts in examples]
+        self.ids = np.array([e[0] for e in found], np.int64)
+        self.toxic = np.array([e[1] for e in found], float)
+        vectors = [e[2] for e in found]
         term = np.concatenate([np.zeros(0, np.int64), *[v[0] for v in vectors]])
         order = np.argsort(term, kind="stable")
-        self.rows = np.repeat(np.arange(len(examples), dtype=np.int32), [len(v[0]) for v in vectors])[order]
+        self.rows = np.repeat(np.arange(len(found), dtype=np.int32), [len(v[0]) for v in vectors])[order]
         self.weights = np.concatenate([np.zeros(0, np.float32), *[v[1].astype(np.float32) for v in vectors]])[order]
         self.starts = np.searchsorted(term[order], np.arange(len(terms) + 1))
         common = np.argsort(-np.diff(self.starts), kind="stable")[:COMMON]
         self.place = np.full(len(terms), -1)
         self.place[common] = np.arange(len(common))
-        self.matrix = np.zeros((len(common), len(examples)), np.float32)
+        self.matrix = np.zeros((len(common), len(found)), np.float32)
         for i, t in enumerate(common):
             part = slice(self.starts[t], self.starts[t + 1])
             self.matrix[i, self.rows[part]] = self.weights[part]
-        without = total - len(examples)
-        self.rate = (self.toxic.sum() + 1) / (len(examples) + 2)
+        without = total - len(found)
+        self.rate = (self.toxic.sum() + 1) / (len(found) + 2)
         self.rate_without = (toxic - self.toxic.sum() + 0.1) / (without + 1)
 
     def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -187,8 +188,10 @@ class ExampleIndex:
                     [batch.column("doc_id"), batch.column("toxic"), pa.array([list(c.items()) for c in counts], pa.map_(pa.int32(), pa.int32()))],
                     names=["doc_id", "toxic", "terms"])
 
-        rows = sample.mapInArrow(read, "doc_id long, toxic int, terms map<int,int>").filter(F.size("terms") > 0).orderBy("doc_id").collect()
-        return cls(terms, [(r.doc_id, r.toxic, r.terms) for r in rows], total, toxic, marked)
+        rows = sample.mapInArrow(read, "doc_id long, toxic int, terms map<int,int>").filter(F.size("terms") > 0).orderBy("doc_id").toArrow()
+        # One example at a time becomes Python objects, which take far more room than the packed table.
+        examples = ((doc_id.as_py(), label.as_py(), dict(counts.as_py())) for doc_id, label, counts in zip(*rows.columns))
+        return cls(terms, examples, total, toxic, marked)
 
 
 SCORES = "doc_id long, score double, predicted int, terms array<string>, examples array<long>"
