@@ -25,11 +25,13 @@ NAMES = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 #: Elements whose content is no text, or not text of the page.
 RAW = frozenset("script style textarea title noscript template iframe svg math canvas object".split())
+#: Those whose content goes on to the end of the page if nothing closes them; others are then empty.
+TO_THE_END = frozenset("script style textarea title".split())
 #: Elements that hold no main text.
 ASIDE = frozenset("nav footer aside form button select dialog menu".split())
 #: Words in class, id or role that mark menus, notices, adverts, comments and the like.
 ASIDE_NAMES = frozenset("""
-    ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent
+    ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist comments complementary consent
     contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination
     popup promo promoted related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
 """.split())
@@ -38,9 +40,11 @@ FORMS = frozenset("""
     area bar block bottom box button buttons container count footer form header inner item items label left link links list menu
     message overlay panel posts right section slot text title top unit widget wrap wrapper
 """.split())
-STATES = frozenset("category format has hentry is no not post status tag type with without".split())
+STATES = frozenset("category format has hentry is no not status tag type with without".split())
 #: These mark a page's own header, but are part of the text inside an article.
 HEADER = "header"
+#: Before ``header`` in a class name, these say that it is the page's.
+WHOLE_PAGE = frozenset("global main page site top".split())
 ARTICLE = frozenset(("article", "main"))
 BLOCKS = frozenset("""
     address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2
@@ -69,6 +73,8 @@ def names_aside(name: str, in_article: bool) -> bool:
     words = [w for w in re.split(r"[_-]+", name) if w]
     if not words or len(words) > 1 and words[0] in STATES:
         return False
+    if words[-1] == HEADER and words[0] in WHOLE_PAGE:
+        return not in_article
     while len(words) > 1 and (words[-1] in FORMS or words[-1].isdigit()) and words[-1] not in ASIDE_NAMES:
         words.pop()
     return words[-1] in ASIDE_NAMES or words[-1] == HEADER and not in_article
@@ -118,8 +124,8 @@ def page_lines(source: str | None) -> list[Line]:
         if tag == "br":
             parts.append(" ")
         if tag in RAW and not closing:
-            end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(source, at)
-            at = end.end() if end else len(source)
+            end = None if attributes.endswith("/") and tag not in TO_THE_END else re.compile(rf"</{tag}\b[^>]*>", re.I).search(source, at)
+            at = end.end() if end else len(source) if tag in TO_THE_END else at
             continue
         if tag in ARTICLE and not closing and outer and named:
             end_block()
