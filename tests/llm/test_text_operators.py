@@ -72,7 +72,7 @@ def test_repeated_passages_equal_a_scan_of_every_window(documents, texts):
             if seen[b[p:p + length]] > 1:
                 gone[p:p + length] = True
         kept = bytes(x for x, g in zip(b, gone) if not g)
-        expected.append((i, len(b), int(gone.sum()), int((gone[1:] < gone[:-1]).sum()), sha(kept)))
+        expected.append((i, len(b), int(gone.sum()), int((gone[1:] < gone[:-1]).sum()), sha(kept), kept.decode(errors="ignore")))
     assert sorted(map(tuple, repeated_passages.removal_digests(documents).collect())) == sorted(expected)
 
 
@@ -140,8 +140,8 @@ def test_mixture_meets_its_targets(documents):
     assert sum(t for _, t in targets) == pytest.approx(total)
     for size, target in targets:
         taken = sum(r.taken for r in rows if r.source_size == size)
-        assert abs(taken - target) <= 3 and target <= 3 * size
-    assert all(r.taken <= 3 * r["size"] for r in rows)
+        assert abs(taken - target) <= 0.01 * target and target <= 3 * size  # copies are whole
+    assert all(r.taken in (0, r["size"], 2 * r["size"], 3 * r["size"]) for r in rows)
 
 
 def test_languages_of_held_out_texts(spark):
@@ -296,3 +296,22 @@ def test_empty_tables(spark):
     assert repeated_passages.removal_digests(empty).count() == 0
     assert minhash_forest.near_duplicate_groups(empty).count() == 0
     assert language.language_predictions(empty).count() == 0
+
+
+@pytest.mark.parametrize("source, text", [
+    ("<p>one</p><svg/><p>two</p>", "one\ntwo"),
+    ("<p>one</p><object data='x'><p>two</p>", "one\ntwo"),
+    ("<p>one</p><svg><text>no</text></svg><p>two</p><script/>var x;", "one\ntwo"),
+    *[(f"<div class='{name}'>aside</div><p>text</p>", "text") for name in
+      ("site-header", "page-header", "post-comments", "post-navigation", "post-share", "post-footer", "commentlist")],
+    *[(f"<div class='{name}'>kept</div><p>text</p>", "kept\ntext") for name in ("post", "post-title", "post-123", "card-header", "tag-search")]])
+def test_marked_parts_of_a_page(source, text):
+    assert "\n".join(line.text for line in page_text.page_lines(source) if not line.aside) == text
+
+
+def test_the_mix_reports_the_copies_it_returns(spark, texts):
+    rows = [(i, t, f"s{i % 2}", i) for i, t in enumerate(texts * 3)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, _bin int")
+    copies = Counter((r.doc_id, r._bin) for r in source_mix.repeated_documents(documents).collect())
+    for row in source_mix.mixture(documents).collect():
+        assert row.taken == row.size * copies[row.doc_id, row.doc_id] <= 3 * row.size

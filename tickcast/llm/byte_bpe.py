@@ -24,7 +24,9 @@ from tickcast.llm.sending import sent
 #: Splits text into the pieces that are encoded separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words, and distinct pieces, whose ids a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
+#: Characters of texts whose ids are returned together; a longer text is returned alone.
+TOGETHER = 1_000_000
 
 
 def byte_characters() -> list[str]:
@@ -167,13 +169,18 @@ def encode_texts(df: DataFrame, ranks_path: str, text: str = "text") -> DataFram
     def encode(batches):
         codec = Codec(received())
         for batch in batches:
-            texts = [t or "" for t in batch.column(text).to_pylist()]
-            ids = [codec.encode(t) for t in texts]
-            starts = [codec.character_offsets(t, i) for t, i in zip(texts, ids)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *[pa.array([x.astype(np.int32) for x in column], pa.list_(pa.int32()))
-                                   for column in (ids, starts)]],
-                names=[*batch.schema.names, "token_ids", "token_starts"])
+            first, found, characters = 0, [], 0
+            for row, value in enumerate(batch.column(text), 1):
+                value = value.as_py() or ""
+                ids = codec.encode(value)
+                found.append((ids.astype(np.int32), codec.character_offsets(value, ids).astype(np.int32)))
+                characters += len(value)
+                if characters >= TOGETHER or row == len(batch):
+                    ends = pa.array(np.concatenate([[0], np.cumsum([len(ids) for ids, _ in found])]), pa.int32())
+                    lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(column))) for column in zip(*found)]
+                    yield pa.RecordBatch.from_arrays([*batch.slice(first, row - first).columns, *lists],
+                                                     names=[*batch.schema.names, "token_ids", "token_starts"])
+                    first, found, characters = row, [], 0
 
     return kept.mapInArrow(encode, schema)
 
