@@ -140,7 +140,8 @@ def test_mixture_meets_its_targets(documents):
     assert sum(t for _, t in targets) == pytest.approx(total)
     for size, target in targets:
         taken = sum(r.taken for r in rows if r.source_size == size)
-        assert abs(taken - target) <= 0.01 * target and target <= 3 * size  # copies are whole
+        longest = max(r["size"] for r in rows if r.source_size == size)
+        assert abs(taken - target) <= longest / 2 and target <= 3 * size  # copies are whole
     assert all(r.taken in (0, r["size"], 2 * r["size"], 3 * r["size"]) for r in rows)
 
 
@@ -309,6 +310,14 @@ def test_marked_parts_of_a_page(source, text):
     assert "\n".join(line.text for line in page_text.page_lines(source) if not line.aside) == text
 
 
+def test_many_documents_meet_their_targets_closely(spark):
+    rows = [(i, "w " * (1 + i * i % 97), f"s{i % 3}") for i in range(600)]
+    found = source_mix.mixture(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in range(3):
+        own = [r for r in found if r.doc_id % 3 == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 3
+
+
 def test_the_mix_reports_the_copies_it_returns(spark, texts):
     rows = [(i, t, f"s{i % 2}", i) for i, t in enumerate(texts * 3)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string, _bin int")
