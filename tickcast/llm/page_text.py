@@ -14,12 +14,17 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickcast.session import stored
+
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
 NAMES = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -200,60 +205,170 @@ def closeness(path: str, other: str) -> int:
     return same
 
 
+class Page(NamedTuple):
+    """A page in the order of host, path and id."""
+
+    page_id: int | None
+    url: str | None
+    host: str | None
+    path: str
+    html: str | None
+    lines: list[Line]
+
+
+def nearest_lines(path: str, before: Page | None, after: Page | None) -> list[Line] | None:
+    """Lines of the neighbour whose path is more like ``path``."""
+    beside = [x for x in (before, after) if x]
+    return max(beside, key=lambda x: closeness(path, x.path)).lines if beside else None
+
+
+def same_host(page: Page, other: Page | None) -> Page | None:
+    return other if other and page.host and other.host == page.host else None
+
+
 TEXT = "page_id long, url string, text string, n_chars long"
+#: A page's text, or a page at the edge of its partition whose neighbours are not known yet (``run`` is 0 in the
+#: first group of copies and 1 in the last), or one that another partition needs (``place``, see ``_texts``).
+FOUND = "page_id long, url string, text string, part int, run int, place int, host string, path string, html string"
+BESIDE = "part int, run int, before_path string, before string, after_path string, after string"
+BATCH_CHARACTERS = 1 << 22
+
+
+def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Record batches of a bounded size."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += 100 + sum(len(x) for x in row if isinstance(x, str))
+        if size >= BATCH_CHARACTERS:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
+            held, size = [], 0
+    columns = list(zip(*held)) or [()] * len(schema)
+    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def _schema(ddl: str) -> pa.Schema:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
+    return pa.schema([(name, kinds[kind]) for name, kind in (column.split() for column in ddl.split(", "))])
+
+
+def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of a partition's pages, and what its edges need.
+
+    A run is a group of neighbouring copies. Other partitions may need the first
+    page of the first two runs (places 0 and 1) and the last page of the last two
+    (places 2 and 3).
+    """
+    part = TaskContext.get().partitionId()
+
+    def edge(page: Page, run: int) -> tuple:
+        return page.page_id, page.url, None, part, run, None, page.host, page.path, page.html
+
+    def needed(page: Page, place: int) -> tuple:
+        return None, None, None, part, None, place, page.host, page.path, page.html
+
+    def rows():
+        runs, before, held, latest = 0, None, [], None
+        for batch in batches:
+            for row in zip(*[batch.column(c) for c in ("page_id", "url", "host", "path", "html")]):
+                page_id, url, host, path, source = (x.as_py() for x in row)
+                page = Page(page_id, url, host, path or "", source, page_lines(source))
+                if latest and latest.host == page.host and near_copies(page.lines, latest.lines):
+                    if page.lines == latest.lines:      # equal pages share their lines, so that many take little memory
+                        page = page._replace(html=latest.html, lines=latest.lines)
+                else:
+                    for x in held:
+                        yield x.page_id, x.url, main_text(x.lines, nearest_lines(x.path, same_host(x, before), same_host(x, page))), \
+                            *[None] * 6
+                    if runs < 2:
+                        yield needed(page, runs)
+                    runs, before, held = runs + 1, latest, []
+                if runs == 1:
+                    yield edge(page, 0)
+                else:
+                    held.append(page)
+                latest = page
+        yield from (edge(page, 1) for page in held)
+        if before:
+            yield needed(before, 2)
+        if latest:
+            yield needed(latest, 3)
+
+    return _batches(rows(), _schema(FOUND))
+
+
+def _beside(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pages before and after the first and the last run of each partition, from the pages at all edges in order."""
+    def parts():
+        part, pages = None, {}
+        for batch in batches:
+            for number, place, host, path, source in zip(*[batch.column(c).to_pylist() for c in ("part", "place", "host", "path", "html")]):
+                if number != part and pages:
+                    yield part, pages
+                    pages = {}
+                part, pages[place] = number, Page(None, None, host, path, source, page_lines(source))
+        if pages:
+            yield part, pages
+
+    def rows():
+        waiting, before, latest = [], None, None    # edges whose run may go on, the page before it, and its last page
+
+        def known(own: Page, after: Page | None) -> list[tuple]:
+            pages = [same_host(own, x) for x in (before, after)]
+            return [(*edge, *[v for x in pages for v in ((x.path, x.html or "") if x else (None, None))]) for edge in waiting]
+
+        for part, pages in parts():
+            first = pages[0]
+            if latest and (latest.host != first.host or not near_copies(first.lines, latest.lines)):
+                yield from known(latest, first)
+                waiting, before = [], latest
+            waiting.append((part, 0))
+            if 1 in pages:
+                yield from known(first, pages[1])
+                waiting, before = [(part, 1)], pages[2]
+            latest = pages[3]
+        if latest:
+            yield from known(latest, None)
+
+    return _batches(rows(), _schema(BESIDE))
+
+
+def _edge_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of the pages at the edges, now that their neighbours are known."""
+    def rows():
+        sources, beside = None, None
+        for batch in batches:
+            for page_id, url, path, source, *found in zip(*batch.columns):
+                path, source, *found = (x.as_py() for x in (path, source, *found))
+                if found != sources:
+                    sources = found
+                    beside = [None if found[i] is None else Page(None, None, None, found[i], None, page_lines(found[i + 1])) for i in (0, 2)]
+                yield page_id.as_py(), url.as_py(), main_text(page_lines(source), nearest_lines(path, *beside))
+
+    return _batches(rows(), _schema("page_id long, url string, text string"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, main ``text`` and its length ``n_chars`` for every row of ``pages(page_id, url, html)``.
 
-    Lines are joined by one line feed. A null page has no text; any other
-    gives the lines that are neither shared nor marked. Rows are spread over tasks by host, path and id, so a large host
-    takes many tasks; the nearest page is looked for among the neighbours in the
-    same task, past copies of the page itself, and a page without one there, or without a URL, is judged by its
-    markup alone.
+    Lines are joined by one line feed. A null page has no text; any other gives
+    the lines that are neither shared nor marked. Rows are spread over tasks by
+    host, path and id, so a large host takes many tasks. The nearest page is the
+    neighbour in this order with the more similar path, past copies of the page
+    itself; partitions pass on the pages at their edges, so the result does not
+    depend on how rows are dealt. A page without a neighbour on its host, or
+    without a URL, is judged by its markup alone.
     """
-    address = F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)", 1)
-    path = F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)", 2)
-    rows = pages.select(F.col("page_id").cast("long"), "url", "html", F.lower(address).alias("host"), path.alias("path"))
+    address = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)"
+    rows = pages.select(F.col("page_id").cast("long"), "url", "html", F.lower(F.regexp_extract("url", address, 1)).alias("host"),
+                        F.regexp_extract("url", address, 2).alias("path"))
     order = ["host", "path", "page_id"]
-
-    def extract(batches):
-        def pages_in_order():
-            for batch in batches:
-                for page, url, source, host, path in zip(*[batch.column(c) for c in ("page_id", "url", "html", "host", "path")]):
-                    yield page.as_py(), url.as_py(), host.as_py(), path.as_py() or "", page_lines(source.as_py())
-
-        def texts():
-            before, copies = None, []       # the last page with other content, and the copies that follow it
-            for after in _followed(pages_in_order()):
-                if copies and after and after[2] == copies[-1][2] and near_copies(after[4], copies[-1][4]):
-                    # Equal pages share their lines, so that many of them take little memory.
-                    copies.append((*after[:4], copies[-1][4]) if after[4] == copies[-1][4] else after)
-                    continue
-                for page, url, host, path, lines in copies:
-                    beside = [x for x in (before, after) if x and host and x[2] == host]
-                    nearest = max(beside, key=lambda x: closeness(path, x[3]))[4] if beside else None
-                    yield page, url, main_text(lines, nearest)
-                before, copies = copies[-1] if copies else None, [after]
-
-        held = []
-        for row in texts():
-            held.append(row)
-            if len(held) == 1000:
-                yield text_rows(held)
-                held = []
-        yield text_rows(held)
-
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(extract, TEXT)
-
-
-def _followed(rows):
-    """The rows and a final None."""
-    yield from rows
-    yield None
-
-
-def text_rows(rows: list[tuple]) -> pa.RecordBatch:
-    pages, urls, texts = zip(*rows) if rows else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(pages, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string()),
-                                       pa.array([len(t) for t in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])
+    found = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_texts, FOUND), "page_texts")
+    # At most four pages of each partition, read one after another.
+    edges = found.filter("place is not null").select("part", "place", "host", "path", "html")
+    beside = edges.repartition(1).sortWithinPartitions("part", "place").mapInArrow(_beside, BESIDE)
+    at_edges = found.filter("run is not null").join(beside, ["part", "run"]) \
+        .select("page_id", "url", "path", "html", "before_path", "before", "after_path", "after")
+    texts = found.filter("run is null and place is null").select("page_id", "url", "text") \
+        .unionByName(at_edges.mapInArrow(_edge_texts, "page_id long, url string, text string"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
