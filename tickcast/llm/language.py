@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickcast.llm.labelled import bounded_sample, held_out
+from tickcast.llm.labelled import bounded_sample_of_each, held_out
 from tickcast.llm.sending import sent
 from tickcast.session import stored
 
 WORD = re.compile(r"[^\W\d_]+")
 GRAMS = (5, 4, 3, 2, 1)
-#: Training documents, and the words and n-grams kept from them, at most.
-TRAINING_DOCUMENTS, KNOWN_WORDS, KNOWN_GRAMS = 2_000, 50_000, 50_000
+#: Training documents of each language, and the words and n-grams kept from all of them, at most.
+TRAINING_DOCUMENTS, KNOWN_WORDS, KNOWN_GRAMS = 500, 50_000, 50_000
 #: Scores of unseen words that a task remembers before it starts afresh.
 REMEMBERED = 300_000
 UNKNOWN = "und"
@@ -68,8 +68,8 @@ class LanguageModel:
     @classmethod
     def train(cls, labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, words: int = KNOWN_WORDS,
               gram_limit: int = KNOWN_GRAMS) -> LanguageModel:
-        """Learn from a bounded sample of ``labelled(doc_id, lang, text)``; rows without a language are ignored."""
-        sample = bounded_sample(labelled.filter("lang is not null"), documents)
+        """Learn from a bounded sample of each language in ``labelled(doc_id, lang, text)``; rows without one are ignored."""
+        sample = bounded_sample_of_each(labelled.filter("lang is not null"), "lang", documents)
         units = stored(unit_counts(sample).groupBy("size", "unit").agg(
             F.collect_list(F.struct("lang", "n")).alias("langs"), F.sum("n").alias("n")).filter("n > 1"), "units")
         kept = [part.orderBy(F.desc("n"), "size", "unit").limit(most).select("size", "unit", F.inline("langs")).toPandas()
@@ -123,7 +123,8 @@ def predict(model: LanguageModel):
     def of(text: str | None) -> tuple[str, float]:
         nonlocal rows
         words = WORD.findall((text or "").lower())
-        if not words or not model.languages:
+        # Numerals such as a half or a Roman eight count as word characters, but are no letters.
+        if not model.languages or not any(c.isalpha() for word in words for c in word):
             return UNKNOWN, 0.0
         if len(rows) > REMEMBERED:
             rows = WordScores(model)
@@ -168,6 +169,8 @@ def language_predictions(documents: DataFrame) -> DataFrame:
 
 
 def with_known_language(documents: DataFrame) -> DataFrame:
-    """The documents whose text has a recognisable language, with their own columns."""
+    """The documents whose text has a recognisable language, with their own columns, also those named like a prediction."""
     model = LanguageModel.train(training_rows(documents))
-    return identify(documents, model).filter(F.col("lang_pred") != UNKNOWN).select(*[F.col(f"`{c}`") for c in documents.columns])
+    own = documents.withColumnsRenamed({c: f"own {c}" for c in documents.columns if c.lower() in ("lang_pred", "lang_score")})
+    known = identify(own, model).filter(F.col("lang_pred") != UNKNOWN).drop("lang_pred", "lang_score")
+    return known.toDF(*documents.columns)
