@@ -25,8 +25,9 @@ BEGINNINGS = (4, 5, 6)
 #: Labelled documents to learn from, and terms that mark toxic text, at most.
 TRAINING_DOCUMENTS, TERMS = 10_000, 5_000
 NEIGHBOURS = 15
-#: Weight of a term that marks toxic text, against 1 for other words.
-MARKED = 5
+#: Weight of a term that marks toxic text, against 1 for other words: that with the least log loss of 1, 2, 5 and 10
+#: when a third of the training documents was judged by the others.
+MARKED = 2
 #: Least log-likelihood ratio at which a term of few documents marks toxic text; chance alone hardly gives it to any word.
 SURPRISE = 20
 #: Terms of the most examples, multiplied as a matrix for this many texts at once.
@@ -34,6 +35,8 @@ COMMON, TEXTS = 256, 64
 #: Weight of the overall rate of toxic examples beside the votes of the neighbours.
 PRIOR_WEIGHT = 0.5
 TOXIC_FROM = 0.3
+#: Labelled examples, at most, that are judged by the others to calibrate the votes.
+CALIBRATING = 2_000
 REMEMBERED = 300_000
 
 
@@ -93,6 +96,25 @@ class TermReader(dict):
         return Counter(t for found in map(self.__getitem__, WORD.findall((text or "").lower())) if found for t in found)
 
 
+def calibrated(votes, slope: float, shift: float):
+    """Probabilities for the votes of neighbours; more votes always mean a higher one."""
+    votes = np.clip(votes, 1e-6, 1 - 1e-6)
+    return 1 / (1 + np.exp(-np.clip(slope * np.log(votes / (1 - votes)) + shift, -30, 30)))
+
+
+def calibration(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and shift of the log odds that make votes agree with labels; few examples change little."""
+    votes = np.clip(votes, 1e-6, 1 - 1e-6)
+    inputs = np.column_stack([np.log(votes / (1 - votes)), np.ones(len(votes))])
+    start = found = np.array([1.0, 0.0])
+    for _ in range(25):
+        chance = calibrated(votes, *found)
+        slope = inputs.T @ (chance - toxic) + found - start
+        found = found - np.linalg.solve((inputs * (chance * (1 - chance))[:, None]).T @ inputs + np.eye(2), slope)
+        found = np.array([np.clip(found[0], 0.1, 5), np.clip(found[1], -10, 10)])
+    return float(found[0]), float(found[1])
+
+
 class ExampleIndex:
     """TF-IDF vectors of labelled examples in an inverted index."""
 
@@ -104,7 +126,12 @@ class ExampleIndex:
         self.terms, self.marked = terms, marked
         self.idf = np.log(1 + total / np.array(list(terms.values()) or [1], float))
         self.idf[:marked] *= MARKED
-        found = [(doc_id, label, self.vector(counts)) for doc_id, label, counts in examples]
+        found, judged = [], {}
+        every = max(-(-total // CALIBRATING), 1)
+        for row, (doc_id, label, counts) in enumerate(examples):
+            found.append((doc_id, label, self.vector(counts)))
+            if row % every == 0:
+                judged[row] = counts
         self.ids = np.array([e[0] for e in found], np.int64)
         self.toxic = np.array([e[1] for e in found], float)
         vectors = [e[2] for e in found]
@@ -123,6 +150,14 @@ class ExampleIndex:
         without = total - len(found)
         self.rate = (self.toxic.sum() + 1) / (len(found) + 2)
         self.rate_without = (toxic - self.toxic.sum() + 0.1) / (without + 1)
+        rows = list(judged)
+        votes = []
+        for start in range(0, len(rows), TEXTS):
+            part = rows[start:start + TEXTS]
+            for row, cosines in zip(part, self.cosines([judged[r] for r in part])):
+                cosines[row] = 0        # an example is judged by the others
+                votes.append(self.votes(*self.best(cosines)))
+        self.slope, self.shift = calibration(np.array(votes), self.toxic[rows])
 
     def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and unit-length weights."""
@@ -159,6 +194,10 @@ class ExampleIndex:
         rows = rows[np.argsort(-cosines[rows], kind="stable")[:k]]
         return rows, cosines[rows]
 
+    def votes(self, rows: np.ndarray, cosines: np.ndarray) -> float:
+        """Share of toxic examples among the nearest, weighted by cosine."""
+        return float((cosines @ self.toxic[rows] + PRIOR_WEIGHT * self.rate) / (cosines.sum() + PRIOR_WEIGHT))
+
     def scores(self, texts: list[dict[int, int]]) -> Iterator[tuple[float, np.ndarray]]:
         """For each text the probability of being toxic from the votes of the nearest examples, and their rows."""
         for start in range(0, len(texts), TEXTS):
@@ -168,8 +207,7 @@ class ExampleIndex:
                     yield float(min(self.rate_without, 1.0)), np.zeros(0, np.int64)
                     continue
                 rows, cosines = self.best(found)
-                votes = cosines @ self.toxic[rows] + PRIOR_WEIGHT * self.rate
-                yield float(votes / (cosines.sum() + PRIOR_WEIGHT)), rows
+                yield float(calibrated(self.votes(rows, cosines), self.slope, self.shift)), rows
 
     @classmethod
     def build(cls, documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ExampleIndex:
