@@ -154,6 +154,18 @@ def test_languages_of_held_out_texts(spark):
     assert found[200].lang_pred == found[201].lang_pred == "und" and any(r.held_out for r in found.values())
 
 
+def test_a_rare_language_is_learnt_and_own_columns_stay(spark):
+    rng = random.Random(4)
+    rows = [(i, prose(rng, 20, "vwxyz" if i % 100 == 0 else "abcde"), "rare" if i % 100 == 0 else "common", f"own {i}") for i in range(1200)]
+    rows += [(2000, "\u00bd \u00b2 \u2167", None, "no letter")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, lang_pred string")
+    model = language.LanguageModel.train(documents, documents=20)
+    found = {r.doc_id: r.lang_pred for r in language.identify(documents, model).collect()}
+    assert found == {i: lang or "und" for i, _, lang, _ in rows}
+    kept = language.with_known_language(documents).collect()
+    assert sorted(map(tuple, kept)) == sorted(rows[:-1])
+
+
 def test_quality_counts(documents, texts):
     model = quality_rules.QualityModel(np.zeros(3 << quality_rules.TABLE_BITS, np.float32))
     for row in quality_rules.quality_report(documents, model).collect():
@@ -200,6 +212,18 @@ def test_nearest_examples_equal_those_of_all_cosines():
         assert np.allclose(cosines, np.sort(vectors @ vectors[i])[::-1][:toxicity.NEIGHBOURS])
 
 
+def test_calibration_turns_votes_into_rates():
+    rng = np.random.default_rng(7)
+    votes = rng.uniform(0.02, 0.98, 4000)
+    toxic = rng.random(4000) < votes ** 3       # votes of this made-up model are far too high
+    slope, shift = toxicity.calibration(votes, toxic.astype(float))
+    found = toxicity.calibrated(votes, slope, shift)
+    for low in (0.0, 0.25, 0.5, 0.75):
+        part = (votes >= low) & (votes < low + 0.25)
+        assert abs(found[part].mean() - toxic[part].mean()) < 0.05
+    assert toxicity.calibration(np.zeros(0), np.zeros(0)) == (1.0, 0.0)
+
+
 @pytest.mark.parametrize("block", [2048, 20])
 def test_vector_links_equal_all_pairs(spark, block):
     rng = np.random.default_rng(4)
@@ -283,6 +307,28 @@ def test_repeated_pages_keep_their_text(spark):
     assert found == {1: one.strip(), 2: one.strip(), 3: two, 4: whole, 5: whole}
 
 
+def test_page_text_does_not_depend_on_partitions(spark):
+    """Made-up pages: runs of copies that reach over several partitions, a small host and pages without a host."""
+    page = "<div>Site line</div><p>{}</p><div>More below</div>"
+    contents = [f"text {i // 4 if 12 <= i < 40 else i} " * 30 for i in range(60)]
+    rows = [(i, f"http://h/a/{i:03}", page.format(t)) for i, t in enumerate(contents)]
+    rows += [(100 + i, f"http://small{i // 2}/a", page.format(f"{i} " * 30)) for i in range(5)] + [(200, None, page.format("x")), (201, "", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")
+    before, found = [spark.conf.get(n, "true") for n in names], []
+    try:
+        for partitions in ("1", "7", "60"):
+            for name, value in zip(names, (partitions, "false")):
+                spark.conf.set(name, value)
+            found.append({r.page_id: r.text for r in page_text.page_texts(pages).collect()})
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+    assert found[0] == found[1] == found[2] and len(found[0]) == len(rows)
+    assert all(found[0][i] == t.strip() for i, t in enumerate(contents))
+    assert found[0][100] == ("0 " * 30).strip() and found[0][104].startswith("Site line\n4 ") and found[0][201] == ""
+
+
 def test_page_text_outside_of_article_elements():
     page = "<h1>Title {0}</h1><div><p>Body {0}</p></div><article><h2>Teaser</h2><p>Read on</p></article><div>Site line</div>"
     lines = page_text.page_lines
@@ -297,6 +343,7 @@ def test_empty_tables(spark):
     assert repeated_passages.removal_digests(empty).count() == 0
     assert minhash_forest.near_duplicate_groups(empty).count() == 0
     assert language.language_predictions(empty).count() == 0
+    assert page_text.page_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
 @pytest.mark.parametrize("source, text", [
