@@ -1,11 +1,11 @@
 """Streaming maintenance of clean bars, fault counts and candle labels from the bar feed.
 
 The feed is read in arrival order with no lateness cut-off: bars may arrive up
-to 60 days after their date and be re-sent many times. Per-(security, date)
-state is kept by Structured Streaming's own stateful aggregation (update
-mode), which is exactly-once with its checkpoint: a restart resumes from the
-last committed batch and never counts a row twice. Each micro-batch's changed
-keys are then upserted into Parquet tables.
+to 60 days after their date and be re-sent many times. What earlier batches
+left is kept in Parquet tables only, so nothing grows in memory. Each batch is
+reduced to one row per security and date first, then upserted by key or written
+to a folder of its own. Both give the same table when a batch is replayed after
+a restart, so no row is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -19,17 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickcast.operators import candles as co
 from tickcast.operators.bars import PRICE_COLUMNS, SECURITY_KEY, failure_reason, usable_condition, valid_condition
-from tickcast.operators.quality import FLAG_NAMES, REPORT_COLUMNS, row_flags
+from tickcast.operators.quality import FLAG_NAMES, REPORT_COLUMNS, fault_report, row_flags
 from tickcast.sources.schemas import SECURITY_PRICES
 from tickcast.sources.tables import read_if_present
-from tickcast.streaming.tables import upsert_keyed, write_epoch
+from tickcast.streaming.tables import stored_partitions, upsert_keyed, write_epoch
 
 CLEAN_COLUMNS = ["row_id", "exchange", "code", "isin", "date", "open", "high", "low", "close", "volume"]
 BAR_KEY = [*SECURITY_KEY, "date"]
-# Tables are partitioned by exchange, bar month and a hash bucket of the code, so a
-# batch of late bars rewrites only the few (month, bucket) slices it touches.
-PARTITIONS = ["exchange", "month", "bucket"]
-BUCKETS = 64
+# Tables are partitioned by month, so a batch rewrites only the few months that its bars are of.
+PARTITION = "month"
 
 
 def bar_feed(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -40,7 +38,7 @@ def bar_feed(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFr
 
 @dataclass
 class StreamPaths:
-    """Where a streaming job keeps its checkpoint, tables and staging area (all in shared storage)."""
+    """Where a streaming job keeps its checkpoint and tables (all in shared storage)."""
 
     root: str
 
@@ -51,32 +49,33 @@ class StreamPaths:
     def table(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    @property
-    def staging(self) -> str:
-        return os.path.join(self.root, "_staging")
 
+def with_month(df: DataFrame, date: str = "date") -> DataFrame:
+    return df.withColumn(PARTITION, F.trunc(date, "month"))
 
-def code_bucket(col: str = "code"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
+def first_good_bars(bars: DataFrame, require_order: bool = True) -> DataFrame:
+    """Per (exchange, code, date), the good bar with the lowest row_id.
 
-def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("month", F.date_trunc("month", F.col("date")).cast("date")) \
-        .withColumn("bucket", code_bucket())
+    Good means all prices present and positive, and with ``require_order`` also high >= low.
+    """
+    good = bars.filter(valid_condition() if require_order else usable_condition())
+    rest = [c for c in CLEAN_COLUMNS if c not in BAR_KEY]
+    first = good.groupBy(*BAR_KEY).agg(F.min_by(F.struct(*rest), F.col("row_id")).alias("_b"))
+    return first.select(*[F.col(c) if c in BAR_KEY else F.col("_b").getField(c).alias(c) for c in CLEAN_COLUMNS])
 
 
-def first_good_bars(feed: DataFrame, require_order: bool = True) -> DataFrame:
-    """Streaming state: per (exchange, code, date), the good bar with the lowest row_id.
+def without_resent(spark: SparkSession, bars: DataFrame, path: str) -> DataFrame:
+    """Leave out the bars whose security and date has a stored bar with a lower row_id.
 
-    Good means all prices present and positive, and with ``require_order`` also high >= low.
+    A stored bar with the same row_id is left in: it comes from an interrupted run of the same batch.
     """
-    good = feed.filter(valid_condition() if require_order else usable_condition())
-    rest = [c for c in CLEAN_COLUMNS if c not in BAR_KEY and c != "row_id"]
-    agg = good.groupBy(*BAR_KEY).agg(
-        F.min("row_id").alias("row_id"),
-        F.min_by(F.struct(*rest), F.col("row_id")).alias("_b"))
-    return agg.select(*[F.col(c) if c in BAR_KEY or c == "row_id" else F.col("_b").getField(c).alias(c)
-                        for c in CLEAN_COLUMNS])
+    old = stored_partitions(spark, bars, path, PARTITION)
+    if old is None:
+        return bars
+    earlier = bars.select(*BAR_KEY, "row_id").join(old.select(*BAR_KEY, F.col("row_id").alias("_stored")), BAR_KEY) \
+        .filter("_stored < row_id")
+    return bars.join(earlier.select(*BAR_KEY), BAR_KEY, "left_anti")
 
 
 def clean_bars_stream(spark: SparkSession, feed: DataFrame, paths: StreamPaths,
@@ -89,28 +88,21 @@ def clean_bars_stream(spark: SparkSession, feed: DataFrame, paths: StreamPaths,
     as candle labels and scores read them; it is then named ``usable_bars``.
     """
     bars_path, quarantine_path = paths.table(bar_table(require_order)), paths.table("quarantine")
-    quarantine = feed.select("row_id", *SECURITY_KEY, "date", failure_reason().alias("reason")) \
-        .filter(F.col("reason").isNotNull())
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        changed = _with_month(batch).cache()
+        bad = batch.select("row_id", *SECURITY_KEY, "date", failure_reason().alias("reason"))
+        write_epoch(bad.filter(F.col("reason").isNotNull()), quarantine_path, epoch_id)
+        first = with_month(first_good_bars(batch, require_order)).persist()
+        changed = without_resent(spark, first, bars_path).persist()
         if not changed.isEmpty():
-            upsert_keyed(spark, changed, bars_path, BAR_KEY, PARTITIONS, paths.staging)
+            upsert_keyed(spark, changed, bars_path, BAR_KEY, PARTITION)
             if on_batch is not None:
-                on_batch(changed.drop("month", "bucket"), epoch_id, spark)
+                on_batch(changed.drop(PARTITION), epoch_id, spark)
         changed.unpersist()
+        first.unpersist()
 
-    q1 = (quarantine.writeStream.foreachBatch(lambda b, e: write_epoch(b, quarantine_path, e))
-          .option("checkpointLocation", os.path.join(paths.checkpoint, "quarantine")))
-    q2 = (first_good_bars(feed, require_order).writeStream.outputMode("update").foreachBatch(upsert)
-          .option("checkpointLocation", os.path.join(paths.checkpoint, "clean")))
-    if trigger_once:
-        # Drain what is available: quarantine first, then the clean table.
-        q1, q2 = q1.trigger(availableNow=True), q2.trigger(availableNow=True)
-        q1.start().awaitTermination()
-        return q2.start()
-    q1.start()  # keeps running beside the clean-table query; both are listed in spark.streams
-    return q2.start()
+    query = feed.writeStream.foreachBatch(upsert).option("checkpointLocation", os.path.join(paths.checkpoint, "bars"))
+    return (query.trigger(availableNow=True) if trigger_once else query).start()
 
 
 def bar_table(require_order: bool) -> str:
@@ -121,41 +113,35 @@ def read_clean_bars(spark: SparkSession, paths: StreamPaths, require_order: bool
     from pyspark.sql import types as T
 
     schema = T.StructType([f for f in SECURITY_PRICES.fields if f.name in CLEAN_COLUMNS]
-                          + [T.StructField("month", T.DateType()), T.StructField("bucket", T.IntegerType())])
+                          + [T.StructField(PARTITION, T.DateType())])
     df = read_if_present(spark, paths.table(bar_table(require_order)), schema)
     return df.select(*CLEAN_COLUMNS) if df is not None else None
 
 
 def quality_stream(spark: SparkSession, feed: DataFrame, paths: StreamPaths,
                    trigger_once: bool = True) -> StreamingQuery:
-    """Keep per-(security, date) fault totals current; the report sums them per security.
+    """Keep fault totals per security, date and price version current; the report adds them up.
 
-    The distinct price versions of a date are kept as a set (dates are rarely
-    restated, so sets stay small), which is how restated dates are counted.
+    Each batch adds its own totals in a folder of its own, which a replayed batch writes again.
     """
-    flagged = feed.select(*BAR_KEY, F.struct(*PRICE_COLUMNS).alias("_prices"), *row_flags())
-    per_date = flagged.groupBy(*BAR_KEY).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.collect_set("_prices").alias("_versions"),
-        *[F.sum(c).alias(c) for c in FLAG_NAMES],
-    ).select(*BAR_KEY, "rows", F.size("_versions").cast("long").alias("versions"), *FLAG_NAMES)
-    path = paths.table("quality_by_date")
+    path = paths.table("quality_by_version")
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        upsert_keyed(spark, _with_month(batch), path, BAR_KEY, PARTITIONS, paths.staging)
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        flagged = batch.select(*BAR_KEY, F.struct(*PRICE_COLUMNS).alias("prices"), *row_flags())
+        totals = flagged.groupBy(*BAR_KEY, "prices").agg(F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in FLAG_NAMES])
+        write_epoch(totals, path, epoch_id)
 
-    w = (per_date.writeStream.outputMode("update").foreachBatch(upsert)
-         .option("checkpointLocation", os.path.join(paths.checkpoint, "quality")))
-    if trigger_once:
-        w = w.trigger(availableNow=True)
-    return w.start()
+    w = feed.writeStream.foreachBatch(add).option("checkpointLocation", os.path.join(paths.checkpoint, "quality"))
+    return (w.trigger(availableNow=True) if trigger_once else w).start()
 
 
 def quality_report(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The per-security fault report from the streamed per-date totals."""
-    from tickcast.operators.quality import fault_report
-
-    per_date = spark.read.parquet(paths.table("quality_by_date"))
+    """The per-security fault report from the streamed totals."""
+    totals = spark.read.parquet(paths.table("quality_by_version"))
+    sums = [F.sum(c).alias(c) for c in ("rows", *FLAG_NAMES)]
+    # A version may have come in several batches.
+    versions = totals.groupBy(*BAR_KEY, "prices").agg(*sums)
+    per_date = versions.groupBy(*BAR_KEY).agg(F.count(F.lit(1)).alias("versions"), *sums)
     return fault_report(per_date).select(*SECURITY_KEY, *REPORT_COLUMNS)
 
 
@@ -174,6 +160,6 @@ def relabel_patterns(spark: SparkSession, paths: StreamPaths, rules: str = "lite
         labels = co.classify_candles(affected, rules)
         labels = labels.join(first_change, list(SECURITY_KEY)).filter(F.col("date") >= F.col("_from")) \
             .drop("_from")
-        upsert_keyed(spark_, _with_month(labels), labels_path, BAR_KEY, PARTITIONS, paths.staging)
+        upsert_keyed(spark_, with_month(labels), labels_path, BAR_KEY, PARTITION)
 
     return hook

@@ -25,7 +25,7 @@ from tickcast.operators.bars import clean_index_bars
 from tickcast.operators.realised import realised_scores
 from tickcast.plans.scoring import active_universe, ridge_scores
 from tickcast.sources.tables import Tables
-from tickcast.streaming.bars import StreamPaths, code_bucket, read_clean_bars
+from tickcast.streaming.bars import PARTITION, StreamPaths, read_clean_bars, with_month
 from tickcast.streaming.tables import upsert_keyed
 
 REALISED_KEY = ["code", "as_of", "period"]
@@ -43,8 +43,8 @@ def realised_hook(paths: StreamPaths, index_levels: DataFrame, exchange: str, in
         codes = changed.filter(F.col("exchange") == exchange).select("exchange", "code").distinct()
         bars = read_clean_bars(spark, paths, require_order=False)
         bars = bars.join(codes, ["exchange", "code"], "left_semi")
-        rows = realised_scores(bars, idx, start, end, horizons, index_name).withColumn("bucket", code_bucket())
-        upsert_keyed(spark, rows, table, REALISED_KEY, ["as_of", "bucket"], paths.staging)
+        rows = with_month(realised_scores(bars, idx, start, end, horizons, index_name), "as_of")
+        upsert_keyed(spark, rows, table, REALISED_KEY, PARTITION)
 
     return hook
 
@@ -72,8 +72,7 @@ def daily_scores_hook(paths: StreamPaths, tables: Tables, settings: RunSettings)
                            inflation_type=s.inflation_type, inflation_fill=s.inflation_fill)
         rows = ridge_scores(tables, part, universe=universe,
                             prices=read_clean_bars(spark, paths, require_order=False))
-        upsert_keyed(spark, rows.withColumn("bucket", code_bucket()), table, SCORE_KEY, ["as_of", "bucket"],
-                     paths.staging)
+        upsert_keyed(spark, rows, table, SCORE_KEY, "as_of")
 
     return hook
 
@@ -83,8 +82,7 @@ def initial_scores(spark: SparkSession, paths: StreamPaths, tables: Tables, sett
     prices = read_clean_bars(spark, paths, require_order=False)
     if prices is None:
         prices = spark.createDataFrame([], tables.security_prices.schema)
-    rows = ridge_scores(tables, settings, prices=prices).withColumn("bucket", code_bucket())
-    upsert_keyed(spark, rows, paths.table("daily_scores"), SCORE_KEY, ["as_of", "bucket"], paths.staging)
+    upsert_keyed(spark, ridge_scores(tables, settings, prices=prices), paths.table("daily_scores"), SCORE_KEY, "as_of")
 
 
 def combine_hooks(*hooks):

@@ -1,16 +1,13 @@
 """Keyed Parquet tables that streaming batches upsert into.
 
 A batch replaces the rows of the keys it carries. Only the partitions those
-keys fall in are read and rewritten: the merged partitions are first written
-to a staging folder and then moved in with a dynamic partition overwrite, so
-an interrupted batch leaves the table as it was and a replayed batch (same
-epoch after a restart) writes the same result again.
+keys fall in are read and rewritten, by a dynamic partition overwrite, which
+moves finished files in once all are written. A replayed batch (same epoch
+after a restart) writes the same result again.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +15,33 @@ from pyspark.sql import functions as F
 
 from tickcast.sources.tables import read_if_present
 
+#: Files that the rows of one partition are dealt over, by the hash of their code.
+FILES_PER_PARTITION = 8
 
-def upsert_keyed(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[str],
-                 partition_by: Sequence[str], staging_root: str) -> None:
+
+def stored_partitions(spark: SparkSession, rows: DataFrame, path: str, part: str) -> DataFrame | None:
+    """The stored partitions that ``rows`` fall in; None where nothing has been written yet.
+
+    Partitions are days or months, so the list of those touched is bounded by the calendar.
+    """
+    old = read_if_present(spark, path, rows.schema)
+    if old is None:
+        return None
+    touched = [r[0] for r in rows.select(part).distinct().collect()]
+    return old.filter(F.col(part).isin(touched)).select(*rows.columns)
+
+
+def upsert_keyed(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[str], part: str) -> None:
     """Replace the stored rows of every key in ``rows`` (one row per key) and insert new keys.
 
-    ``partition_by`` columns must be functions of the key, so a key lives in one partition.
+    ``part``, the partition column, must be a function of the key, so a key lives in one partition.
     """
-    key, parts = list(key), list(partition_by)
-    schema = rows.schema
-    old = read_if_present(spark, path, schema)
-    if old is not None:
-        touched = rows.select(*parts).distinct()
-        old = old.join(F.broadcast(touched), parts, "left_semi").select(*rows.columns)
-        kept = old.join(rows.select(*key), key, "left_anti")
-        merged = kept.unionByName(rows)
-    else:
-        merged = rows
-    staging = os.path.join(staging_root, f"stage-{uuid.uuid4().hex[:12]}")
-    merged.write.mode("overwrite").partitionBy(*parts).parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging).select(*rows.columns)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    rows = rows.persist()
+    old = stored_partitions(spark, rows, path, part)
+    merged = rows if old is None else old.join(rows.select(*key), list(key), "left_anti").unionByName(rows)
+    merged = merged.repartition(part, F.pmod(F.xxhash64("code"), F.lit(FILES_PER_PARTITION)))
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+    rows.unpersist()
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
