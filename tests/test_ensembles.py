@@ -115,3 +115,14 @@ def test_wide_tolerance_gives_the_middle_and_a_narrow_one_follows_the_inputs():
     close = ChosenSupportVectors(epsilons=(0.05,), degrees=(3,), tolerances=(1e-4,)).fit(X[:120], y[:120])
     assert isinstance(close, SupportVectors)
     assert ((close.predict(X[120:]) - y[120:]) ** 2).mean() < 0.4 * y.var()
+
+
+def test_kernels_are_shared_by_fits_and_left_out_where_a_constant_is_enough(monkeypatch):
+    import tickcast.models.support_vectors as module
+    sizes = []
+    monkeypatch.setattr(module, "kernel", lambda A, B, *rest: sizes.append((len(A), len(B))) or kernel(A, B, *rest))
+    X, y = rows(40)
+    ChosenSupportVectors().fit(X, y / 100).predict(X)
+    assert sizes == []
+    ChosenSupportVectors(("rbf",), (3,), (0.1, 0.2), (1.0, 2.0), (1e-3,)).fit(X, y)
+    assert sum(a == b for a, b in sizes) == 5 + 1  # one for each fold, one for the chosen settings
