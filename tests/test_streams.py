@@ -31,3 +31,15 @@ def test_a_month_of_labels_is_kept_in_few_files(spark, tmp_path):
                          require_order=False).awaitTermination()
     assert spark.read.parquet(paths.table("patterns")).count() == 160
     assert len(data_files(paths.table("patterns"))) <= 2 * FILES_PER_PARTITION
+
+
+def test_a_resent_bar_neither_replaces_the_stored_one_nor_counts_as_a_change(spark, tmp_path):
+    feed, paths, changes = str(tmp_path / "feed"), sb.StreamPaths(str(tmp_path / "stream")), []
+    run = lambda: sb.clean_bars_stream(spark, sb.bar_feed(spark, feed), paths, on_batch=lambda b, *_: changes.append(b.count())) \
+        .awaitTermination()
+    add(spark, feed, [bar(1, "A", DAYS[0]), bar(2, "A", DAYS[1], close=None)])
+    run()
+    add(spark, feed, [bar(3, "A", DAYS[0], 11.0), bar(4, "A", DAYS[1], 11.0)])
+    run()
+    assert sorted((r.row_id, r.close) for r in sb.read_clean_bars(spark, paths).collect()) == [(1, 10.0), (4, 11.0)]
+    assert changes == [1, 1]
