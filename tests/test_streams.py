@@ -43,3 +43,14 @@ def test_a_resent_bar_neither_replaces_the_stored_one_nor_counts_as_a_change(spa
     run()
     assert sorted((r.row_id, r.close) for r in sb.read_clean_bars(spark, paths).collect()) == [(1, 10.0), (4, 11.0)]
     assert changes == [1, 1]
+
+
+def test_a_price_version_in_two_batches_is_one_version(spark, tmp_path):
+    feed, paths = str(tmp_path / "feed"), sb.StreamPaths(str(tmp_path / "stream"))
+    for rows in ([bar(1, "A", DAYS[0]), bar(2, "A", DAYS[1])], [bar(3, "A", DAYS[0]), bar(4, "A", DAYS[1], 11.0)]):
+        add(spark, feed, rows)
+        query = sb.quality_stream(spark, sb.bar_feed(spark, feed), paths)
+        query.awaitTermination()
+        assert not query.lastProgress or not query.lastProgress["stateOperators"]  # earlier batches are in the table only
+    report = sb.quality_report(spark, paths).first()
+    assert (report.row_count, report.repeat_rows, report.restated_dates) == (4, 2, 1)
