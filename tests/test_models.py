@@ -93,3 +93,19 @@ def test_arima_forecasts_do_not_explode():
         closes = 100 * np.exp(np.cumsum(rng.normal(scale=0.03, size=120)))
         path = ArimaModel(30).path(closes, np.zeros((120, 7)), np.zeros((30, 7)))
         assert np.isfinite(path).all() and abs(path.sum()) < 2
+
+
+def test_terms_are_multiplied_together_rather_than_one_by_one():
+    from tickcast.models.linear import expand
+
+    class Counted(np.ndarray):
+        reads = 0
+
+        def __getitem__(self, item):
+            Counted.reads += 1
+            return super().__getitem__(item)
+
+    X = np.random.default_rng(1).normal(size=(3, 21))
+    terms = polynomial_terms(21)
+    assert np.array_equal(expand(X.view(Counted), terms), np.stack([np.prod(X[:, t], axis=1) for t in terms], 1))
+    assert Counted.reads < 20
