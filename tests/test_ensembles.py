@@ -126,3 +126,13 @@ def test_kernels_are_shared_by_fits_and_left_out_where_a_constant_is_enough(monk
     assert sizes == []
     ChosenSupportVectors(("rbf",), (3,), (0.1, 0.2), (1.0, 2.0), (1e-3,)).fit(X, y)
     assert sum(a == b for a, b in sizes) == 5 + 1  # one for each fold, one for the chosen settings
+
+
+def test_rounds_on_a_single_row_grow_no_trees(monkeypatch):
+    import tickcast.models.ensembles as module
+    X, y = rows(30)
+    model = Boosting(20, 0.1, 4, 1.0).fit(X, y)
+    before = model.predict(X[:1])[0]
+    monkeypatch.setattr(module, "grow", None)
+    after = model.partial_fit(X[:1], y[:1] + 1).predict(X[:1])[0]
+    assert np.isclose(y[0] + 1 - after, (y[0] + 1 - before) * (1 - 0.1 / 2) ** 20)
