@@ -54,3 +54,17 @@ def test_a_price_version_in_two_batches_is_one_version(spark, tmp_path):
         assert not query.lastProgress or not query.lastProgress["stateOperators"]  # earlier batches are in the table only
     report = sb.quality_report(spark, paths).first()
     assert (report.row_count, report.repeat_rows, report.restated_dates) == (4, 2, 1)
+
+
+def test_realised_scores_of_a_month_are_kept_in_few_files(spark, tmp_path):
+    from tickcast.sources.schemas import TABLES
+    from tickcast.streaming.scores import realised_hook
+
+    feed, paths = str(tmp_path / "feed"), sb.StreamPaths(str(tmp_path / "stream"))
+    levels = [dict(row_id=i, exchange="ZQX", index_name="I", date=day, open=10.0, high=12.0, low=9.0, close=10.0) for i, day in enumerate(DAYS)]
+    index = spark.createDataFrame([tuple(r[f.name] for f in TABLES["index_levels"].fields) for r in levels], TABLES["index_levels"])
+    add(spark, feed, [bar(40 * i + j, f"C{j}", day, 10.0 + i) for i, day in enumerate(DAYS) for j in range(40)])
+    hook = realised_hook(paths, index, "ZQX", "I", DAYS[0], DAYS[-1], (1,))
+    sb.clean_bars_stream(spark, sb.bar_feed(spark, feed), paths, on_batch=hook, require_order=False).awaitTermination()
+    assert spark.read.parquet(paths.table("realised_scores")).count() == 120
+    assert len(data_files(paths.table("realised_scores"))) <= 2 * FILES_PER_PARTITION
