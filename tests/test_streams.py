@@ -68,3 +68,15 @@ def test_realised_scores_of_a_month_are_kept_in_few_files(spark, tmp_path):
     sb.clean_bars_stream(spark, sb.bar_feed(spark, feed), paths, on_batch=hook, require_order=False).awaitTermination()
     assert spark.read.parquet(paths.table("realised_scores")).count() == 120
     assert len(data_files(paths.table("realised_scores"))) <= 2 * FILES_PER_PARTITION
+
+
+def test_scores_of_a_day_are_replaced_by_key_and_kept_in_few_files(spark, tmp_path):
+    from tickcast.streaming.scores import SCORE_KEY
+    from tickcast.streaming.tables import upsert_keyed
+
+    table = str(tmp_path / "scores")
+    for score, codes in ((1.0, 40), (2.0, 20), (2.0, 20)):
+        rows = [(f"C{c}", day, 5, score) for c in range(codes) for day in DAYS]
+        upsert_keyed(spark, spark.createDataFrame(rows, "code string, as_of date, horizon int, score double"), table, SCORE_KEY, "as_of")
+    assert {r.score: r["count"] for r in spark.read.parquet(table).groupBy("score").count().collect()} == {1.0: 80, 2.0: 80}
+    assert len(data_files(table)) <= len(DAYS) * FILES_PER_PARTITION
