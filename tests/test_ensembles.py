@@ -136,3 +136,12 @@ def test_rounds_on_a_single_row_grow_no_trees(monkeypatch):
     monkeypatch.setattr(module, "grow", None)
     after = model.partial_fit(X[:1], y[:1] + 1).predict(X[:1])[0]
     assert np.isclose(y[0] + 1 - after, (y[0] + 1 - before) * (1 - 0.1 / 2) ** 20)
+
+
+def test_adaboost_asks_all_trees_at_once(monkeypatch):
+    from tickcast.models.trees import Trees
+    X, y = rows()
+    model, calls, predict = AdaBoost(2, rounds=9, depth=3).fit(X, y), [], Trees.predict
+    monkeypatch.setattr(Trees, "predict", lambda self, *rest: calls.append(len(self.root)) or predict(self, *rest))
+    model.predict(X)
+    assert calls == [len(model.trees_)]
