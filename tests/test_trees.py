@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tickcast.models import trees
 from tickcast.models.trees import Trees, grow, random_share
 
 
@@ -73,3 +74,18 @@ def test_joined_trees_and_stored_arrays_predict_alike():
     a, b = grow(X, y, 5)[0], grow(X, -y, 3)[0]
     both = Trees.of_arrays({k: v.astype(float) for k, v in a.joined(b).arrays().items()})
     assert np.allclose(both.predict(X), np.concatenate([a.predict(X), b.predict(X)]))
+
+
+def test_neighbouring_numbers_can_be_told_apart():
+    low = np.nextafter(1.0, 2.0)
+    X, y = np.array([[low], [np.nextafter(low, 2.0)]]), np.array([1.0, 3.0])
+    tree, leaf = grow(X, y, 3)
+    assert np.allclose(tree.predict(X), y) and np.allclose(tree.value[leaf], y)
+
+
+def test_rows_that_can_gain_nothing_are_not_sorted_on(monkeypatch):
+    looked_at, plain = [], trees.best_cuts
+    monkeypatch.setattr(trees, "best_cuts", lambda X, y, order, *rest: looked_at.append(order.shape[1]) or plain(X, y, order, *rest))
+    X = np.arange(64.0)[:, None]
+    grow(X, np.where(X[:, 0] < 48, 0.0, X[:, 0]), 21)
+    assert looked_at[:2] == [64, 16]
