@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tickcast.models import trees
+from tickcast.models import ensembles, trees
 from tickcast.models.trees import Trees, grow, random_share
 
 
@@ -89,3 +89,13 @@ def test_rows_that_can_gain_nothing_are_not_sorted_on(monkeypatch):
     X = np.arange(64.0)[:, None]
     grow(X, np.where(X[:, 0] < 48, 0.0, X[:, 0]), 21)
     assert looked_at[:2] == [64, 16]
+
+
+def test_random_trees_do_not_depend_on_how_many_grow_together(monkeypatch):
+    rng = np.random.default_rng(5)
+    X, y = rng.normal(size=(50, 3)), rng.normal(size=50)
+    found = []
+    for together in (4, 25):
+        monkeypatch.setattr(ensembles, "TREES_AT_ONCE", together)
+        found.append(ensembles.ExtraTrees(3, 100, 6).fit(X, y).predict(X))
+    assert np.allclose(*found)
