@@ -307,6 +307,14 @@ def test_repeated_pages_keep_their_text(spark):
     assert found == {1: one.strip(), 2: one.strip(), 3: two, 4: whole, 5: whole}
 
 
+def test_packed_pages_hold_their_text_lines_only():
+    source = "<nav>Menu</nav><style>p {}</style><article><p class='lead'>1 &lt; 2</p>\n<p>\u00e9 b</p></article><p>After</p>"
+    content = page_text.packed(page_text.page_lines(source * 50))
+    assert page_text.unpacked(content) == [line for line in page_text.page_lines(source * 50) if not line.aside]
+    assert len(content) < len(source) * 5
+    assert page_text.unpacked(page_text.packed([])) == []
+
+
 def test_page_text_does_not_depend_on_partitions(spark):
     """Made-up pages: runs of copies that reach over several partitions, a small host and pages without a host."""
     page = "<div>Site line</div><p>{}</p><div>More below</div>"
