@@ -25,7 +25,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 400 bytes that occur more than once from the texts."""
+    """Cut passages of 400 bytes from the texts wherever they repeat an earlier one."""
     return repeated_passages.without_repeats(docs)
 
 

@@ -76,6 +76,22 @@ def test_repeated_passages_equal_a_scan_of_every_window(documents, texts):
     assert sorted(map(tuple, repeated_passages.removal_digests(documents).collect())) == sorted(expected)
 
 
+def test_first_copy_of_repeated_passages_stays(documents, texts):
+    length, seen, expected = 400, set(), {}
+    for i, text in enumerate(texts):
+        data = (text or "").encode()
+        gone = np.zeros(len(data), bool)
+        for p in range(len(data) - length + 1):
+            if data[p:p + length] in seen:
+                gone[p:p + length] = True
+            seen.add(data[p:p + length])
+        expected[i] = None if text is None else bytes(x for x, g in zip(data, gone) if not g).decode(errors="ignore")
+    assert any(expected[i] != texts[i] for i in expected)
+    rows = repeated_passages.without_repeats(documents).collect()
+    assert len(rows) == len(texts) + 1
+    assert {r.doc_id: r.text for r in rows} == expected
+
+
 def test_near_duplicate_groups_equal_all_pairs(documents, texts):
     sets = []
     for text in texts:
