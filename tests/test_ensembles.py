@@ -33,6 +33,15 @@ def test_thousand_rounds_approach_the_labels():
     assert 0.1 * before < after < 0.6 * before  # rate 0.001 closes about half of the gap
 
 
+def test_boosted_models_grown_together_equal_single_ones():
+    rng = np.random.default_rng(8)
+    parts = [(rng.normal(size=(n, 4)), rng.normal(size=n)) for n in (50, 41, 1, 40)]
+    settings = {"rounds": 30, "rate": 0.1, "depth": 4, "penalty": 1.0, "total_gain": 0.5}
+    together, new = Boosting(**settings).fit_each(parts), rng.normal(size=(20, 4))
+    for model, (X, y) in zip(together, parts, strict=True):
+        np.testing.assert_allclose(model.predict(new), Boosting(**settings).fit(X, y).predict(new), atol=1e-12)
+
+
 @pytest.mark.parametrize("make", [lambda: Boosting(40, 0.1, 5, 1.0), lambda: Forest(3, 20), lambda: ChosenForest(3)])
 def test_stored_and_resumed_equals_uninterrupted(make):
     X, y = rows(60)
