@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickcast.llm import byte_bpe, jobs, language, minhash_forest, repeated_passages, source_mix
 from tickcast.session import stored
 
+#: Length of a repeated passage that is cut: fifty words of four letters and a space.
+PASSAGE_BYTES = 250
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose text has no recognisable language."""
@@ -25,8 +28,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 400 bytes from the texts wherever they repeat an earlier one."""
-    return repeated_passages.without_repeats(docs)
+    """Cut passages of more than about fifty words from the texts wherever they repeat an earlier one."""
+    return repeated_passages.without_repeats(docs, PASSAGE_BYTES)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -395,3 +395,15 @@ def test_the_mix_reports_the_copies_it_returns(spark, texts):
     copies = Counter((r.doc_id, r._bin) for r in source_mix.repeated_documents(documents).collect())
     for row in source_mix.mixture(documents).collect():
         assert row.taken == row.size * copies[row.doc_id, row.doc_id] <= 3 * row.size
+
+
+def test_the_corpus_keeps_one_copy_of_a_passage_of_over_fifty_words(spark):
+    import corpus_pipeline
+
+    rng = random.Random(11)
+    shared = prose(rng, 55, "abcdefgh")
+    rows = [(i, f"{prose(rng, 90)} {shared} {prose(rng, 90)}" if i < 3 else prose(rng, 200)) for i in range(6)]
+    assert 250 < len(shared) < 400
+    left = corpus_pipeline.repeated_text(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert [shared in r.text for r in sorted(left)] == [True] + [False] * 5
+    assert all(len(r.text) >= len(rows[r.doc_id][1]) - len(shared) - 4 for r in left)
